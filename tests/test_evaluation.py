@@ -1,0 +1,8 @@
+from gridcast.plans import evaluation as ev
+from helpers import check_against_sql
+
+
+def test_persistence_summary_matches_sql(spark, sf001):
+    df = ev.persistence_lead_time_summary(spark, sf001)
+    out = check_against_sql(df, ev.PERSISTENCE_LEAD_TIME_SUMMARY_SQL, sf001, ["step"])
+    assert sorted(out["step"]) == list(range(1, 13))
