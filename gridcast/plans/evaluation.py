@@ -7,16 +7,17 @@ lead-time summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS
+from gridcast.functions.columns import MODEL_VARS, best_struct, snap
 from gridcast.operators import forecast as fc
 from gridcast.operators import verify as vf
-from gridcast.operators.grid import build_grid, densify_grid
-from gridcast.operators.samples import split_states
+from gridcast.operators.grid import build_grid
+from gridcast.operators.joins import bounded
+from gridcast.operators.samples import BATCH_SIZE, explode_steps, sample_index, split_states
 from gridcast.plans.sql_fragments import TEST_CTES
-from gridcast.sources.tables import observations
+from gridcast.sources.tables import model_forecasts, observations
 
 PERSISTENCE_LEAD_TIME_SUMMARY_SQL = "WITH " + TEST_CTES + """,
 bm AS (SELECT b, s, sqrt(avg((f_u10 - o_u10) ^ 2) + avg((f_v10 - o_v10) ^ 2)) AS rmse,
@@ -43,3 +44,322 @@ def persistence_lead_time_summary(spark: SparkSession, base_dir: str) -> DataFra
     rows = vf.with_batch(fc.persistence_forecast(states))
     batches = vf.batch_metrics(vf.wind_errors(rows))
     return vf.lead_time_summary(batches).select("step", "rmse", "mae")
+
+
+def _flat(rows: DataFrame, with_target_time: bool = True) -> DataFrame:
+    cols = ["sample_id", "step", "i", "j"] + (["target_time"] if with_target_time else [])
+    return rows.select(*cols, *[F.col(f"forecast.{v}").alias(v) for v in MODEL_VARS])
+
+
+def persistence_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persistence forecast of every test sample, step and cell."""
+    _, _, states = _test_persistence(spark, base_dir)
+    return _flat(fc.persistence_forecast(states))
+
+
+PERSISTENCE_FORECAST_SQL = "WITH " + TEST_CTES + """
+SELECT k AS sample_id, s AS step, i, j, target_time, f_t2m, f_u10, f_v10, f_msl FROM tpairs
+"""
+
+
+def climatology_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each test sample forecast by the cell's training-period mean."""
+    obs, grid, states = _test_persistence(spark, base_dir)
+    means = fc.cell_means(obs, grid, "train")
+    return _flat(fc.climatology_forecast(states, means, grid))
+
+
+CLIMATOLOGY_FORECAST_SQL = "WITH " + TEST_CTES + """,
+tr AS (SELECT valid_time FROM times, sz WHERE pos < sz.n_train),
+cm AS (SELECT lat, lon, avg(t2m) AS t2m, avg(u10) AS u10, avg(v10) AS v10, avg(msl) AS msl
+       FROM obs WHERE valid_time IN (SELECT valid_time FROM tr) GROUP BY lat, lon),
+cl AS (SELECT la.i, lo.j, coalesce(cm.t2m, 0) AS t2m, coalesce(cm.u10, 0) AS u10,
+              coalesce(cm.v10, 0) AS v10, coalesce(cm.msl, 0) AS msl
+       FROM lats la CROSS JOIN lons lo LEFT JOIN cm ON cm.lat = la.lat AND cm.lon = lo.lon)
+SELECT k AS sample_id, s AS step, p.i, p.j, target_time, cl.t2m, cl.u10, cl.v10, cl.msl
+FROM tpairs p JOIN cl ON cl.i = p.i AND cl.j = p.j
+"""
+
+
+def linear_rollout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Twelve-step rollout of ``next = 2*now - prev`` per test sample and cell."""
+    _, _, states = _test_persistence(spark, base_dir)
+    return _flat(fc.rollout(states, fc.linear_trend), with_target_time=False)
+
+
+def _fit(obs, grid) -> DataFrame:
+    return fc.fit_linear(split_states(obs, grid, "train"))
+
+
+def fit_forecaster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares ``next = a + b*now + c*prev`` per variable on training samples."""
+    obs = observations(spark, base_dir)
+    return _fit(obs, build_grid(obs))
+
+
+def _scores(rows: DataFrame, model: str) -> DataFrame:
+    return vf.batch_metrics(vf.wind_errors(vf.with_batch(rows), model))
+
+
+def tuned_rollout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted linear predictor rolled out on the test split, scored by
+    lead step against persistence."""
+    obs = observations(spark, base_dir)
+    grid = build_grid(obs)
+    coefs = fc.coefficients(_fit(obs, grid))
+    states = split_states(obs, grid, "test")
+    tuned = _scores(fc.rollout(states, fc.linear_predictor(coefs)), "tuned")
+    pers = _scores(fc.persistence_forecast(states), "persistence")
+    summary = vf.lead_time_summary(tuned.unionByName(pers))
+    wide = summary.groupBy("step").agg(
+        F.max(F.when(F.col("model") == "tuned", F.col("rmse"))).alias("rmse"),
+        F.max(F.when(F.col("model") == "tuned", F.col("mae"))).alias("mae"),
+        F.max(F.when(F.col("model") == "persistence", F.col("rmse"))).alias("persistence_rmse"),
+    )
+    return wide.select("step", "rmse", "mae", "persistence_rmse", vf.skill(F.col("rmse"), F.col("persistence_rmse")).alias("skill"))
+
+
+def composite_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training loss of the persistence forecast per test batch."""
+    _, _, states = _test_persistence(spark, base_dir)
+    return vf.composite_loss(vf.with_batch(fc.persistence_forecast(states)))
+
+
+COMPOSITE_LOSS_SQL = "WITH " + TEST_CTES + """,
+st AS (SELECT b, s, avg((f_u10 - o_u10) ^ 2) + avg((f_v10 - o_v10) ^ 2)
+                   + 0.1 * (avg((f_t2m - o_t2m) ^ 2) + avg(((f_msl - o_msl) / 500) ^ 2)) AS l
+       FROM tpairs GROUP BY b, s)
+SELECT b AS batch_idx, sum(l) AS loss FROM st GROUP BY b
+"""
+
+
+def _persistence_batches(spark, base_dir) -> DataFrame:
+    _, _, states = _test_persistence(spark, base_dir)
+    return _scores(fc.persistence_forecast(states), "persistence")
+
+
+def error_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quartiles and whiskers of the persistence per-batch wind MAE per step."""
+    return vf.error_distribution(_persistence_batches(spark, base_dir), "mae")
+
+
+ERROR_DISTRIBUTION_SQL = "WITH " + TEST_CTES + """,
+bm AS (SELECT b, s, avg(abs(f_u10 - o_u10)) + avg(abs(f_v10 - o_v10)) AS mae FROM tpairs GROUP BY b, s),
+q AS (SELECT s, quantile_cont(mae, 0.25) AS q1, quantile_cont(mae, 0.5) AS med, quantile_cont(mae, 0.75) AS q3
+      FROM bm GROUP BY s)
+SELECT q.s AS step, q1, med, q3,
+       min(mae) FILTER (WHERE mae BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS low,
+       max(mae) FILTER (WHERE mae BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)) AS high
+FROM bm JOIN q ON q.s = bm.s GROUP BY q.s, q1, med, q3
+"""
+
+
+def wind_mape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persistence wind MAPE per lead step, skipping and counting zero targets."""
+    _, _, states = _test_persistence(spark, base_dir)
+    return vf.wind_mape(fc.persistence_forecast(states)).select("step", "mape", "zero_targets")
+
+
+WIND_MAPE_SQL = "WITH " + TEST_CTES + """,
+c AS (SELECT s, f_u10 AS f, o_u10 AS t FROM tpairs UNION ALL SELECT s, f_v10, o_v10 FROM tpairs)
+SELECT s AS step, avg(CASE WHEN t <> 0 THEN 100 * abs(f - t) / abs(t) END) AS mape,
+       CAST(count(*) FILTER (WHERE t = 0) AS BIGINT) AS zero_targets
+FROM c GROUP BY s
+"""
+
+
+# Names of the two baselines scored next to the external models.
+PERSISTENCE = "persistence"
+CLIMATOLOGY = "climatology"
+
+
+def model_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch wind RMSE and MAE of persistence, climatology and every
+    external model on the common test samples.
+
+    Scored samples are the test samples whose input time is an issue time of
+    every external model; they are renumbered in order and batched in twos.
+    Model forecasts are reduced to one row per (model, issue, lead, cell)
+    and matched to sample rows on integer cell positions; a missing or null
+    forecast value counts as 0.
+    """
+    obs = observations(spark, base_dir)
+    grid = build_grid(obs)
+    mf = model_forecasts(spark, base_dir)
+    models = sorted(r["model"] for r in mf.select("model").distinct().collect())
+    full = (
+        mf.groupBy("init_time").agg(F.countDistinct("model").alias("m"))
+        .where(F.col("m") == F.lit(len(models))).select("init_time")
+    )
+    index = sample_index(grid, splits=("test",)).select("sample_id", "init_time")
+    scored = index.join(full, "init_time", "left_semi")
+    number = (F.row_number().over(Window.orderBy("sample_id")) - 1).cast("long")
+    scored = scored.select("sample_id", number.alias("number"))
+    states = split_states(obs, grid, "test")
+    rows = explode_steps(states.join(F.broadcast(scored), "sample_id")).withColumn(
+        "batch_idx", F.floor(F.col("number") / F.lit(BATCH_SIZE)).cast("long")
+    )
+    means = fc.cell_means(obs, grid, "train", ["u10", "v10"])
+    rows = rows.join(bounded(means.select("i", "j", "u10_mean", "v10_mean"), grid.n_cells), ["i", "j"])
+    base = rows.select(
+        "batch_idx", "step", "i", "j", "init_time",
+        F.col("target.u10").alias("tu"), F.col("target.v10").alias("tv"),
+        F.col("now.u10").alias("pu"), F.col("now.v10").alias("pv"),
+        F.col("u10_mean").alias("cu"), F.col("v10_mean").alias("cv"),
+    )
+    baselines = base.select(
+        "batch_idx", "step",
+        F.explode(F.array(
+            F.struct(F.lit(PERSISTENCE).alias("model"), (F.col("pu") - F.col("tu")).alias("du"), (F.col("pv") - F.col("tv")).alias("dv")),
+            F.struct(F.lit(CLIMATOLOGY).alias("model"), (F.col("cu") - F.col("tu")).alias("du"), (F.col("cv") - F.col("tv")).alias("dv")),
+        )).alias("e"),
+    ).select("batch_idx", "step", "e.*")
+    errors = baselines
+    if models:
+        keyed = mf.select(
+            "model", "init_time", F.col("lead_hours").alias("step"),
+            snap("latitude").alias("latitude"), snap("longitude").alias("longitude"),
+            best_struct(MODEL_VARS).alias("f"),
+        )
+        located = keyed.join(grid.lats_b(), "latitude").join(grid.lons_b(), "longitude")
+        best = located.groupBy("model", "init_time", "step", "i", "j").agg(F.max("f").alias("f"))
+        per_model = base.select(
+            "batch_idx", "step", "i", "j", "init_time", "tu", "tv",
+            F.explode(F.array(*[F.lit(m) for m in models])).alias("model"),
+        )
+        matched = per_model.join(best, ["model", "init_time", "step", "i", "j"], "left").select(
+            "batch_idx", "step", "model",
+            (F.coalesce(F.col("f.u10"), F.lit(0.0)) - F.col("tu")).alias("du"),
+            (F.coalesce(F.col("f.v10"), F.lit(0.0)) - F.col("tv")).alias("dv"),
+        )
+        errors = errors.unionByName(matched)
+    return vf.batch_metrics(errors).select("model", "batch_idx", "step", "rmse", "mae")
+
+
+def batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wind RMSE and MAE per model, scored test batch and lead step."""
+    return model_batch_metrics(spark, base_dir)
+
+
+def _with_skill(summary: DataFrame) -> DataFrame:
+    pers = summary.where(F.col("model") == PERSISTENCE).select("step", F.col("rmse").alias("_p"))
+    return summary.join(F.broadcast(pers), "step", "left").select(
+        "model", "step", "rmse", "mae", vf.skill(F.col("rmse"), F.col("_p")).alias("skill")
+    )
+
+
+BATCH_METRICS_SCHEMA = "batch_idx bigint, step int, rmse double, mae double"
+SUMMARY_SCHEMA = "model string, step int, rmse double, mae double, skill double"
+
+
+def evaluate_models_to(spark: SparkSession, base_dir: str, results_dir: str) -> DataFrame:
+    """Score all models, write the metric sets under ``results_dir`` and
+    return the per-step summary read back from what was written.
+
+    ``results_dir/batch_metrics/model=<name>/`` holds one headered CSV set
+    per model; ``results_dir/summary/`` holds the per-step summary. The
+    summary is computed from the written per-batch sets, so the expensive
+    scoring runs once and the lineage is cut at the write.
+    """
+    from gridcast.sources.results import read_metric_set, write_metric_sets
+
+    batches_dir = f"{results_dir.rstrip('/')}/batch_metrics"
+    summary_dir = f"{results_dir.rstrip('/')}/summary"
+    write_metric_sets(model_batch_metrics(spark, base_dir), batches_dir, ["model"])
+    written = read_metric_set(spark, batches_dir, BATCH_METRICS_SCHEMA, ["model"])
+    summary = _with_skill(vf.lead_time_summary(written))
+    write_metric_sets(summary.coalesce(1), summary_dir)
+    return read_metric_set(spark, summary_dir, SUMMARY_SCHEMA)
+
+
+def evaluate_forecast_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Persistence, climatology and the external models by lead step with
+    skill against persistence; metric sets are written to a fresh folder
+    under the session's checkpoint folder."""
+    from gridcast.session import work_dir
+
+    return evaluate_models_to(spark, base_dir, work_dir(spark, "evaluation"))
+
+
+def published_metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide per-step table: RMSE of every model, the tuned model's MAE and
+    its skill against each baseline."""
+    summary = vf.lead_time_summary(model_batch_metrics(spark, base_dir))
+
+    def pick(model: str, metric: str) -> F.Column:
+        return F.max(F.when(F.col("model") == model, F.col(metric)))
+
+    wide = summary.groupBy("step").agg(
+        pick("finetuned", "rmse").alias("rmse_finetuned"),
+        pick("pretrained", "rmse").alias("rmse_pretrained"),
+        pick(PERSISTENCE, "rmse").alias("rmse_persistence"),
+        pick(CLIMATOLOGY, "rmse").alias("rmse_climatology"),
+        pick("finetuned", "mae").alias("mae_finetuned"),
+    )
+    ft = F.col("rmse_finetuned")
+    return wide.select(
+        "step", "rmse_finetuned", "rmse_pretrained", "rmse_persistence", "rmse_climatology", "mae_finetuned",
+        vf.skill(ft, F.col("rmse_persistence")).alias("skill_vs_persistence"),
+        vf.skill(ft, F.col("rmse_pretrained")).alias("skill_vs_pretrained"),
+        vf.skill(ft, F.col("rmse_climatology")).alias("skill_vs_climatology"),
+    )
+
+
+MODEL_BATCH_METRICS_SQL = "WITH " + TEST_CTES + """,
+models AS (SELECT DISTINCT model FROM model_forecasts),
+full_inits AS (SELECT init_time FROM model_forecasts GROUP BY init_time
+               HAVING count(DISTINCT model) = (SELECT count(*) FROM models)),
+scored AS (SELECT k, CAST(row_number() OVER (ORDER BY k) - 1 AS BIGINT) AS number
+           FROM tsamples t JOIN times tt ON tt.pos = t.base + t.k + 24
+           WHERE tt.valid_time IN (SELECT init_time FROM full_inits)),
+tr AS (SELECT valid_time FROM times, sz WHERE pos < sz.n_train),
+cm AS (SELECT lat, lon, avg(u10) AS u10, avg(v10) AS v10 FROM obs
+       WHERE valid_time IN (SELECT valid_time FROM tr) GROUP BY lat, lon),
+cl AS (SELECT la.i, lo.j, coalesce(cm.u10, 0) AS u10, coalesce(cm.v10, 0) AS v10
+       FROM lats la CROSS JOIN lons lo LEFT JOIN cm ON cm.lat = la.lat AND cm.lon = lo.lon),
+rows_ AS (SELECT p.*, s2.number // 2 AS bb, tt.valid_time AS init_time
+          FROM tpairs p JOIN scored s2 ON s2.k = p.k JOIN sz ON TRUE JOIN times tt ON tt.pos = sz.n_rest + p.k + 24),
+mf AS (SELECT * FROM (
+         SELECT model, init_time, lead_hours, round_even(latitude, 2) AS lat, round_even(longitude, 2) AS lon,
+                CASE WHEN isnan(u10) THEN NULL ELSE u10 END AS u10, CASE WHEN isnan(v10) THEN NULL ELSE v10 END AS v10,
+                row_number() OVER (PARTITION BY model, init_time, lead_hours, round_even(latitude, 2), round_even(longitude, 2)
+                                   ORDER BY CASE WHEN isnan(t2m) THEN NULL ELSE t2m END DESC NULLS LAST,
+                                            CASE WHEN isnan(u10) THEN NULL ELSE u10 END DESC NULLS LAST,
+                                            CASE WHEN isnan(v10) THEN NULL ELSE v10 END DESC NULLS LAST,
+                                            CASE WHEN isnan(msl) THEN NULL ELSE msl END DESC NULLS LAST) AS rn
+         FROM model_forecasts) WHERE rn = 1),
+mfij AS (SELECT mf.*, la.i, lo.j FROM mf JOIN lats la ON la.lat = mf.lat JOIN lons lo ON lo.lon = mf.lon),
+err AS (
+  SELECT 'persistence' AS model, bb, s, f_u10 - o_u10 AS du, f_v10 - o_v10 AS dv FROM rows_
+  UNION ALL
+  SELECT 'climatology', bb, s, cl.u10 - o_u10, cl.v10 - o_v10 FROM rows_ JOIN cl ON cl.i = rows_.i AND cl.j = rows_.j
+  UNION ALL
+  SELECT m.model, bb, s, coalesce(f.u10, 0) - o_u10, coalesce(f.v10, 0) - o_v10
+  FROM rows_ CROSS JOIN models m
+  LEFT JOIN mfij f ON f.model = m.model AND f.init_time = rows_.init_time AND f.lead_hours = rows_.s
+                   AND f.i = rows_.i AND f.j = rows_.j
+)
+SELECT model, bb AS batch_idx, s AS step, sqrt(avg(du * du) + avg(dv * dv)) AS rmse,
+       avg(abs(du)) + avg(abs(dv)) AS mae
+FROM err GROUP BY model, bb, s
+"""
+
+BATCH_METRICS_SQL = MODEL_BATCH_METRICS_SQL
+
+EVALUATE_FORECAST_MODELS_SQL = "WITH bm AS (" + MODEL_BATCH_METRICS_SQL + """),
+su AS (SELECT model, step, avg(rmse) AS rmse, avg(mae) AS mae FROM bm GROUP BY model, step)
+SELECT su.model, su.step, su.rmse, su.mae,
+       CASE WHEN p.rmse = 0 THEN NULL ELSE 100 * (p.rmse - su.rmse) / p.rmse END AS skill
+FROM su LEFT JOIN su p ON p.model = 'persistence' AND p.step = su.step
+"""
+
+PUBLISHED_METRICS_TABLE_SQL = "WITH ev AS (" + EVALUATE_FORECAST_MODELS_SQL + """)
+SELECT f.step, f.rmse, pr.rmse, pe.rmse, cl.rmse, f.mae,
+       CASE WHEN pe.rmse = 0 THEN NULL ELSE 100 * (pe.rmse - f.rmse) / pe.rmse END,
+       CASE WHEN pr.rmse = 0 THEN NULL ELSE 100 * (pr.rmse - f.rmse) / pr.rmse END,
+       CASE WHEN cl.rmse = 0 THEN NULL ELSE 100 * (cl.rmse - f.rmse) / cl.rmse END
+FROM ev f JOIN ev pr ON pr.step = f.step AND pr.model = 'pretrained'
+JOIN ev pe ON pe.step = f.step AND pe.model = 'persistence'
+JOIN ev cl ON cl.step = f.step AND cl.model = 'climatology'
+WHERE f.model = 'finetuned'
+"""
