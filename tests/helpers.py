@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -57,6 +58,8 @@ def frames_equal(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str] |
                     assert x == y, (c, idx, x, y)
                 else:
                     assert math.isclose(float(x), float(y), rel_tol=tol, abs_tol=tol), (c, idx, x, y)
+            elif isinstance(x, (datetime.date, pd.Timestamp)) or isinstance(y, (datetime.date, pd.Timestamp)):
+                assert pd.Timestamp(x) == pd.Timestamp(y), (c, idx, x, y)
             else:
                 assert x == y, (c, idx, x, y)
 
