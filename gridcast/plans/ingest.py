@@ -30,8 +30,9 @@ def archive_time_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ar.archive_time_audit(read_table(spark, base_dir, "archives"))
 
 
-def landed_rows(archives: DataFrame, static: DataFrame) -> DataFrame:
-    """Archive rows with a valid time, snapped, one per key, enriched.
+def landed_candidates(archives: DataFrame, static: DataFrame, static_cells: int | None = None) -> DataFrame:
+    """Archive rows with a valid time, snapped, one per key, enriched, with
+    the ``path`` and ``line_no`` they came from.
 
     Among archives repeating a key, the smallest path wins, then its earlier
     line: ``min(struct(path, line_no, ...))`` per key, aggregated partially
@@ -42,10 +43,17 @@ def landed_rows(archives: DataFrame, static: DataFrame) -> DataFrame:
         "valid_time", snap("latitude").alias("latitude"), snap("longitude").alias("longitude"),
         F.struct("path", "line_no", *MEASURES).alias("r"),
     )
-    best = rows.groupBy(*KEY).agg(F.min("r").alias("r")).select(*KEY, *[F.col(f"r.{m}").alias(m) for m in MEASURES])
+    best = rows.groupBy(*KEY).agg(F.min("r").alias("r")).select(
+        *KEY, *[F.col(f"r.{m}").alias(m) for m in ["path", "line_no", *MEASURES]]
+    )
     dim = static_per_cell(static)
-    n = dim.count()
-    return best.join(bounded(dim, n), ["latitude", "longitude"], "left").select(*STORED_COLUMNS)
+    n = dim.count() if static_cells is None else static_cells
+    return best.join(bounded(dim, n), ["latitude", "longitude"], "left").select(*STORED_COLUMNS, "path", "line_no")
+
+
+def landed_rows(archives: DataFrame, static: DataFrame) -> DataFrame:
+    """Archive rows with a valid time, snapped, one per key and enriched."""
+    return landed_candidates(archives, static).select(*STORED_COLUMNS)
 
 
 def ingest_archives_into(store: ObservationStore, archives: DataFrame, static: DataFrame) -> DataFrame:
