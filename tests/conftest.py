@@ -46,3 +46,25 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+def odd_dir() -> str | None:
+    """The small copy of the tables with nulls, repeated rows and keys, when present."""
+    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(data_root(), "odd")
+    return path if os.path.isdir(path) else None
+
+
+def table_dirs() -> list[str]:
+    dirs = [os.path.join(data_root(), "sf0.001")]
+    odd = odd_dir()
+    if odd:
+        dirs.append(odd)
+    return dirs
+
+
+@pytest.fixture
+def scratch():
+    """A fresh folder for files a test writes."""
+    return tempfile.mkdtemp(prefix="gridcast-test-")
