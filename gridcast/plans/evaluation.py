@@ -363,3 +363,90 @@ JOIN ev pe ON pe.step = f.step AND pe.model = 'persistence'
 JOIN ev cl ON cl.step = f.step AND cl.model = 'climatology'
 WHERE f.model = 'finetuned'
 """
+
+
+def write_metric_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the per-batch metrics of every model as one headered CSV set per
+    model (no index column) and return what was written, read back."""
+    from gridcast.session import work_dir
+    from gridcast.sources.results import read_metric_set
+    from gridcast.sources.results import write_metric_sets as write_sets
+
+    out = f"{work_dir(spark, 'metric-sets')}/batch_metrics"
+    write_sets(model_batch_metrics(spark, base_dir), out, ["model"])
+    return read_metric_set(spark, out, BATCH_METRICS_SCHEMA, ["model"])
+
+
+def read_latest_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Evaluate the models into a fresh results folder (per-batch sets, then
+    the summary) and return the rows of the newest result set there."""
+    from gridcast.session import work_dir
+    from gridcast.sources.results import read_latest_results as read_latest
+
+    results = work_dir(spark, "results")
+    evaluate_models_to(spark, base_dir, results)
+    return read_latest(spark, results)
+
+
+def epoch_metrics(spark: SparkSession, base_dir: str, epochs: int = 5, seed: int = 7) -> DataFrame:
+    """Per epoch, the metric rows a training loop logs for the fitted linear
+    forecaster rolled out twelve steps.
+
+    ``val`` rows are batch-size-weighted means over the validation batches
+    (batches of two in sample order, a short last batch kept): RMSE and MAE
+    per step and the composite loss. ``train`` rows are the values of the
+    epoch's last batch in its seeded shuffled order. Rows are long:
+    ``(epoch, stage, metric, step, value)``, step null for the loss.
+    """
+    from gridcast.operators.samples import shuffle_samples
+
+    obs = observations(spark, base_dir)
+    grid = build_grid(obs)
+    predictor = fc.linear_predictor(fc.coefficients(_fit(obs, grid)))
+    train_states = split_states(obs, grid, "train")
+
+    # Validation: weighted by the number of samples in each batch.
+    val_rows = vf.with_batch(fc.rollout(split_states(obs, grid, "val"), predictor))
+    sizes = val_rows.groupBy("batch_idx").agg(F.countDistinct("sample_id").alias("n"))
+    v_step = vf.wind_scores(vf.wind_errors(val_rows), ["batch_idx", "step"])
+    v_loss = vf.composite_loss(val_rows)
+    v_step = v_step.join(sizes, "batch_idx")
+    v_loss = v_loss.join(sizes, "batch_idx")
+    val_long = v_step.groupBy("step").agg(
+        (F.sum(F.col("rmse") * F.col("n")) / F.sum("n")).alias("rmse"),
+        (F.sum(F.col("mae") * F.col("n")) / F.sum("n")).alias("mae"),
+    ).select(
+        F.explode(F.array(
+            F.struct(F.lit("rmse").alias("metric"), F.col("step").cast("int").alias("step"), F.col("rmse").alias("value")),
+            F.struct(F.lit("mae").alias("metric"), F.col("step").cast("int").alias("step"), F.col("mae").alias("value")),
+        )).alias("m")
+    ).select("m.*").unionByName(
+        v_loss.agg((F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("value")).select(
+            F.lit("loss").alias("metric"), F.lit(None).cast("int").alias("step"), "value"
+        )
+    )
+    val_per_epoch = val_long.select(
+        F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"), F.lit("val").alias("stage"), "metric", "step", "value"
+    )
+    # Training: the last batch of each epoch's shuffled order.
+    order = shuffle_samples(sample_index(grid, splits=("train",)).select("sample_id"), seed=seed, epochs=epochs)
+    last = order.groupBy("epoch").agg(F.max("batch_idx").alias("batch_idx"))
+    members = order.join(F.broadcast(last), ["epoch", "batch_idx"]).select("epoch", "sample_id")
+    train_rows = fc.rollout(train_states.join(F.broadcast(members), "sample_id"), predictor).join(
+        F.broadcast(members), "sample_id"
+    )
+    t_step = vf.wind_scores(vf.wind_errors(train_rows), ["epoch", "step"])
+    t_loss = vf.composite_loss(train_rows.withColumn("batch_idx", F.col("epoch"))).withColumnRenamed("batch_idx", "epoch")
+    train_long = t_step.select(
+        "epoch",
+        F.explode(F.array(
+            F.struct(F.lit("rmse").alias("metric"), F.col("step").cast("int").alias("step"), F.col("rmse").alias("value")),
+            F.struct(F.lit("mae").alias("metric"), F.col("step").cast("int").alias("step"), F.col("mae").alias("value")),
+        )).alias("m"),
+    ).select("epoch", F.lit("train").alias("stage"), "m.*").unionByName(
+        t_loss.select("epoch", F.lit("train").alias("stage"), F.lit("loss").alias("metric"),
+                      F.lit(None).cast("int").alias("step"), F.col("loss").alias("value"))
+    )
+    return train_long.unionByName(val_per_epoch).select(
+        F.col("epoch").cast("int").alias("epoch"), "stage", "metric", "step", "value"
+    )

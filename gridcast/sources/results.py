@@ -7,6 +7,8 @@ or per phase, learning rate and epoch).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,36 +35,47 @@ def read_metric_set(spark: SparkSession, path: str, schema: str, partition_by: l
     return df
 
 
-def read_latest_results(spark: SparkSession, results_dir: str, schema: str | None = None) -> DataFrame:
-    """Rows of the newest result set under ``results_dir``.
+def latest_result_set(spark: SparkSession, results_dir: str) -> str | None:
+    """Path of the newest result set under ``results_dir``, or None if empty.
 
     A result set is a top-level entry of the folder: a single CSV file or a
-    folder of parts. The newest set has the latest file modification time
-    (``_metadata.file_modification_time``), ties by path. All rows are read
-    with the file metadata and filtered to that set with a semi-join on a
-    one-row key, so no file listing passes through the driver. An empty
-    folder gives no rows.
+    folder of CSV parts. Its time is the latest modification time of its
+    files, ties broken by path. Only file metadata is read (the binary file
+    source prunes the content column), and one path reaches the driver.
     """
-    reader = spark.read.option("header", True).option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     root = results_dir.rstrip("/")
     try:
-        df = reader.csv(root)
-    except Exception as exc:  # an empty or missing folder has nothing to read
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema or "value string")
+        files = (
+            spark.read.format("binaryFile")
+            .option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.csv")
+            .load(root)
+            .select("path", "modificationTime")
+        )
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
         raise
-    meta = df.select("*", F.col("_metadata.file_path").alias("_path"),
-                     F.col("_metadata.file_modification_time").alias("_mtime"))
-    rel = F.regexp_replace(F.col("_path"), r"^.*?" + _escape(root.split(":")[-1]) + "/", "")
-    meta = meta.withColumn("_set", F.split(rel, "/").getItem(0))
-    newest = meta.groupBy("_set").agg(F.max("_mtime").alias("_mtime")).agg(
-        F.max_by("_set", F.struct("_mtime", "_set")).alias("_set")
+    prefix = F.regexp_extract("path", r"^(.*?" + re.escape(root.split(":", 1)[-1]) + ")/", 1)
+    rel = F.substring(F.col("path"), F.length(prefix) + F.lit(2), F.lit(1 << 20))
+    sets = files.select(F.concat(prefix, F.lit("/"), F.split(rel, "/").getItem(0)).alias("set"), "modificationTime")
+    newest = (
+        sets.groupBy("set").agg(F.max("modificationTime").alias("t"))
+        .orderBy(F.col("t").desc(), F.col("set").desc())
+        .limit(1)
+        .collect()
     )
-    return meta.join(F.broadcast(newest), "_set", "left_semi").drop("_path", "_mtime", "_set")
+    return newest[0]["set"] if newest else None
 
 
-def _escape(s: str) -> str:
-    import re
+def read_latest_results(spark: SparkSession, results_dir: str, schema: str | None = None) -> DataFrame:
+    """Rows of the newest result set under ``results_dir`` (none when empty).
 
-    return re.escape(s)
+    Partition folders inside the set (``model=...``) come back as columns.
+    """
+    latest = latest_result_set(spark, results_dir)
+    if latest is None:
+        return spark.createDataFrame([], schema or "value string")
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(latest)
