@@ -199,3 +199,17 @@ def fit_linear(train_states: DataFrame, variables: list[str] = MODEL_VARS) -> Da
 def coefficients(fit: DataFrame) -> dict[str, tuple[float, float, float]]:
     """The fitted table (one row per variable) as a small dict for a predictor."""
     return {r["variable"]: (float(r["a"]), float(r["b"]), float(r["c"])) for r in fit.collect()}
+
+
+def align_forecast(predictions: DataFrame, states: DataFrame) -> DataFrame:
+    """Pair external predictions ``(model, split, sample_id, step, i, j,
+    t2m, u10, v10, msl)`` with their sample targets: an inner equi-join on
+    integer keys, giving rows shaped like the built-in forecasters'."""
+    from gridcast.operators.samples import explode_steps
+
+    targets = explode_steps(states).select("split", "sample_id", "step", "i", "j", "target_time", "target")
+    pred = predictions.select(
+        "model", "split", "sample_id", "step", "i", "j",
+        F.struct(*[F.col(v).cast("double").alias(v) for v in MODEL_VARS]).alias("forecast"),
+    )
+    return pred.join(targets, ["split", "sample_id", "step", "i", "j"], "inner")

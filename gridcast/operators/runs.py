@@ -191,3 +191,48 @@ def checkpoint_log_agreement(ranked: DataFrame, listing: DataFrame, tolerance: f
         "phase", "lr", "best_epoch", "best_loss", "ckpt_path", "ckpt_epoch", "ckpt_loss",
         F.coalesce(agrees, F.lit(False)).alias("agrees"),
     )
+
+
+def run_log_files(spark, root: str) -> DataFrame:
+    """A folder tree of metric CSV files as ``(path, content)`` rows.
+
+    Each file is read whole (``wholetext``) with its path from the file
+    metadata, relative to ``root``; the rows then parse with
+    :func:`read_run_logs`.
+    """
+    base = root.rstrip("/")
+    df = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    rel = F.regexp_replace(path, r"^.*?" + _re_escape(base.split(":", 1)[-1]) + "/", "")
+    return df.select(rel.alias("path"), F.col("value").alias("content"))
+
+
+def _re_escape(s: str) -> str:
+    import re
+
+    return re.escape(s)
+
+
+def write_run_log_sets(long_rows: DataFrame, root: str) -> None:
+    """Write long run-log rows back as headered CSV sets, one per phase,
+    rate and epoch (folders ``phase=phase<P>/lr=lr_<rate>/epoch=<N>``).
+
+    Each phase has its own columns, ``stage/metric[_step_s]``; rows are
+    pivoted per phase (the column list is the phase's distinct headers) and
+    written with one value line per file.
+    """
+    name = F.concat(
+        F.coalesce(F.concat(F.col("stage"), F.lit("/")), F.lit("")),
+        F.col("metric"),
+        F.coalesce(F.concat(F.lit("_step_"), F.col("step").cast("string")), F.lit("")),
+    )
+    named = long_rows.select("phase", "lr", "epoch", name.alias("header"), "value")
+    phases = sorted(r["phase"] for r in named.select("phase").distinct().collect() if r["phase"] is not None)
+    for phase in phases:
+        part = named.where(F.col("phase") == phase)
+        headers = sorted(r["header"] for r in part.select("header").distinct().collect())
+        wide = part.groupBy("lr", "epoch").pivot("header", headers).agg(F.first("value"))
+        wide.select(
+            F.lit(f"phase{phase}").alias("phase"), F.concat(F.lit("lr_"), F.col("lr")).alias("lr"), "epoch",
+            *[F.col(f"`{h}`") for h in headers],
+        ).write.mode("append").option("header", True).partitionBy("phase", "lr", "epoch").csv(root)

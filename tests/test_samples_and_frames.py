@@ -152,3 +152,44 @@ def test_approx_cell_wind_percentiles_within_rank_error(spark, sf001):
     for r in got.itertuples():
         s = o[(o["la"] == r.latitude) & (o["lo"] == r.longitude)]["s"].to_numpy()
         assert r.n == len(s) and _rank_ok(s, r.p50, 0.5) and _rank_ok(s, r.p95, 0.95)
+
+
+def test_frame_and_cell_rollouts_agree(spark, sf001, setup):
+    from gridcast.operators import frame_rollout as frr
+
+    obs, g, dense = setup
+    idx = sample_index(g, splits=("test",))
+    inputs = fr.model_inputs(obs, g, dense, idx, with_atmosphere=False)
+    packed = frr.rollout_frames(inputs, lambda: frr.trend_frames)
+    frames = frr.unpack_forecasts(packed, fr.wrapped_positions(obs, g))
+    a = frames.select("sample_id", "step", "i", "j", "forecast.u10", "forecast.msl").toPandas()
+    cell = fc.rollout(split_states(obs, g, "test"), fc.linear_trend)
+    b = cell.select("sample_id", "step", "i", "j", "forecast.u10", "forecast.msl").toPandas()
+    frames_equal(a, b, ["sample_id", "step", "i", "j"], 1e-9)
+
+
+def test_align_forecast_pairs_on_keys(spark, setup):
+    obs, g, _ = setup
+    st = split_states(obs, g, "test")
+    preds = fc.persistence_forecast(st).select(
+        F.lit("m").alias("model"), "split", "sample_id", "step", "i", "j", "forecast.*"
+    )
+    aligned = fc.align_forecast(preds, st)
+    direct = fc.persistence_forecast(st)
+    assert aligned.count() == direct.count()
+    a = aligned.select("sample_id", "step", "i", "j", "forecast", "target").toPandas()
+    b = direct.select("sample_id", "step", "i", "j", "forecast", "target").toPandas()
+    assert a.sort_values(["sample_id", "step", "i", "j"]).reset_index(drop=True).equals(
+        b.sort_values(["sample_id", "step", "i", "j"]).reset_index(drop=True)
+    )
+
+
+def test_run_log_sets_round_trip(spark, sf001, scratch):
+    from gridcast.operators import runs as rn
+    from gridcast.sources.tables import read_table
+
+    long_rows = rn.read_run_logs(read_table(spark, sf001, "run_logs"))
+    rn.write_run_log_sets(long_rows, f"{scratch}/runs")
+    back = rn.read_run_logs(rn.run_log_files(spark, f"{scratch}/runs")).toPandas()
+    want = long_rows.toPandas()
+    frames_equal(back, want, ["phase", "lr", "epoch", "stage", "metric", "step"], 0)
