@@ -261,6 +261,12 @@ def locate(obs: DataFrame, grid: Grid, first_pos: int = 0, last_pos: int | None
 
 
 def _time_bounds(grid: Grid, first_pos: int, last_pos: int) -> tuple[datetime, datetime]:
+    known = {}
+    for s in grid.splits.values():
+        if s.count > 0:
+            known[s.start], known[s.stop] = s.first_time, s.last_time
+    if first_pos in known and last_pos in known:
+        return known[first_pos], known[last_pos]
     rows = (
         grid.times.where(F.col("pos").isin(first_pos, last_pos)).collect()
     )

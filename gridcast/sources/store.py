@@ -66,8 +66,12 @@ class ObservationStore:
         return out
 
     def keys_between(self, lo, hi) -> DataFrame:
+        """Distinct stored keys in a time range; the partial aggregate behind
+        ``distinct`` collapses heavily repeated keys before the shuffle."""
         rows = self.read().where(F.col("valid_time").between(F.lit(lo), F.lit(hi)))
-        return rows.select("valid_time", snap("latitude").alias("latitude"), snap("longitude").alias("longitude"))
+        return rows.select(
+            "valid_time", snap("latitude").alias("latitude"), snap("longitude").alias("longitude")
+        ).distinct()
 
     def append_new(self, batch: DataFrame) -> DataFrame:
         """Append rows of ``batch`` (one per key, snapped) whose key is absent.
