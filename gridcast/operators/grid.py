@@ -284,26 +284,25 @@ def densify_grid(obs: DataFrame, grid: Grid, first_pos: int = 0, last_pos: int |
     last_pos = grid.n_times - 1 if last_pos is None else last_pos
     n_pos = max(last_pos - first_pos + 1, 0)
     cells = max(grid.n_cells, 1)
-    observed = locate(obs, grid, first_pos, last_pos).select(
-        "pos", "i", "j", best_struct(MODEL_VARS).alias("v")
-    )
-    skeleton = grid.spark.range(n_pos * grid.n_cells).select(
-        (F.lit(first_pos) + F.col("id") / F.lit(cells)).cast("int").alias("pos"),
-        ((F.col("id") % F.lit(cells)) / F.lit(max(grid.n_lons, 1))).cast("int").alias("i"),
-        ((F.col("id") % F.lit(cells)) % F.lit(max(grid.n_lons, 1))).cast("int").alias("j"),
-        F.lit(None).cast(observed.schema["v"].dataType).alias("v"),
+    width = max(grid.n_lons, 1)
+    best = "named_struct(" + ", ".join(f"'{c}', nanvl({c}, CAST(NULL AS DOUBLE))" for c in MODEL_VARS) + ")"
+    observed = locate(obs, grid, first_pos, last_pos).selectExpr("pos", "i", "j", f"{best} AS v")
+    v_type = observed.schema["v"].dataType.simpleString()
+    skeleton = grid.spark.range(n_pos * grid.n_cells).selectExpr(
+        f"CAST({first_pos} + id DIV {cells} AS INT) AS pos",
+        f"CAST((id % {cells}) DIV {width} AS INT) AS i",
+        f"CAST((id % {cells}) % {width} AS INT) AS j",
+        f"CAST(NULL AS {v_type}) AS v",
     )
     merged = observed.unionByName(skeleton).groupBy("pos", "i", "j").agg(F.max("v").alias("v"))
     times = bounded(grid.times.where(F.col("pos").between(first_pos, last_pos)), n_pos)
-    filled = [F.coalesce(F.col(f"v.{c}"), F.lit(0.0)).alias(c) for c in MODEL_VARS]
-    is_filled = F.lit(False)
-    for c in MODEL_VARS:
-        is_filled = is_filled | F.col(f"v.{c}").isNull()
+    filled = [f"coalesce(v.{c}, 0D) AS {c}" for c in MODEL_VARS]
+    is_filled = " OR ".join(f"v.{c} IS NULL" for c in MODEL_VARS)
     return (
         merged.join(times, "pos")
         .join(grid.lats_b(), "i")
         .join(grid.lons_b(), "j")
-        .select("valid_time", "pos", "i", "j", "latitude", "longitude", *filled, is_filled.alias("is_filled"))
+        .selectExpr("valid_time", "pos", "i", "j", "latitude", "longitude", *filled, f"({is_filled}) AS is_filled")
     )
 
 

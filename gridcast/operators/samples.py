@@ -91,8 +91,17 @@ def sample_index(
     )
 
 
-def _state(prefix: str = "") -> F.Column:
-    return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in MODEL_VARS])
+def _split_case(grid: Grid, pos: str, field: str) -> str:
+    """SQL ``CASE`` giving the split name, start or size of a time position."""
+    tr, va = grid.splits["train"], grid.splits["val"]
+
+    def value(name: str) -> str:
+        return f"'{name}'" if field == "name" else str(getattr(grid.splits[name], field))
+
+    return (
+        f"CASE WHEN {pos} <= {tr.stop} THEN {value('train')} "
+        f"WHEN {pos} <= {va.stop} THEN {value('val')} ELSE {value('test')} END"
+    )
 
 
 def sample_states(
@@ -106,33 +115,33 @@ def sample_states(
 
     ``targets`` is an array of ``steps`` structs ``(target_time, t2m, u10,
     v10, msl)``; element ``s - 1`` is the target at step ``s``. ``dense`` may
-    cover all time positions or a contiguous range of whole splits.
+    cover all time positions or a contiguous range of whole splits. The
+    window expressions are written as SQL text so the whole projection is a
+    single call into the JVM.
     """
-    w = Window.partitionBy("i", "j").orderBy("pos")
-    state = _state()
-    target = F.struct(F.col("valid_time").alias("target_time"), *[F.col(c) for c in MODEL_VARS])
-    split = grid.split_of(F.col("pos") - F.lit(input_hours))
-    start = grid.split_start(split)
-    count = grid.split_count(split)
-    k = F.col("pos") - F.lit(input_hours) - start
-    n_samples = count - F.lit(input_hours + target_hours * steps)
-    windowed = dense.select(
-        "pos",
-        "i",
-        "j",
-        "latitude",
-        "longitude",
-        F.col("valid_time").alias("init_time"),
-        F.lag(state, input_hours).over(w).alias("prev"),
-        state.alias("now"),
-        F.array(*[F.lead(target, target_hours * s).over(w) for s in range(1, steps + 1)]).alias("targets"),
+    over = "OVER (PARTITION BY i, j ORDER BY pos)"
+    state = "named_struct(" + ", ".join(f"'{c}', {c}" for c in MODEL_VARS) + ")"
+    target = "named_struct('target_time', valid_time, " + ", ".join(f"'{c}', {c}" for c in MODEL_VARS) + ")"
+    leads = ", ".join(f"lead({target}, {target_hours * s}) {over}" for s in range(1, steps + 1))
+    windowed = dense.selectExpr(
+        "pos", "i", "j", "latitude", "longitude", "valid_time AS init_time",
+        f"lag({state}, {input_hours}) {over} AS prev",
+        f"{state} AS now",
+        f"array({leads}) AS targets",
+    )
+    first = f"pos - {input_hours}"
+    k = f"CAST({first} - ({_split_case(grid, first, 'start')}) AS BIGINT)"
+    counts = " ".join(
+        f"WHEN '{name}' THEN {samples_per_split(grid.splits[name].count, input_hours, target_hours, steps)}"
+        for name in SPLITS
     )
     return (
-        windowed.where(F.col("pos") >= F.lit(input_hours))
-        .withColumn("split", split)
-        .withColumn("sample_id", k.cast("long"))
-        .where((F.col("sample_id") >= 0) & (F.col("sample_id") < n_samples))
-        .select("split", "sample_id", "i", "j", "latitude", "longitude", "init_time", "prev", "now", "targets")
+        windowed.where(f"pos >= {input_hours}")
+        .selectExpr(
+            f"{_split_case(grid, first, 'name')} AS split", f"{k} AS sample_id",
+            "i", "j", "latitude", "longitude", "init_time", "prev", "now", "targets",
+        )
+        .where(f"sample_id >= 0 AND sample_id < CASE split {counts} END")
     )
 
 
