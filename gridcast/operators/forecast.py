@@ -77,7 +77,7 @@ def rollout(states: DataFrame, predictor: Predictor, steps: int | None = None) -
 
     preds = F.aggregate(seq, zero, merge, lambda acc: acc["out"])
     zipped = states.select(
-        "split", "sample_id", "i", "j",
+        "split", "sample_id", "i", "j", "now",
         F.posexplode(F.arrays_zip(preds.alias("f"), F.col("targets").alias("t"))).alias("_s", "_z"),
     )
     return zipped.select(
@@ -85,6 +85,7 @@ def rollout(states: DataFrame, predictor: Predictor, steps: int | None = None) -
         F.col("_z.t.target_time").alias("target_time"),
         F.col("_z.f").alias("forecast"),
         F.struct(*[F.col(f"_z.t.{c}").alias(c) for c in MODEL_VARS]).alias("target"),
+        "now",
     )
 
 

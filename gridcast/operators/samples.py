@@ -44,50 +44,39 @@ def sample_index(
 ) -> DataFrame:
     """One row per sample: its split, id, input and target times and batch.
 
-    Built from the time axis alone: positions are shifted by constant
-    offsets and joined back to their timestamps.
+    Built from the time axis alone: one window over the axis reads the times
+    ``L``, ``L + d`` and ``L + d*K`` positions ahead of each sample's first
+    input, and the sample ranges of the wanted splits are position filters.
     """
-    times = grid.times
-    parts = []
+    ranges = []
     for name in splits:
         s = grid.splits[name]
         m = samples_per_split(s.count, input_hours, target_hours, steps)
-        if m == 0:
-            continue
-        base = times.where(F.col("pos").between(s.start, s.start + m - 1)).select(
-            F.lit(name).alias("split"),
-            (F.col("pos") - F.lit(s.start)).cast("long").alias("sample_id"),
-            F.col("pos").alias("p0"),
-        )
-        parts.append(base)
+        if m > 0:
+            ranges.append(f"WHEN pos BETWEEN {s.start} AND {s.start + m - 1} THEN '{name}'")
     schema = (
         "split string, sample_id bigint, prev_time timestamp, init_time timestamp, "
         "first_target_time timestamp, last_target_time timestamp, batch_idx bigint"
     )
-    if not parts:
+    if not ranges:
         return grid.spark.createDataFrame([], schema)
-    idx = parts[0]
-    for p in parts[1:]:
-        idx = idx.unionByName(p)
-    t = grid.times_b()
-
-    def at(offset: int, name: str) -> DataFrame:
-        return t.select((F.col("pos") - F.lit(offset)).alias("p0"), F.col("valid_time").alias(name))
-
-    out = (
-        idx.join(at(0, "prev_time"), "p0")
-        .join(at(input_hours, "init_time"), "p0")
-        .join(at(input_hours + target_hours, "first_target_time"), "p0")
-        .join(at(input_hours + target_hours * steps, "last_target_time"), "p0")
+    over = "OVER (ORDER BY pos)"
+    ahead = grid.times.selectExpr(
+        "pos", "valid_time AS prev_time",
+        f"lead(valid_time, {input_hours}) {over} AS init_time",
+        f"lead(valid_time, {input_hours + target_hours}) {over} AS first_target_time",
+        f"lead(valid_time, {input_hours + target_hours * steps}) {over} AS last_target_time",
     )
-    return out.select(
-        "split",
-        "sample_id",
-        "prev_time",
-        "init_time",
-        "first_target_time",
-        "last_target_time",
-        F.floor(F.col("sample_id") / F.lit(batch_size)).cast("long").alias("batch_idx"),
+    split = f"CASE {' '.join(ranges)} END"
+    starts = " ".join(f"WHEN '{n}' THEN {grid.splits[n].start}" for n in splits)
+    return (
+        ahead.selectExpr(f"{split} AS split", "*")
+        .where("split IS NOT NULL")
+        .selectExpr(
+            "split", f"CAST(pos - CASE split {starts} END AS BIGINT) AS sample_id",
+            "prev_time", "init_time", "first_target_time", "last_target_time",
+        )
+        .selectExpr("*", f"CAST(floor(sample_id / {batch_size}) AS BIGINT) AS batch_idx")
     )
 
 

@@ -103,14 +103,29 @@ def _scores(rows: DataFrame, model: str) -> DataFrame:
 
 def tuned_rollout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted linear predictor rolled out on the test split, scored by
-    lead step against persistence."""
+    lead step against persistence.
+
+    Both forecasts come from one pass over the test samples: the rollout
+    rows keep the ``now`` state, which is the persistence forecast, so each
+    row yields the errors of both models.
+    """
     obs = observations(spark, base_dir)
     grid = build_grid(obs)
     coefs = fc.coefficients(_fit(obs, grid))
     states = split_states(obs, grid, "test")
-    tuned = _scores(fc.rollout(states, fc.linear_predictor(coefs)), "tuned")
-    pers = _scores(fc.persistence_forecast(states), "persistence")
-    summary = vf.lead_time_summary(tuned.unionByName(pers))
+    rows = vf.with_batch(fc.rollout(states, fc.linear_predictor(coefs)))
+    errors = rows.select(
+        "batch_idx", "step",
+        F.explode(F.array(
+            F.struct(F.lit("tuned").alias("model"),
+                     (F.col("forecast.u10") - F.col("target.u10")).alias("du"),
+                     (F.col("forecast.v10") - F.col("target.v10")).alias("dv")),
+            F.struct(F.lit("persistence").alias("model"),
+                     (F.col("now.u10") - F.col("target.u10")).alias("du"),
+                     (F.col("now.v10") - F.col("target.v10")).alias("dv")),
+        )).alias("e"),
+    ).select("batch_idx", "step", "e.*")
+    summary = vf.lead_time_summary(vf.batch_metrics(errors))
     wide = summary.groupBy("step").agg(
         F.max(F.when(F.col("model") == "tuned", F.col("rmse"))).alias("rmse"),
         F.max(F.when(F.col("model") == "tuned", F.col("mae"))).alias("mae"),
