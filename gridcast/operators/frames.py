@@ -96,15 +96,18 @@ def wrapped_positions(obs: DataFrame, grid: Grid) -> DataFrame:
 
 
 def model_inputs(obs: DataFrame, grid: Grid, dense: DataFrame, index: DataFrame,
-                 with_atmosphere: bool = True) -> DataFrame:
+                 with_atmosphere: bool = False) -> DataFrame:
     """Per sample, the model's input batch.
 
     ``surf_<var>`` holds the two input frames ``[2][H][W]`` (prev, now) in
     wrapped-longitude column order; ``static_z`` is terrain height in km and
     ``static_lsm`` the land fraction from the split's first time; ``lat`` and
     ``lon`` are the axes (longitudes in 0..360 order); ``time`` is the
-    sample's input time. With ``with_atmosphere`` the upper-air fields are
-    zero arrays ``[levels][H][W]`` per variable.
+    sample's input time. The upper-air input is all zeros; by default it is
+    described by ``atmos_levels``, ``atmos_vars`` and ``atmos_shape``
+    (levels, H, W) for the model boundary to expand, because materialised
+    zero arrays grow with the grid (five variables x four levels x H x W per
+    sample). ``with_atmosphere`` adds them as ``atmos_<var>`` arrays.
     """
     H, W = grid.n_lats, grid.n_lons
     wpos = wrapped_positions(obs, grid)
@@ -138,8 +141,12 @@ def model_inputs(obs: DataFrame, grid: Grid, dense: DataFrame, index: DataFrame,
         "lat", "lon",
         F.col("init_time").alias("time"),
     ]
+    cols += [
+        F.array(*[F.lit(x) for x in ATMOS_LEVELS]).alias("atmos_levels"),
+        F.array(*[F.lit(v) for v in ATMOS_VARS]).alias("atmos_vars"),
+        F.array(F.lit(len(ATMOS_LEVELS)), F.lit(H), F.lit(W)).alias("atmos_shape"),
+    ]
     if with_atmosphere:
         zero = F.array_repeat(F.array_repeat(F.array_repeat(F.lit(0.0), W), H), len(ATMOS_LEVELS))
         cols += [zero.alias(f"atmos_{v}") for v in ATMOS_VARS]
-        cols += [F.array(*[F.lit(x) for x in ATMOS_LEVELS]).alias("atmos_levels")]
     return out.select(*cols)

@@ -95,8 +95,8 @@ class Grid:
     """Axes of the stored grid plus their measured sizes and the split.
 
     ``times`` is ``(pos, valid_time)``, ``lats`` is ``(i, latitude)`` and
-    ``lons`` is ``(j, longitude)``. The axis table is persisted: every job
-    reuses it several times and it is tiny next to the observations.
+    ``lons`` is ``(j, longitude)``. The axis table is checkpointed: every
+    job reuses it several times and it is tiny next to the observations.
     """
 
     spark: SparkSession
@@ -177,13 +177,19 @@ def build_grid(
     test_share: float = TEST_SHARE,
     train_share: float = TRAIN_SHARE,
 ) -> Grid:
-    """Compute and persist the axes of ``obs`` and the chronological split.
+    """Compute the axes of ``obs`` and the chronological split.
 
-    Only scalars reach the driver: three axis sizes and the six boundary
-    times of the split.
+    The axis table is checkpointed to the session's shared checkpoint folder:
+    every job reads it several times, and after a lost executor it is read
+    back rather than recomputed from a full scan of the observations. Only
+    scalars reach the driver: three axis sizes and the six boundary times of
+    the split.
     """
+    from gridcast.session import checkpoint_root
+
     spark = obs.sparkSession
-    axes = grid_axes(obs).persist()
+    checkpoint_root(spark)
+    axes = grid_axes(obs).checkpoint(eager=True).persist()
     counts = {r["axis"]: r["count"] for r in axes.groupBy("axis").count().collect()}
     n_times = int(counts.get("time", 0))
     n_train, n_val, n_test = split_sizes(n_times, test_share, train_share)

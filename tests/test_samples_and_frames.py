@@ -121,7 +121,8 @@ def test_model_inputs_shapes(spark, sf001, setup):
     _, g, _ = setup
     r = grid_jobs.model_inputs(spark, sf001).where(F.col("split") == "test").orderBy("sample_id").first()
     assert len(r["surf_u10"]) == 2 and len(r["surf_u10"][0]) == g.n_lats and len(r["surf_u10"][0][0]) == g.n_lons
-    assert len(r["atmos_t"]) == 4 and r["lon"] == sorted(r["lon"]) and r["lat"] == sorted(r["lat"], reverse=True)
+    assert r["atmos_shape"] == [4, g.n_lats, g.n_lons] and r["atmos_levels"] == [100, 250, 500, 850]
+    assert r["lon"] == sorted(r["lon"]) and r["lat"] == sorted(r["lat"], reverse=True)
     assert r["time"] == g.times.where(F.col("pos") == g.splits["test"].start + 24).first()["valid_time"]
 
 
