@@ -66,10 +66,13 @@ class FeatureTable:
         new = obs.select(*STORED_COLUMNS)
         if mark is not None:
             new = new.where(F.col("valid_time") > F.lit(mark))
-        new = new.persist()
-        first = new.agg(F.min("valid_time").alias("t")).first()["t"]
+        # One row per cell with its first new time: small (bounded by the
+        # grid), so it is kept, and the hour origin is its minimum. The new
+        # rows themselves are scanned again for the write, never cached.
+        firsts = new.groupBy("latitude", "longitude").agg(F.min("valid_time").alias("first_time")).persist()
+        first = firsts.agg(F.min("first_time").alias("t")).first()["t"]
         if first is None:
-            new.unpersist()
+            firsts.unpersist()
             return spark.createDataFrame([], self._schema())
         origin_df = _read_or_none(spark, self.origin_path)
         if origin_df is None:
@@ -78,18 +81,19 @@ class FeatureTable:
         else:
             origin = origin_df.first()["origin"]
         known = _read_or_none(spark, self.locations_path)
-        firsts = new.groupBy("latitude", "longitude").agg(F.min("valid_time").alias("first_time"))
+        unseen = firsts
         offset = 0
         if known is not None:
-            firsts = firsts.join(known.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti")
+            unseen = firsts.join(known.select("latitude", "longitude"), ["latitude", "longitude"], "left_anti")
             offset = int(known.agg(F.max("location_id")).first()[0]) + 1
         # Numbering runs over the new cells only (bounded by the grid).
         w = Window.orderBy("first_time", "latitude", "longitude")
-        added = firsts.select(
+        added = unseen.select(
             "latitude", "longitude", "first_time",
             (F.row_number().over(w) - 1 + F.lit(offset)).cast("int").alias("location_id"),
         )
         added.write.mode("append").parquet(self.locations_path)
+        firsts.unpersist()
         locations = spark.read.parquet(self.locations_path).select("latitude", "longitude", "location_id")
         n_locations = locations.count()
         tag = _tag()
@@ -101,7 +105,6 @@ class FeatureTable:
             F.lit(tag).alias("run_id"),
         )
         out.write.mode("append").partitionBy("run_id").parquet(self.rows_path)
-        new.unpersist()
         return spark.read.parquet(self.rows_path).where(F.col("run_id") == tag).select(*FEATURE_COLUMNS)
 
     def _schema(self) -> str:
