@@ -165,6 +165,7 @@ def test_fit_linear_singular_falls_back_to_persistence(spark):
 
 
 def test_best_checkpoint_rules(spark):
+    # Made-up checkpoint names.
     listing = spark.createDataFrame(
         [("r/m-50-30.0462.ckpt",), ("r/m-03-loss=29.5.ckpt",), ("r/m-bad.ckpt",), ("r/last.ckpt",)], "path string"
     ).withColumn("modification_time", F.current_timestamp())
@@ -184,6 +185,7 @@ def test_best_epoch_and_early_stop(spark):
 
 
 def test_run_log_parsing(spark):
+    # Made-up metric files and a note, in the training log layout.
     logs = spark.createDataFrame(
         [
             ("runs/phase2/lr_5e-5/epoch_07/metrics.csv", "train/rmse_step_3,val/loss,val/mape_step_1\n1.5,inf,\n"),

@@ -96,6 +96,7 @@ def test_station_payload_decoding(spark):
 
 
 def test_flatten_and_dimension(spark, scratch):
+    # Made-up terrain deliveries overlapping on one cell.
     arrays = spark.createDataFrame(
         [
             ("b.grib", [40.0, 39.75], [-4.0, -3.75], [[1.0, 2.0], [3.0, 4.0]], [[0.1, 0.2], [0.3, float("nan")]]),
@@ -113,6 +114,7 @@ def test_flatten_and_dimension(spark, scratch):
 
 
 def test_bad_delivery_is_rejected(spark):
+    # A made-up delivery whose arrays do not fit its axes.
     arrays = spark.createDataFrame(
         [("bad.grib", [40.0, 39.75], [-4.0], [[1.0]], [[0.1]])],
         "path string, latitude array<double>, longitude array<double>, z array<array<double>>, lsm array<array<double>>",
