@@ -41,16 +41,13 @@ def midnight_utc(d: F.Column) -> F.Column:
     return F.timestamp_seconds(F.unix_date(d).cast("long") * F.lit(86400))
 
 
-def plan_backfill(obs: DataFrame, grid_cells: DataFrame, start: date, end: date) -> DataFrame:
-    """Pending ``(cell, block)`` downloads: a block is done once the cell's
-    latest stored time is at or after the block's start."""
-    marks = cell_high_water(obs)
-    cells = grid_cells.join(marks, CELL, "left")
-    rows = cells.select(*CELL, "last_time", F.explode(_blocks_column(date_blocks(start, end))).alias("b"))
-    rows = rows.select(*CELL, "last_time", "b.block_start", "b.block_end")
-    pending = rows.where(F.col("last_time").isNull() | (F.col("last_time") < midnight_utc(F.col("block_start"))))
+def backfill_manifest(grid_cells: DataFrame, start: date, end: date) -> DataFrame:
+    """Every grid cell with every date block and its request labels:
+    ``date_range`` (``start/end``), ``start_label`` and ``end_label``."""
+    rows = grid_cells.select(*CELL, F.explode(_blocks_column(date_blocks(start, end))).alias("b"))
+    rows = rows.select(*CELL, "b.block_start", "b.block_end")
     ds, de = F.date_format("block_start", "yyyy-MM-dd"), F.date_format("block_end", "yyyy-MM-dd")
-    return pending.select(
+    return rows.select(
         *CELL, "block_start", "block_end",
         F.concat(ds, F.lit("/"), de).alias("date_range"),
         F.concat(ds, F.lit("T00:00:00UTC")).alias("start_label"),
@@ -58,6 +55,20 @@ def plan_backfill(obs: DataFrame, grid_cells: DataFrame, start: date, end: date)
     )
 
 
+def pending_blocks(manifest: DataFrame, marks: DataFrame) -> DataFrame:
+    """Manifest rows still to fetch: a block is done once its cell's latest
+    stored time (``marks``: cell, ``last_time``) is at or after the block's
+    start; cells never stored keep every block."""
+    joined = manifest.join(marks, CELL, "left")
+    keep = F.col("last_time").isNull() | (F.col("last_time") < midnight_utc(F.col("block_start")))
+    return joined.where(keep).select(*manifest.columns)
+
+
+def plan_backfill(obs: DataFrame, grid_cells: DataFrame, start: date, end: date) -> DataFrame:
+    """Pending ``(cell, block)`` downloads given the stored observations."""
+    return pending_blocks(backfill_manifest(grid_cells, start, end), cell_high_water(obs))
+
+
 def incomplete_blocks(obs: DataFrame, grid_cells: DataFrame, start: date, end: date) -> DataFrame:
     """Blocks of stored grid cells, starting at or before the table's mark,
     that hold fewer distinct hours than the block (cut at the mark) spans."""
@@ -96,4 +107,4 @@ def midnight_start(d: date):
     return datetime(d.year, d.month, d.day, tzinfo=timezone.utc)
 
 
-__all__ = ["configured_grid", "date_blocks", "incomplete_blocks", "plan_backfill"]
+__all__ = ["backfill_manifest", "configured_grid", "date_blocks", "incomplete_blocks", "pending_blocks", "plan_backfill"]

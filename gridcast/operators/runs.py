@@ -99,25 +99,39 @@ def early_stop_epoch(epochs: F.Column, min_delta: F.Column, patience: int = PATI
     return F.aggregate(epochs, zero, step, lambda acc: acc["stop"])
 
 
-def rank_training_runs(long_rows: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Per run: epochs with a loss, best epoch and loss, early-stop epoch and
-    whether it wins its phase (lowest best loss; ties to the larger rate)."""
-    runs = long_rows.select("phase", "lr").distinct()
-    losses = validation_losses(long_rows)
-    per_run = losses.groupBy("phase", "lr").agg(
+def best_epoch(losses: DataFrame) -> DataFrame:
+    """Per run: epochs with a loss, the lowest loss and its epoch (earliest
+    on ties)."""
+    return losses.groupBy("phase", "lr").agg(
         F.count(F.lit(1)).cast("int").alias("epochs"),
         F.min_by("epoch", F.struct("loss", "epoch")).alias("best_epoch"),
         F.min("loss").alias("best_loss"),
-        F.array_sort(F.collect_list(F.struct("epoch", "loss"))).alias("_seq"),
     )
-    per_run = per_run.withColumn("stop_epoch", early_stop_epoch(F.col("_seq"), _min_delta(F.col("phase")), patience))
-    out = runs.join(per_run, ["phase", "lr"], "left")
+
+
+def phase_winner(runs: DataFrame) -> F.Column:
+    """True for the run with the lowest best loss of its phase; ties go to
+    the larger learning rate (compared as a number). A window per phase over
+    the run table (a handful of rows per phase)."""
     w = Window.partitionBy("phase").orderBy(
         F.col("best_loss").asc_nulls_last(), F.col("lr").try_cast("double").desc_nulls_last(), F.col("lr").desc()
     )
+    return (F.row_number().over(w) == 1) & F.col("best_loss").isNotNull()
+
+
+def rank_training_runs(long_rows: DataFrame, patience: int = PATIENCE) -> DataFrame:
+    """Per run: epochs with a loss, best epoch and loss, early-stop epoch and
+    whether it wins its phase (lowest best loss; ties to the larger rate)."""
+    runs = long_rows.select("phase", "lr").distinct()
+    losses = validation_losses(long_rows)
+    sequences = losses.groupBy("phase", "lr").agg(
+        F.array_sort(F.collect_list(F.struct("epoch", "loss"))).alias("_seq")
+    ).select("phase", "lr", early_stop_epoch(F.col("_seq"), _min_delta(F.col("phase")), patience).alias("stop_epoch"))
+    per_run = best_epoch(losses).join(sequences, ["phase", "lr"])
+    out = runs.join(per_run, ["phase", "lr"], "left")
     return out.select(
         "phase", "lr", F.coalesce("epochs", F.lit(0)).alias("epochs"), "best_epoch", "best_loss", "stop_epoch",
-        ((F.row_number().over(w) == 1) & F.col("best_loss").isNotNull()).alias("phase_winner"),
+        phase_winner(out).alias("phase_winner"),
     )
 
 

@@ -199,3 +199,22 @@ def test_run_log_parsing(spark):
     r = rows[("train", "rmse", 3)]
     assert (r["phase"], r["lr"], r["epoch"], r["value"]) == (2, "5e-5", 7, 1.5)
     assert math.isinf(rows[("val", "loss", None)]["value"]) and rows[("val", "mape", 1)]["value"] is None
+
+
+def test_time_index_and_location_ids(spark):
+    from gridcast.operators.features import add_location_id, add_time_index, parse_valid_time
+
+    rows = spark.createDataFrame(
+        [("2024-01-01 00:00:00", 40.0, -3.5), ("2024-01-01 01:59:00", 39.5, -4.0),
+         ("2024-01-01 05:00:00", 40.0, -3.5), ("2024-01-01 00:00:00", 39.5, -3.5),
+         ("2024-01-01 24:00:00", 39.0, -3.0), ("2024-02-30 00:00:00", 39.0, -3.0)],
+        "valid_time string, latitude double, longitude double",
+    )
+    parsed = parse_valid_time(rows)
+    assert parsed.count() == 4
+    with pytest.raises(ValueError):
+        parse_valid_time(rows, strict=True)
+    out = add_location_id(add_time_index(parsed)).orderBy("valid_time", "latitude").collect()
+    assert [r["time_idx"] for r in out] == [0, 0, 1, 5]
+    ids = {(r["latitude"], r["longitude"]): r["location_id"] for r in out}
+    assert ids == {(39.5, -3.5): 0, (40.0, -3.5): 1, (39.5, -4.0): 2}
