@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import MODEL_VARS
+from gridcast.functions.shipping import ship_by_value
 
 # A frame predictor maps (prev, now) -- dicts of variable -> [H, W] arrays --
 # to the next frames in the same form.
 FramePredictor = Callable[[dict[str, np.ndarray], dict[str, np.ndarray]], dict[str, np.ndarray]]
 
+ship_by_value(__name__)
+
 OUT_SCHEMA = (
     "split string, sample_id bigint, step int, "
     + ", ".join(f"{v} array<array<double>>" for v in MODEL_VARS)

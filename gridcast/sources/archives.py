@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import MEASURES
+from gridcast.functions.shipping import ship_by_value
 
 # Columns of a landed archive CSV, in file order.
 ARCHIVE_COLUMNS = ["valid_time", "latitude", "longitude", "u10", "v10", "t2m", "d2m", "msl", "sp"]
 
+ship_by_value(__name__)
+
 LINES_SCHEMA = "path string, readable boolean, line_no int, header string, line string"
 
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
