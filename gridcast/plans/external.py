@@ -101,3 +101,24 @@ SELECT model, init_time, count(*) AS rows,
        count(*) FILTER (WHERE u10 IS NULL OR v10 IS NULL OR t2m IS NULL OR msl IS NULL) AS null_values
 FROM model_forecasts GROUP BY model, init_time
 """
+
+
+def forecast_bias_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Diurnal error of each external model: pooled wind scores and component
+    bias by UTC hour of the valid time, over every issue and lead.
+
+    The hour is taken from the instant itself (seconds since the epoch), so
+    it does not depend on the session time zone.
+    """
+    pairs = _pairs(spark, base_dir).withColumn(
+        "hour_utc", (F.pmod(F.unix_seconds("valid_time"), F.lit(86400)) / F.lit(3600)).cast("int")
+    )
+    return ex.pooled_wind_scores(pairs, ["model", "hour_utc"])
+
+
+FORECAST_BIAS_BY_HOUR_SQL = _PAIRS_SQL + """
+SELECT model, CAST(hour(valid_time) AS INTEGER) AS hour_utc, count(*) AS pairs,
+       sqrt(avg(du * du) + avg(dv * dv)) AS rmse, avg(abs(du)) + avg(abs(dv)) AS mae,
+       avg(du) AS bias_u10, avg(dv) AS bias_v10
+FROM p GROUP BY model, hour(valid_time)
+"""
