@@ -25,7 +25,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS, best_struct, snap
+from gridcast.functions.columns import MODEL_VARS, snap
 from gridcast.operators.joins import bounded
 
 # Default split shares: the last 15 % of times are test, 70 % of the rest train.

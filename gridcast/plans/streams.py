@@ -6,7 +6,6 @@ same folders resumes where the previous run stopped."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast.operators import external as ex
 from gridcast.session import work_dir
