@@ -12,6 +12,7 @@ Appends are safe for a single writer at a time.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,18 @@ def utc_month(spark: SparkSession, ts: F.Column) -> F.Column:
     return F.date_format(F.to_utc_timestamp(ts, tz), "yyyy-MM")
 
 
+def month_of(instant: datetime) -> str:
+    """``yyyy-MM`` in UTC of an instant collected from Spark (naive values
+    are in the local zone of this Python process)."""
+    aware = instant if instant.tzinfo else instant.astimezone()
+    return aware.astimezone(timezone.utc).strftime("%Y-%m")
+
+
+def in_months(lo: datetime, hi: datetime) -> F.Column:
+    """Partition predicate on ``month`` covering ``lo..hi``, for pruning."""
+    return F.col(MONTH).between(F.lit(month_of(lo)), F.lit(month_of(hi)))
+
+
 @dataclass
 class ObservationStore:
     """Stored observations: a writable folder plus optional read-only bases."""
@@ -40,18 +53,21 @@ class ObservationStore:
     path: str
     bases: list[str] = field(default_factory=list)
 
-    def _written(self) -> DataFrame | None:
+    def _written(self, months: F.Column | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self.path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
+        if months is not None:
+            df = df.where(months)
         return df.select(*STORED_COLUMNS)
 
-    def read(self) -> DataFrame:
+    def read(self, months: F.Column | None = None) -> DataFrame:
+        """All stored rows; ``months`` prunes the written month partitions."""
         parts = [self.spark.read.parquet(b).select(*STORED_COLUMNS) for b in self.bases]
-        written = self._written()
+        written = self._written(months)
         if written is not None:
             parts.append(written)
         if not parts:
@@ -68,7 +84,7 @@ class ObservationStore:
     def keys_between(self, lo, hi) -> DataFrame:
         """Distinct stored keys in a time range; the partial aggregate behind
         ``distinct`` collapses heavily repeated keys before the shuffle."""
-        rows = self.read().where(F.col("valid_time").between(F.lit(lo), F.lit(hi)))
+        rows = self.read(in_months(lo, hi)).where(F.col("valid_time").between(F.lit(lo), F.lit(hi)))
         return rows.select(
             "valid_time", snap("latitude").alias("latitude"), snap("longitude").alias("longitude")
         ).distinct()

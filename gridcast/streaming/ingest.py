@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import STORED_COLUMNS
 from gridcast.operators.stats import static_per_cell
-from gridcast.sources.store import KEY, MONTH, utc_month
+from gridcast.sources.store import KEY, MONTH, in_months, utc_month
 from gridcast.streaming.common import read_log, run_available
 
 
@@ -52,7 +52,8 @@ class ArchiveTarget:
         log = self.candidates()
         if log is not None:
             current = (
-                log.where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
+                log.where(in_months(span["lo"], span["hi"]))
+                .where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
                 .groupBy(*KEY).agg(F.min(F.struct("path", "line_no")).alias("w"))
             )
             joined = cands.join(current, KEY, "left")
