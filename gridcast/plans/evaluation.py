@@ -16,7 +16,7 @@ from gridcast.operators import verify as vf
 from gridcast.operators.grid import build_grid
 from gridcast.operators.joins import bounded
 from gridcast.operators.samples import BATCH_SIZE, explode_steps, sample_index, split_states
-from gridcast.plans.sql_fragments import TEST_CTES
+from gridcast.plans.sql_fragments import AXES_CTES, TEST_CTES
 from gridcast.sources.tables import model_forecasts, observations
 
 PERSISTENCE_LEAD_TIME_SUMMARY_SQL = "WITH " + TEST_CTES + """,
@@ -465,3 +465,40 @@ def epoch_metrics(spark: SparkSession, base_dir: str, epochs: int = 5, seed: int
     return train_long.unionByName(val_per_epoch).select(
         F.col("epoch").cast("int").alias("epoch"), "stage", "metric", "step", "value"
     )
+
+
+# next = 2*now - prev keeps the last difference, so step s is now + s*(now - prev).
+LINEAR_ROLLOUT_SQL = "WITH " + TEST_CTES + """
+SELECT p.k AS sample_id, p.s AS step, p.i, p.j,
+       p.f_t2m + p.s * (p.f_t2m - d.t2m), p.f_u10 + p.s * (p.f_u10 - d.u10),
+       p.f_v10 + p.s * (p.f_v10 - d.v10), p.f_msl + p.s * (p.f_msl - d.msl)
+FROM tpairs p JOIN sz ON TRUE JOIN dense d ON d.pos = sz.n_rest + p.k AND d.i = p.i AND d.j = p.j
+"""
+
+FIT_FORECASTER_SQL = "WITH " + AXES_CTES + """,
+tri AS (SELECT * FROM (
+         SELECT pos, lag(t2m, 24) OVER w AS p_t2m, lag(u10, 24) OVER w AS p_u10,
+                lag(v10, 24) OVER w AS p_v10, lag(msl, 24) OVER w AS p_msl,
+                t2m AS n_t2m, u10 AS n_u10, v10 AS n_v10, msl AS n_msl,
+                lead(t2m, 1) OVER w AS x_t2m, lead(u10, 1) OVER w AS x_u10,
+                lead(v10, 1) OVER w AS x_v10, lead(msl, 1) OVER w AS x_msl
+         FROM dense WINDOW w AS (PARTITION BY i, j ORDER BY pos)) t, sz
+       WHERE t.pos - 24 BETWEEN 0 AND sz.n_train - 37),
+lg AS (SELECT 't2m' AS variable, p_t2m AS xp, n_t2m AS xn, x_t2m AS y FROM tri
+       UNION ALL SELECT 'u10', p_u10, n_u10, x_u10 FROM tri
+       UNION ALL SELECT 'v10', p_v10, n_v10, x_v10 FROM tri
+       UNION ALL SELECT 'msl', p_msl, n_msl, x_msl FROM tri),
+ag AS (SELECT variable, count(*) AS n, avg(y) AS my, avg(xn) AS mn, avg(xp) AS mp,
+              var_pop(xn) AS vn, var_pop(xp) AS vp, covar_pop(xn, xp) AS cnp,
+              covar_pop(y, xn) AS cyn, covar_pop(y, xp) AS cyp FROM lg GROUP BY variable),
+so AS (SELECT *, vn * vp - cnp * cnp AS det FROM ag),
+co AS (SELECT variable, n, det > 1e-12 * vn * vp AND det > 0 AS ok,
+              (cyn * vp - cyp * cnp) / det AS b, (cyp * vn - cyn * cnp) / det AS c, my, mn, mp FROM so)
+SELECT variable, CASE WHEN ok THEN my - b * mn - c * mp ELSE 0 END AS a,
+       CASE WHEN ok THEN b ELSE 1 END AS b, CASE WHEN ok THEN c ELSE 0 END AS c, n
+FROM co
+"""
+
+WRITE_METRIC_SETS_SQL = BATCH_METRICS_SQL
+
+READ_LATEST_RESULTS_SQL = EVALUATE_FORECAST_MODELS_SQL

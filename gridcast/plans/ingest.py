@@ -111,3 +111,46 @@ def load_static_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     from gridcast.sources import terrain
 
     return terrain.load_static_dimension(read_table(spark, base_dir, "static_arrays"), work_dir(spark, "static_fields"))
+
+
+def _nan_null(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+APPEND_OBSERVATIONS_SQL = """
+SELECT valid_time, la, lo, u10, v10, t2m, d2m, msl, sp, z, lsm FROM (
+  SELECT valid_time, round_even(latitude, 2) AS la, round_even(longitude, 2) AS lo, """ + ", ".join(
+    f"{_nan_null(c)} AS {c}" for c in ["u10", "v10", "t2m", "d2m", "msl", "sp", "z", "lsm"]
+) + """,
+         row_number() OVER (PARTITION BY valid_time, round_even(latitude, 2), round_even(longitude, 2)
+                            ORDER BY """ + ", ".join(
+    f"{_nan_null(c)} DESC NULLS LAST" for c in ["t2m", "u10", "v10", "msl", "d2m", "sp", "z", "lsm"]
+) + """) AS rn
+  FROM observations) WHERE rn = 1
+"""
+
+BUILD_FEATURES_SQL = """
+WITH org AS (SELECT min(valid_time) AS t0 FROM observations),
+cells AS (SELECT latitude, longitude, min(valid_time) AS ft FROM observations GROUP BY ALL),
+ids AS (SELECT latitude, longitude, CAST(row_number() OVER (ORDER BY ft, latitude, longitude) - 1 AS INTEGER) AS location_id
+        FROM cells)
+SELECT o.valid_time, o.latitude, o.longitude, o.u10, o.v10, o.t2m, o.d2m, o.msl, o.sp, o.z, o.lsm,
+       CASE WHEN o.z IS NULL OR isnan(o.z) THEN NULL ELSE CAST(CAST(o.z AS FLOAT) / CAST(9.80665 AS FLOAT) AS FLOAT) END,
+       CAST(floor(date_diff('microsecond', org.t0, o.valid_time) / 3600000000) AS INTEGER),
+       ids.location_id
+FROM observations o CROSS JOIN org JOIN ids ON ids.latitude = o.latitude AND ids.longitude = o.longitude
+"""
+
+_FLAT_SQL = """
+WITH a AS (SELECT path, latitude, longitude, z, lsm, unnest(generate_series(1, len(latitude))) AS r FROM static_arrays),
+b AS (SELECT path, latitude, longitude, z, lsm, r, unnest(generate_series(1, len(longitude))) AS c FROM a),
+f AS (SELECT path, latitude[r] AS la, longitude[c] AS lo, z[r][c] AS z, lsm[r][c] AS lsm FROM b)
+"""
+
+FLATTEN_STATIC_FIELDS_SQL = _FLAT_SQL + "SELECT path, la, lo, z, lsm FROM f"
+
+LOAD_STATIC_DIMENSION_SQL = _FLAT_SQL + """,
+r AS (SELECT round_even(la, 2) AS la, round_even(lo, 2) AS lo, z, lsm,
+             row_number() OVER (PARTITION BY round_even(la, 2), round_even(lo, 2) ORDER BY path) AS rn FROM f)
+SELECT la, lo, z, lsm FROM r WHERE rn = 1
+"""

@@ -67,3 +67,18 @@ a AS (SELECT folder, path, loss FROM c UNION ALL SELECT '*', path, loss FROM c),
 r AS (SELECT *, row_number() OVER (PARTITION BY folder ORDER BY loss ASC NULLS LAST, path) AS rn FROM a)
 SELECT folder, path, loss FROM r WHERE rn = 1
 """
+
+LEARNING_CURVES_SQL = _LONG_SQL + """,
+m AS (SELECT phase, lr, epoch, stage,
+             CASE WHEN regexp_matches(name, '^(.*)_step_(\\d+)$') THEN regexp_extract(name, '^(.*)_step_(\\d+)$', 1) ELSE name END AS metric,
+             CASE WHEN regexp_matches(name, '^(.*)_step_(\\d+)$') THEN CAST(regexp_extract(name, '^(.*)_step_(\\d+)$', 2) AS INTEGER) END AS step,
+             TRY_CAST(trim(val) AS DOUBLE) AS value
+      FROM l)
+SELECT phase, lr, epoch,
+       max(value) FILTER (WHERE stage = 'train' AND metric = 'loss' AND step IS NULL),
+       max(value) FILTER (WHERE stage = 'val' AND metric = 'loss' AND step IS NULL),
+       max(value) FILTER (WHERE stage = 'val' AND metric = 'rmse' AND step = 1),
+       max(value) FILTER (WHERE stage = 'val' AND metric = 'rmse'
+                          AND step = CASE phase WHEN 1 THEN 1 WHEN 2 THEN 6 WHEN 3 THEN 12 END)
+FROM m GROUP BY phase, lr, epoch
+"""

@@ -51,3 +51,18 @@ def stream_forecast_verification(spark: SparkSession, base_dir: str) -> DataFram
     return mo.stream_forecast_verification(
         table_stream(spark, base_dir, "model_forecasts"), observed, f"{out}/log", f"{out}/checkpoint"
     )
+
+
+STREAM_CELL_HIGH_WATER_SQL = """
+SELECT round_even(latitude, 2), round_even(longitude, 2), count(*), max(valid_time)
+FROM observations GROUP BY 1, 2
+"""
+
+
+def _verification_sql() -> str:
+    from gridcast.plans.external import MODEL_SKILL_BY_LEAD_SQL
+
+    return MODEL_SKILL_BY_LEAD_SQL
+
+
+STREAM_FORECAST_VERIFICATION_SQL = _verification_sql()

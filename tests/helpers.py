@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import tempfile
 
 import duckdb
 import pandas as pd
@@ -24,6 +25,8 @@ TABLES = [
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET temp_directory = '{tempfile.mkdtemp(prefix='gridcast-duck-')}'")
+    con.execute("SET max_temp_directory_size = '4GB'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import table_dirs
-from gridcast.plans import evaluation, external, grid, quality, runs
+from gridcast.plans import evaluation, external, grid, ingest, quality, runs, streams
 from helpers import check_against_sql
 
 CASES = [
@@ -50,6 +50,17 @@ CASES = [
     (quality, "incomplete_blocks", ["latitude", "longitude", "block_start"]),
     (runs, "read_run_logs", ["phase", "lr", "epoch", "stage", "metric", "step"]),
     (runs, "select_best_checkpoint", ["folder"]),
+    (runs, "learning_curves", ["phase", "lr", "epoch"]),
+    (evaluation, "linear_rollout", ["sample_id", "step", "i", "j"]),
+    (evaluation, "fit_forecaster", ["variable"]),
+    (evaluation, "write_metric_sets", ["model", "batch_idx", "step"]),
+    (evaluation, "read_latest_results", ["model", "step"]),
+    (ingest, "append_observations", ["valid_time", "latitude", "longitude"]),
+    (ingest, "build_features", None),
+    (ingest, "flatten_static_fields", ["path", "latitude", "longitude"]),
+    (ingest, "load_static_dimension", ["latitude", "longitude"]),
+    (streams, "stream_cell_high_water", ["latitude", "longitude"]),
+    (streams, "stream_forecast_verification", ["model", "lead_hours"]),
 ]
 
 
