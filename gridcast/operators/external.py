@@ -31,12 +31,21 @@ def valid_time(init: str = "init_time", lead: str = "lead_hours") -> F.Column:
 
 def align_model_forecasts(forecasts: DataFrame, obs: DataFrame) -> DataFrame:
     """Each forecast row (repeats kept) paired with the observation at its
-    valid time and snapped cell; forecasts without an observation drop out."""
+    valid time and snapped cell; forecasts without an observation drop out.
+
+    Only observations inside the forecasts' valid-time span are read: the
+    span is two scalars from one aggregate over the forecasts, and the range
+    filter is pushed into the observation scan, so a long archive is not
+    scanned for a short verification window.
+    """
     f = forecasts.select(
         "model", "init_time", "lead_hours", valid_time().alias("valid_time"),
         snap("latitude").alias("latitude"), snap("longitude").alias("longitude"),
         "u10", "v10", "t2m", "msl",
     )
+    span = f.agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi")).first()
+    if span["lo"] is not None:
+        obs = obs.where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
     o = observed_cell_hours(obs)
     return f.join(o, ["valid_time", "latitude", "longitude"], "inner").select(
         "model", "init_time", "lead_hours", "valid_time", "latitude", "longitude",

@@ -200,8 +200,14 @@ def model_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     obs = observations(spark, base_dir)
     grid = build_grid(obs)
-    mf = model_forecasts(spark, base_dir)
-    models = sorted(r["model"] for r in mf.select("model").distinct().collect())
+    all_forecasts = model_forecasts(spark, base_dir)
+    models = sorted(r["model"] for r in all_forecasts.select("model").distinct().collect())
+    test = grid.splits["test"]
+    # Only issues inside the test period can match a scored sample; the
+    # range is pushed into the forecast scan.
+    mf = all_forecasts
+    if test.count > 0:
+        mf = mf.where(F.col("init_time").between(F.lit(test.first_time), F.lit(test.last_time)))
     full = (
         mf.groupBy("init_time").agg(F.countDistinct("model").alias("m"))
         .where(F.col("m") == F.lit(len(models))).select("init_time")
