@@ -194,3 +194,18 @@ def test_run_log_sets_round_trip(spark, sf001, scratch):
     back = rn.read_run_logs(rn.run_log_files(spark, f"{scratch}/runs")).toPandas()
     want = long_rows.toPandas()
     frames_equal(back, want, ["phase", "lr", "epoch", "stage", "metric", "step"], 0)
+
+
+@pytest.mark.parametrize("job", [evaluation.persistence_lead_time_summary, evaluation.batch_metrics],
+                         ids=["summary", "batch_metrics"])
+def test_results_do_not_depend_on_partition_count(spark, sf001, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = job(spark, sf001).toPandas()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = job(spark, sf001).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    keys = [c for c in ("model", "batch_idx", "step") if c in a.columns]
+    frames_equal(a, b, keys, 1e-12)
