@@ -255,7 +255,9 @@ def locate(obs: DataFrame, grid: Grid, first_pos: int = 0, last_pos: int | None
     last_pos = grid.n_times - 1 if last_pos is None else last_pos
     times = grid.times.where(F.col("pos").between(first_pos, last_pos))
     rows = obs
-    if first_pos > 0 or last_pos < grid.n_times - 1:
+    if last_pos < first_pos:
+        rows = rows.where(F.lit(False))
+    elif first_pos > 0 or last_pos < grid.n_times - 1:
         lo, hi = _time_bounds(grid, first_pos, last_pos)
         rows = rows.where(F.col("valid_time").between(F.lit(lo), F.lit(hi)))
     rows = rows.withColumn("latitude", snap("latitude")).withColumn("longitude", snap("longitude"))

@@ -218,3 +218,24 @@ def test_time_index_and_location_ids(spark):
     assert [r["time_idx"] for r in out] == [0, 0, 1, 5]
     ids = {(r["latitude"], r["longitude"]): r["location_id"] for r in out}
     assert ids == {(39.5, -3.5): 0, (40.0, -3.5): 1, (39.5, -4.0): 2}
+
+
+def test_short_splits_give_no_samples(spark, scratch):
+    from datetime import timedelta
+
+    from gridcast.plans import evaluation, grid as grid_jobs
+
+    # Made-up observations: 100 hours for two cells, so the test split holds
+    # 15 times, too few for a sample (24 + 12 positions are needed).
+    t0 = datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(t0 + timedelta(hours=h), 40.0, lon, 1.0, 2.0, 280.0, 270.0, 101000.0, 95000.0, 100.0, 1.0)
+            for h in range(100) for lon in (-4.0, -3.75)]
+    schema = ("valid_time timestamp, latitude double, longitude double, u10 double, v10 double, t2m double, "
+              "d2m double, msl double, sp double, z double, lsm double")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/observations.parquet")
+    assert evaluation.persistence_lead_time_summary(spark, scratch).count() == 0
+    assert evaluation.composite_loss(spark, scratch).count() == 0
+    split = {r["split"]: r["times"] for r in grid_jobs.chronological_split(spark, scratch).collect()}
+    assert split == {"train": 59, "val": 26, "test": 15}
+    samples = grid_jobs.sample_index(spark, scratch).toPandas()
+    assert set(samples["split"]) == {"train"} and len(samples) == 59 - 36
