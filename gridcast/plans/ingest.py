@@ -57,8 +57,16 @@ def landed_rows(archives: DataFrame, static: DataFrame) -> DataFrame:
 
 
 def ingest_archives_into(store: ObservationStore, archives: DataFrame, static: DataFrame) -> DataFrame:
-    """Append the landed cell-hours absent from ``store``; returns the rows added."""
-    return store.append_new(landed_rows(archives, static))
+    """Append the landed cell-hours absent from ``store``; returns the rows added.
+
+    The landed rows (bounded by what landed, not by the store) are kept for
+    the two passes an append makes, so the archives are unzipped once.
+    """
+    landed = landed_rows(archives, static).persist()
+    try:
+        return store.append_new(landed)
+    finally:
+        landed.unpersist()
 
 
 def ingest_landed_archives(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,9 +80,13 @@ def append_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the whole observations table twice to an empty keyed store and
     return the store: each cell-hour once, the second append adding nothing."""
     store = ObservationStore(spark, work_dir(spark, "store"))
-    batch = one_per_key(observations(spark, base_dir))
-    store.append_new(batch)
-    store.append_new(batch)
+    obs = observations(spark, base_dir)
+    # The reduction keeps every valid time, so the span of the raw rows
+    # (one column scan) is the batch's span.
+    r = obs.agg(F.min("valid_time"), F.max("valid_time")).first()
+    batch = one_per_key(obs)
+    store.append_new(batch, (r[0], r[1]))
+    store.append_new(batch, (r[0], r[1]))
     return store.read()
 
 

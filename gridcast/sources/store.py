@@ -89,12 +89,17 @@ class ObservationStore:
             "valid_time", snap("latitude").alias("latitude"), snap("longitude").alias("longitude")
         ).distinct()
 
-    def append_new(self, batch: DataFrame) -> DataFrame:
+    def append_new(self, batch: DataFrame, span: tuple | None = None) -> DataFrame:
         """Append rows of ``batch`` (one per key, snapped) whose key is absent.
 
-        Returns the rows written, read back from this append's files.
+        ``span`` is the batch's ``(earliest, latest)`` valid time when the
+        caller already knows it (for example from the rows the batch was
+        reduced from), which saves evaluating the batch twice. Returns the
+        rows written, read back from this append's files.
         """
-        span = batch.agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi")).first()
+        if span is None:
+            span = batch.agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi")).first()
+        span = {"lo": span[0], "hi": span[1]}
         if span["lo"] is None:
             return self.spark.createDataFrame([], self.read().schema)
         fresh = batch.join(self.keys_between(span["lo"], span["hi"]), KEY, "left_anti")
