@@ -78,6 +78,11 @@ def _isnull(x) -> bool:
 
 def check_against_sql(spark_df, sql: str, base_dir: str, keys: list[str] | None = None, tol: float = 1e-6):
     actual = spark_df.toPandas()
+    # toPandas renders instants as wall-clock times of the session time zone.
+    tz = spark_df.sparkSession.conf.get("spark.sql.session.timeZone")
+    for c in actual.columns:
+        if pd.api.types.is_datetime64_any_dtype(actual[c]) and actual[c].dt.tz is None and tz not in ("UTC", "Z"):
+            actual[c] = actual[c].dt.tz_localize(tz).dt.tz_convert("UTC").dt.tz_localize(None)
     expected = duck(base_dir).execute(sql).df()
     expected.columns = list(actual.columns)
     frames_equal(actual, expected, keys, tol)
