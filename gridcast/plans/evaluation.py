@@ -508,3 +508,44 @@ FROM co
 WRITE_METRIC_SETS_SQL = BATCH_METRICS_SQL
 
 READ_LATEST_RESULTS_SQL = EVALUATE_FORECAST_MODELS_SQL
+
+# The fit as above, then a recursive rollout of the wind components (the
+# scores need only u10 and v10), scored per batch against persistence.
+TUNED_ROLLOUT_SCORES_SQL = "WITH RECURSIVE " + TEST_CTES + """,
+tri AS (SELECT * FROM (
+         SELECT pos, lag(u10, 24) OVER w AS p_u10, lag(v10, 24) OVER w AS p_v10,
+                u10 AS n_u10, v10 AS n_v10, lead(u10, 1) OVER w AS x_u10, lead(v10, 1) OVER w AS x_v10
+         FROM dense WINDOW w AS (PARTITION BY i, j ORDER BY pos)) t, sz
+       WHERE t.pos - 24 BETWEEN 0 AND sz.n_train - 37),
+lg AS (SELECT 'u10' AS variable, p_u10 AS xp, n_u10 AS xn, x_u10 AS y FROM tri
+       UNION ALL SELECT 'v10', p_v10, n_v10, x_v10 FROM tri),
+ag AS (SELECT variable, count(*) AS n, avg(y) AS my, avg(xn) AS mn, avg(xp) AS mp,
+              var_pop(xn) AS vn, var_pop(xp) AS vp, covar_pop(xn, xp) AS cnp,
+              covar_pop(y, xn) AS cyn, covar_pop(y, xp) AS cyp FROM lg GROUP BY variable),
+so AS (SELECT *, vn * vp - cnp * cnp AS det FROM ag),
+co AS (SELECT variable, det > 1e-12 * vn * vp AND det > 0 AS ok,
+              (cyn * vp - cyp * cnp) / det AS b, (cyp * vn - cyn * cnp) / det AS c, my, mn, mp FROM so),
+fit AS (SELECT variable, CASE WHEN ok THEN my - b * mn - c * mp ELSE 0 END AS a,
+               CASE WHEN ok THEN b ELSE 1 END AS b, CASE WHEN ok THEN c ELSE 0 END AS c FROM co),
+cf AS (SELECT max(a) FILTER (WHERE variable = 'u10') AS au, max(b) FILTER (WHERE variable = 'u10') AS bu,
+              max(c) FILTER (WHERE variable = 'u10') AS cu, max(a) FILTER (WHERE variable = 'v10') AS av,
+              max(b) FILTER (WHERE variable = 'v10') AS bv, max(c) FILTER (WHERE variable = 'v10') AS cv FROM fit),
+start AS (SELECT t.k, p.i, p.j, p.u10 AS pu, n.u10 AS nu, p.v10 AS pv, n.v10 AS nv
+          FROM tsamples t JOIN dense p ON p.pos = t.base + t.k
+          JOIN dense n ON n.pos = t.base + t.k + 24 AND n.i = p.i AND n.j = p.j),
+r(k, i, j, s, pu, nu, pv, nv) AS (
+  SELECT k, i, j, 0, pu, nu, pv, nv FROM start
+  UNION ALL
+  SELECT k, i, j, s + 1, nu, cf.au + cf.bu * nu + cf.cu * pu, nv, cf.av + cf.bv * nv + cf.cv * pv
+  FROM r, cf WHERE s < 12),
+err AS (SELECT 'tuned' AS model, p.b, p.s, r.nu - p.o_u10 AS du, r.nv - p.o_v10 AS dv
+        FROM tpairs p JOIN r ON r.k = p.k AND r.s = p.s AND r.i = p.i AND r.j = p.j
+        UNION ALL
+        SELECT 'persistence', b, s, f_u10 - o_u10, f_v10 - o_v10 FROM tpairs),
+bm AS (SELECT model, b, s, sqrt(avg(du * du) + avg(dv * dv)) AS rmse, avg(abs(du)) + avg(abs(dv)) AS mae
+       FROM err GROUP BY model, b, s),
+su AS (SELECT model, s, avg(rmse) AS rmse, avg(mae) AS mae FROM bm GROUP BY model, s)
+SELECT t.s AS step, t.rmse, t.mae, p.rmse AS persistence_rmse,
+       CASE WHEN p.rmse = 0 THEN NULL ELSE 100 * (p.rmse - t.rmse) / p.rmse END AS skill
+FROM su t JOIN su p ON p.s = t.s AND p.model = 'persistence' WHERE t.model = 'tuned'
+"""

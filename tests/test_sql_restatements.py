@@ -53,6 +53,7 @@ CASES = [
     (runs, "learning_curves", ["phase", "lr", "epoch"]),
     (evaluation, "linear_rollout", ["sample_id", "step", "i", "j"]),
     (evaluation, "fit_forecaster", ["variable"]),
+    (evaluation, "tuned_rollout_scores", ["step"]),
     (evaluation, "write_metric_sets", ["model", "batch_idx", "step"]),
     (evaluation, "read_latest_results", ["model", "step"]),
     (ingest, "append_observations", ["valid_time", "latitude", "longitude"]),
