@@ -82,3 +82,35 @@ SELECT phase, lr, epoch,
                           AND step = CASE phase WHEN 1 THEN 1 WHEN 2 THEN 6 WHEN 3 THEN 12 END)
 FROM m GROUP BY phase, lr, epoch
 """
+
+RANK_TRAINING_RUNS_SQL = _LONG_SQL.replace("WITH f AS", "WITH RECURSIVE f AS", 1) + """,
+m AS (SELECT phase, lr, epoch, stage,
+             CASE WHEN regexp_matches(name, '^(.*)_step_(\\d+)$') THEN regexp_extract(name, '^(.*)_step_(\\d+)$', 1) ELSE name END AS metric,
+             CASE WHEN regexp_matches(name, '^(.*)_step_(\\d+)$') THEN 1 END AS stepped,
+             TRY_CAST(trim(val) AS DOUBLE) AS value
+      FROM l),
+runs AS (SELECT DISTINCT phase, lr FROM m),
+vl AS (SELECT phase, lr, epoch, value AS loss FROM m
+      WHERE stage = 'val' AND metric = 'loss' AND stepped IS NULL AND value IS NOT NULL AND isfinite(value)),
+o AS (SELECT *, row_number() OVER (PARTITION BY phase, lr ORDER BY epoch) AS rn,
+             CASE phase WHEN 1 THEN 0.0001 WHEN 2 THEN 0.01 WHEN 3 THEN 0.1 ELSE 0 END AS md FROM vl),
+r(phase, lr, rn, best, streak, stop) AS (
+  SELECT phase, lr, rn, CASE WHEN loss + md < 'inf'::DOUBLE THEN loss ELSE 'inf'::DOUBLE END,
+         CASE WHEN loss + md < 'inf'::DOUBLE THEN 0 ELSE 1 END, CAST(NULL AS INTEGER) FROM o WHERE rn = 1
+  UNION ALL
+  SELECT o.phase, o.lr, o.rn,
+         CASE WHEN o.loss + o.md < r.best THEN o.loss ELSE r.best END,
+         CASE WHEN o.loss + o.md < r.best THEN 0 ELSE r.streak + 1 END,
+         CASE WHEN r.stop IS NULL AND NOT (o.loss + o.md < r.best) AND r.streak + 1 >= 15 THEN o.epoch ELSE r.stop END
+  FROM r JOIN o ON o.phase = r.phase AND o.lr = r.lr AND o.rn = r.rn + 1),
+stops AS (SELECT phase, lr, max(stop) AS stop_epoch FROM r GROUP BY phase, lr),
+best AS (SELECT phase, lr, count(*) AS epochs, arg_min(epoch, struct_pack(l := loss, e := epoch)) AS best_epoch,
+                min(loss) AS best_loss FROM vl GROUP BY phase, lr),
+j AS (SELECT runs.phase, runs.lr, CAST(coalesce(best.epochs, 0) AS INTEGER) AS epochs, best.best_epoch,
+             best.best_loss, stops.stop_epoch
+      FROM runs LEFT JOIN best USING (phase, lr) LEFT JOIN stops USING (phase, lr))
+SELECT phase, lr, epochs, best_epoch, best_loss, stop_epoch,
+       best_loss IS NOT NULL AND row_number() OVER (PARTITION BY phase ORDER BY best_loss ASC NULLS LAST,
+                                                    TRY_CAST(lr AS DOUBLE) DESC NULLS LAST, lr DESC) = 1 AS phase_winner
+FROM j
+"""

@@ -51,6 +51,7 @@ CASES = [
     (runs, "read_run_logs", ["phase", "lr", "epoch", "stage", "metric", "step"]),
     (runs, "select_best_checkpoint", ["folder"]),
     (runs, "learning_curves", ["phase", "lr", "epoch"]),
+    (runs, "rank_training_runs", ["phase", "lr"]),
     (evaluation, "linear_rollout", ["sample_id", "step", "i", "j"]),
     (evaluation, "fit_forecaster", ["variable"]),
     (evaluation, "tuned_rollout_scores", ["step"]),
