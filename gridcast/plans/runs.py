@@ -114,3 +114,15 @@ SELECT phase, lr, epochs, best_epoch, best_loss, stop_epoch,
                                                     TRY_CAST(lr AS DOUBLE) DESC NULLS LAST, lr DESC) = 1 AS phase_winner
 FROM j
 """
+
+CHECKPOINT_LOG_AGREEMENT_SQL = "WITH rk AS (" + RANK_TRAINING_RUNS_SQL + """),
+c AS (SELECT regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder, path, regexp_extract(path, '[^/]*$') AS base,
+             TRY_CAST(regexp_extract(regexp_extract(regexp_replace(regexp_extract(path, '[^/]*$'), '\\.ckpt$', ''), '[^-]*$'), '[^=]*$') AS DOUBLE) AS loss
+      FROM checkpoints WHERE NOT contains(regexp_extract(path, '[^/]*$'), 'last')),
+b AS (SELECT *, row_number() OVER (PARTITION BY folder ORDER BY loss ASC NULLS LAST, path) AS rn FROM c)
+SELECT rk.phase, rk.lr, rk.best_epoch, rk.best_loss, b.path AS ckpt_path,
+       TRY_CAST(split_part(b.base, '-', 2) AS INTEGER) AS ckpt_epoch, b.loss AS ckpt_loss,
+       coalesce(TRY_CAST(split_part(b.base, '-', 2) AS INTEGER) = rk.best_epoch
+                AND abs(b.loss - rk.best_loss) <= 0.00005, false) AS agrees
+FROM rk LEFT JOIN b ON b.rn = 1 AND b.folder = 'checkpoints/phase' || CAST(rk.phase AS VARCHAR) || '/lr_' || rk.lr
+"""

@@ -52,6 +52,7 @@ CASES = [
     (runs, "select_best_checkpoint", ["folder"]),
     (runs, "learning_curves", ["phase", "lr", "epoch"]),
     (runs, "rank_training_runs", ["phase", "lr"]),
+    (runs, "checkpoint_log_agreement", ["phase", "lr"]),
     (evaluation, "linear_rollout", ["sample_id", "step", "i", "j"]),
     (evaluation, "fit_forecaster", ["variable"]),
     (evaluation, "tuned_rollout_scores", ["step"]),
