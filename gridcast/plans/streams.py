@@ -6,9 +6,11 @@ same folders resumes where the previous run stopped."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.operators import external as ex
 from gridcast.session import work_dir
+from gridcast.sources.store import MONTH, utc_month
 from gridcast.sources.tables import read_table, static_fields, table_path
 from gridcast.streaming import ingest as si
 from gridcast.streaming import monitor as mo
@@ -44,9 +46,11 @@ def stream_forecast_verification(spark: SparkSession, base_dir: str) -> DataFram
 
     The observations are reduced to one row per cell-hour once and written
     next to the stream's checkpoint, so micro-batches read that table rather
-    than re-aggregating the observations."""
+    than re-aggregating the observations; it is partitioned by month so each
+    micro-batch reads only the months its valid times fall in."""
     out = work_dir(spark, "verification-stream")
-    ex.observed_cell_hours(read_table(spark, base_dir, "observations")).write.partitionBy().parquet(f"{out}/observed")
+    observed = ex.observed_cell_hours(read_table(spark, base_dir, "observations"))
+    observed.withColumn(MONTH, utc_month(spark, F.col("valid_time"))).write.partitionBy(MONTH).parquet(f"{out}/observed")
     observed = spark.read.parquet(f"{out}/observed")
     return mo.stream_forecast_verification(
         table_stream(spark, base_dir, "model_forecasts"), observed, f"{out}/log", f"{out}/checkpoint"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import snap
 from gridcast.operators import external as ex
+from gridcast.sources.store import MONTH, in_months
 from gridcast.streaming.common import read_log, run_available
 
 
@@ -71,9 +72,10 @@ def finish_wind_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
 def stream_forecast_verification(forecast_stream: DataFrame, observed: DataFrame, log_path: str, checkpoint: str) -> DataFrame:
     """Running pooled wind scores per model and lead as forecasts land.
 
-    ``observed`` is the fixed table of one observation per cell-hour. Each
-    micro-batch is paired with the observations of its valid-time range only
-    (a range filter pushed into the scan), reduced to additive sums per
+    ``observed`` is the fixed table of one observation per cell-hour,
+    optionally partitioned by ``month``. Each micro-batch is paired with the
+    observations of its valid-time range only (month partitions pruned and a
+    range filter pushed into the scan), reduced to additive sums per
     model and lead, and appended with its batch id. The summary sums one
     copy per batch id, so it equals the batch result whatever the arrival
     order or batch sizes, and a replayed batch counts once.
@@ -86,7 +88,10 @@ def stream_forecast_verification(forecast_stream: DataFrame, observed: DataFrame
             F.min(ex.valid_time()).alias("lo"), F.max(ex.valid_time()).alias("hi")
         ).first()
         if span["lo"] is not None:
-            obs_range = observed.where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
+            obs_range = observed
+            if MONTH in observed.columns:
+                obs_range = obs_range.where(in_months(span["lo"], span["hi"]))
+            obs_range = obs_range.where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
             fx = f.select(
                 "model", "init_time", "lead_hours", ex.valid_time().alias("valid_time"),
                 snap("latitude").alias("latitude"), snap("longitude").alias("longitude"), "u10", "v10",
