@@ -244,14 +244,22 @@ def model_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         located = keyed.join(grid.lats_b(), "latitude").join(grid.lons_b(), "longitude")
         best = located.groupBy("model", "init_time", "step", "i", "j").agg(F.max("f").alias("f"))
-        per_model = base.select(
-            "batch_idx", "step", "i", "j", "init_time", "tu", "tv",
-            F.explode(F.array(*[F.lit(m) for m in models])).alias("model"),
+        # One row per forecast key holding every model's values (a map with
+        # one entry per model), so the large target side is shuffled once
+        # rather than once per model.
+        by_key = best.groupBy("init_time", "step", "i", "j").agg(
+            F.map_from_entries(F.collect_list(F.struct("model", "f"))).alias("fm")
         )
-        matched = per_model.join(best, ["model", "init_time", "step", "i", "j"], "left").select(
-            "batch_idx", "step", "model",
-            (F.coalesce(F.col("f.u10"), F.lit(0.0)) - F.col("tu")).alias("du"),
-            (F.coalesce(F.col("f.v10"), F.lit(0.0)) - F.col("tv")).alias("dv"),
+        joined = base.select("batch_idx", "step", "i", "j", "init_time", "tu", "tv").join(
+            by_key, ["init_time", "step", "i", "j"], "left"
+        )
+        matched = joined.select(
+            "batch_idx", "step", "tu", "tv",
+            F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col("fm")[F.lit(m)].alias("f")) for m in models])).alias("e"),
+        ).select(
+            "batch_idx", "step", F.col("e.model").alias("model"),
+            (F.coalesce(F.col("e.f.u10"), F.lit(0.0)) - F.col("tu")).alias("du"),
+            (F.coalesce(F.col("e.f.v10"), F.lit(0.0)) - F.col("tv")).alias("dv"),
         )
         errors = errors.unionByName(matched)
     return vf.batch_metrics(errors).select("model", "batch_idx", "step", "rmse", "mae")
