@@ -239,3 +239,30 @@ def test_short_splits_give_no_samples(spark, scratch):
     assert split == {"train": 59, "val": 26, "test": 15}
     samples = grid_jobs.sample_index(spark, scratch).toPandas()
     assert set(samples["split"]) == {"train"} and len(samples) == 59 - 36
+
+
+def test_conflicting_revisions_treat_null_and_nan_as_equal(spark):
+    from gridcast.operators.stats import conflicting_revisions
+
+    nan = float("nan")
+    t = datetime(2024, 1, 1, tzinfo=UTC)
+    t2 = datetime(2024, 1, 1, 1, tzinfo=UTC)
+    # Made-up deliveries: one key repeated with identical values (null and
+    # NaN included), one key revised (u10 differs), one key delivered once.
+    rows = [
+        (t, 40.0, -4.0, 1.0, None, 280.0, 270.0, nan, 9e4),
+        (t, 40.0, -4.0, 1.0, None, 280.0, 270.0, nan, 9e4),
+        (t2, 40.0, -4.0, 1.0, 2.0, 280.0, 270.0, 1e5, 9e4),
+        (t2, 40.0, -4.0, 1.5, 2.0, 280.0, 270.0, 1e5, 9e4),
+        (t2, 40.0, -4.0, None, 2.0, 280.0, 270.0, 1e5, 9e4),
+        (t, 40.0, -3.75, 1.0, 2.0, 280.0, 270.0, 1e5, 9e4),
+    ]
+    obs = spark.createDataFrame(
+        rows, "valid_time timestamp, latitude double, longitude double, u10 double, v10 double, t2m double, "
+              "d2m double, msl double, sp double"
+    )
+    got = conflicting_revisions(obs).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["latitude"], r["longitude"], r["repeated_keys"], r["conflicting_keys"]) == (40.0, -4.0, 2, 1)
+    assert r["max_u10_spread"] == pytest.approx(0.5)
