@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.operators.joins import bounded
 from gridcast.session import work_dir
 
 
@@ -22,6 +23,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """A written table as a join side: broadcast if its count is small enough, else shuffled."""
+    return bounded(df, df.count())
+
+
 def components(links: DataFrame, max_rounds: int = 40) -> DataFrame:
     """Connected components of undirected links ``(a, b)``.
 
