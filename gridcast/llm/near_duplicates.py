@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
 from gridcast.llm.common import components, saved, sized, table
-from gridcast.llm.words import mix, words_of
+from gridcast.llm.words import mix, parts, words_of
 
 ship_by_value(__name__)
 
@@ -72,7 +72,7 @@ def _word_print(words: np.ndarray, text: pa.StringScalar) -> bytes:
 
 
 def _sketched(batches):
-    for batch in batches:
+    for batch in parts(batches):
         column = batch.column("text")
         words, bounds = words_of(column)
         prints, sizes, keys = [], [], []
@@ -88,7 +88,7 @@ def _sketched(batches):
 
 def _shingled(batches):
     """Shingle sequences of the texts asked for, as unsigned 32-bit bytes."""
-    for batch in batches:
+    for batch in parts(batches):
         column = batch.column("text")
         words, bounds = words_of(column)
         items = [shingles(words[bounds[i] : bounds[i + 1]]).astype("<u4").tobytes() for i in range(len(batch))]

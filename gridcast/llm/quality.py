@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
 from gridcast.llm.common import saved, sized, table
-from gridcast.llm.words import WORD, Tokens, mix, text_buffer
+from gridcast.llm.words import WORD, Tokens, mix, parts, text_buffer
 
 ship_by_value(__name__)
 
@@ -53,7 +53,7 @@ def gram_buckets(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
 def _counted(batches):
     """Counts of a task's n-grams: in all its texts, and in those labelled good."""
     counts = np.zeros((2, GRAMS * BUCKETS), np.int64)
-    for batch in batches:
+    for batch in parts(batches):
         buckets, owners = gram_buckets(Tokens(*text_buffer(batch.column("text"))))
         good = batch.column("good").to_numpy(zero_copy_only=False).astype(bool)
         counts[0] += np.bincount(buckets, minlength=GRAMS * BUCKETS)
@@ -78,7 +78,7 @@ def fit_ratios(docs: DataFrame, good_ids: DataFrame) -> np.ndarray:
 
 def _weighed(ratios):
     def run(batches):
-        for batch in batches:
+        for batch in parts(batches):
             buckets, owners = gram_buckets(Tokens(*text_buffer(batch.column("text"))))
             weights = np.bincount(owners, weights=ratios.value[buckets], minlength=len(batch))
             yield batch.drop_columns(["text"]).append_column("log_weight", pa.array(weights))

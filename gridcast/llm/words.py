@@ -8,6 +8,8 @@ a Python string, so a batch costs a few array passes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,6 +59,17 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8), offsets.astype(np.int64)
 
 
+def parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Batches cut into runs of rows whose texts hold about ``size`` bytes, or one longer text."""
+    for batch in batches:
+        _, offsets = text_buffer(batch.column("text"))
+        begin = 0
+        while begin < len(batch):
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, side="right")) - 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 class Tokens:
     """Tokens of a batch: ``hashes``, ``kinds``, ``uppers`` (capitals), ``sizes`` (bytes), ``bounds`` (per text)."""
 
