@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.operators.joins import bounded
 from gridcast.session import work_dir
 
+BATCH_BYTES = 8 << 20
+
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+def texts_for_python(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """Columns of ``docs`` for a Python stage, sent in batches of a few megabytes.
+
+    The session's limit of bytes in a batch is lowered, since long texts
+    would otherwise fill a worker's memory by their number of rows alone.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return docs.select(*columns)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.functions.shipping import ship_by_value
-from gridcast.llm.common import table
+from gridcast.llm.common import table, texts_for_python
 
 ship_by_value(__name__)
 
@@ -167,7 +167,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     layout = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
-    return docs.select("doc_id", "text").mapInArrow(_scanned, f"doc_id {doc_type}, {layout}")
+    return texts_for_python(docs, "doc_id", "text").mapInArrow(_scanned, f"doc_id {doc_type}, {layout}")
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

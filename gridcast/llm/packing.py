@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
-from gridcast.llm.common import saved, table
+from gridcast.llm.common import saved, table, texts_for_python
 
 ship_by_value(__name__)
 
@@ -245,7 +245,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     ids = ", ids array<long>" if with_ids else ""
     layout = f"doc_id {doc_type}, piece int, start long, length long, ids_crc32 long, part int, nth long{ids}"
     arrow = spark.createDataFrame([], layout).toArrow().schema
-    pieces = docs.select("doc_id", "text").mapInArrow(_pieces(definition, capacity, with_ids, arrow), layout)
+    pieces = texts_for_python(docs, "doc_id", "text").mapInArrow(_pieces(definition, capacity, with_ids, arrow), layout)
     pieces = saved(pieces, "pieces")
 
     dealt = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))

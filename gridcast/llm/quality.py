@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
-from gridcast.llm.common import saved, sized, table
+from gridcast.llm.common import saved, sized, table, texts_for_python
 from gridcast.llm.words import WORD, Tokens, mix, parts, text_buffer
 
 ship_by_value(__name__)
@@ -135,7 +135,7 @@ def resample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     good_ids = sized(saved(marks.where("quality = 1").select(F.col("doc_id").alias("good_id")), "good"))
     poor_ids = saved(marks.where("quality = 0").select(F.col("doc_id").alias("poor_id")), "poor")
-    own = docs.select("doc_id", "text")
+    own = texts_for_python(docs, "doc_id", "text")
     ratios = docs.sparkSession.sparkContext.broadcast(fit_ratios(own, good_ids))
     hashed = own.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     doc_type = docs.schema["doc_id"].dataType.simpleString()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
-from gridcast.llm.common import saved, sized, table
+from gridcast.llm.common import saved, sized, table, texts_for_python
 
 ship_by_value(__name__)
 
@@ -246,7 +246,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = pickle.loads(fitted["model"]) if fitted else {"landmarks": [], "weights": np.zeros(0), "bias": -2.0}
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(_scored(spark.sparkContext.broadcast(model)), f"doc_id {doc_type}, score double")
+    scored = texts_for_python(docs, "doc_id", "text").mapInArrow(_scored(spark.sparkContext.broadcast(model)), f"doc_id {doc_type}, score double")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
