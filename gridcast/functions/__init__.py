@@ -7,6 +7,7 @@ from gridcast.functions.columns import (
     best_struct,
     elevation_m,
     hours_between,
+    instant,
     nan_to_null,
     snap,
 )
@@ -18,6 +19,7 @@ __all__ = [
     "best_struct",
     "elevation_m",
     "hours_between",
+    "instant",
     "nan_to_null",
     "snap",
 ]

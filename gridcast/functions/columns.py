@@ -6,6 +6,8 @@ so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,6 +76,17 @@ def best_struct(cols: list[str], prefix: str | None = None) -> Column:
     return F.struct(*[nan_to_null(src(c)).alias(c) for c in cols])
 
 
+def instant(time: datetime) -> Column:
+    """A collected time as the same instant in a new plan.
+
+    Spark hands out times as naive values in this process's zone, where the
+    hour repeated in autumn is told apart only by ``fold``; a plain literal
+    would lose it.
+    """
+    since = time.astimezone(timezone.utc) - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit(since // timedelta(microseconds=1)))
+
+
 def hours_between(start: str | Column, end: str | Column) -> Column:
     """Whole hours from ``start`` to ``end``, rounded down."""
     secs = F.unix_micros(_col(end)) - F.unix_micros(_col(start))

@@ -14,6 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions.columns import instant
 from gridcast.operators.stats import CELL, cell_high_water, configured_grid, snapped
 
 BLOCK_DAYS = 32
@@ -80,7 +81,11 @@ def incomplete_blocks(obs: DataFrame, grid_cells: DataFrame, start: date, end: d
     hours = snapped(obs, "valid_time").join(F.broadcast(grid_cells), CELL, "left_semi").distinct()
     # Block of each stored hour, by whole days since the period start.
     day = F.floor((F.unix_micros("valid_time") - F.unix_micros(F.lit(midnight_start(start)))) / F.lit(86_400_000_000))
-    present = hours.where((day >= 0) & (F.col("valid_time") <= F.lit(mark))).select(
+    # Each block ends at 23:00 of its last day; the last block may be short.
+    last_day = F.least((F.floor(day / F.lit(BLOCK_DAYS)) + 1) * BLOCK_DAYS, F.lit((end - start).days + 1))
+    since = F.unix_micros("valid_time") - F.unix_micros(F.lit(midnight_start(start)))
+    inside = (day >= 0) & (since <= last_day * F.lit(86_400_000_000) - F.lit(3_600_000_000))
+    present = hours.where(inside & (F.col("valid_time") <= instant(mark))).select(
         *CELL, (day / F.lit(BLOCK_DAYS)).cast("int").alias("k"), "valid_time"
     ).groupBy(*CELL, "k").agg(F.count(F.lit(1)).cast("long").alias("present"))
     stored_cells = hours.select(*CELL).distinct()
@@ -89,8 +94,8 @@ def incomplete_blocks(obs: DataFrame, grid_cells: DataFrame, start: date, end: d
         for k, (s, e) in enumerate(blocks)
     ])
     skel = stored_cells.select(*CELL, F.explode(listed).alias("b")).select(*CELL, "b.*")
-    skel = skel.where(midnight_utc(F.col("block_start")) <= F.lit(mark))
-    stop = F.least(F.timestamp_add("HOUR", F.lit(23), midnight_utc(F.col("block_end"))), F.lit(mark))
+    skel = skel.where(midnight_utc(F.col("block_start")) <= instant(mark))
+    stop = F.least(F.timestamp_add("HOUR", F.lit(23), midnight_utc(F.col("block_end"))), instant(mark))
     expected = F.floor(
         (F.unix_micros(stop) - F.unix_micros(midnight_utc(F.col("block_start")))) / F.lit(3_600_000_000)
     ).cast("long") + 1

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS, best_struct, snap
+from gridcast.functions.columns import MODEL_VARS, best_struct, instant, snap
 
 
 def observed_cell_hours(obs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def align_model_forecasts(forecasts: DataFrame, obs: DataFrame) -> DataFrame:
     )
     span = f.agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi")).first()
     if span["lo"] is not None:
-        obs = obs.where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
+        obs = obs.where(F.col("valid_time").between(instant(span["lo"]), instant(span["hi"])))
     o = observed_cell_hours(obs)
     return f.join(o, ["valid_time", "latitude", "longitude"], "inner").select(
         "model", "init_time", "lead_hours", "valid_time", "latitude", "longitude",

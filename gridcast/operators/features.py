@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import elevation_m, hours_between
+from gridcast.functions.columns import elevation_m, hours_between, instant
 from gridcast.operators.joins import bounded
 
 
@@ -45,7 +45,7 @@ def add_time_index(df: DataFrame, origin: datetime | None = None, name: str = "t
         origin = df.agg(F.min("valid_time")).first()[0]
     if origin is None:
         return df.withColumn(name, F.lit(None).cast("int"))
-    return df.withColumn(name, hours_between(F.lit(origin), F.col("valid_time")).cast("int"))
+    return df.withColumn(name, hours_between(instant(origin), F.col("valid_time")).cast("int"))
 
 
 def location_ids(df: DataFrame, offset: int = 0) -> DataFrame:

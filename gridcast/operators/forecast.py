@@ -12,7 +12,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS, nan_to_null, snap
+from gridcast.functions.columns import MODEL_VARS, instant, nan_to_null, snap
 from gridcast.operators.grid import Grid
 from gridcast.operators.joins import bounded
 from gridcast.operators.samples import STATE_TYPE, explode_steps
@@ -102,7 +102,7 @@ def cell_means(obs: DataFrame, grid: Grid, split: str = "train", variables: list
     if s.count == 0:
         stats = None
     else:
-        rows = obs.where(F.col("valid_time").between(F.lit(s.first_time), F.lit(s.last_time)))
+        rows = obs.where(F.col("valid_time").between(instant(s.first_time), instant(s.last_time)))
         rows = rows.select(
             snap("latitude").alias("latitude"), snap("longitude").alias("longitude"),
             *[nan_to_null(v).alias(v) for v in variables],

@@ -25,7 +25,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS, snap
+from gridcast.functions.columns import MODEL_VARS, instant, snap
 from gridcast.operators.joins import bounded
 
 # Default split shares: the last 15 % of times are test, 70 % of the rest train.
@@ -234,7 +234,7 @@ def locate(obs: DataFrame, grid: Grid, first_pos: int = 0, last_pos: int | None
         rows = rows.where(F.lit(False))
     elif first_pos > 0 or last_pos < grid.n_times - 1:
         lo, hi = _time_bounds(grid, first_pos, last_pos)
-        rows = rows.where(F.col("valid_time").between(F.lit(lo), F.lit(hi)))
+        rows = rows.where(F.col("valid_time").between(instant(lo), instant(hi)))
     rows = rows.withColumn("latitude", snap("latitude")).withColumn("longitude", snap("longitude"))
     return (
         rows.join(bounded(times, last_pos - first_pos + 1), "valid_time")

@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MEASURES, elevation_m, hours_between, nan_to_null, snap
+from gridcast.functions.columns import MEASURES, elevation_m, hours_between, instant, nan_to_null, snap
 
 CELL = ["latitude", "longitude"]
 HOUR_MICROS = 3_600_000_000
@@ -56,8 +56,8 @@ def cell_coverage(obs: DataFrame) -> DataFrame:
     )
     if t0 is None:
         return obs.sparkSession.createDataFrame([], schema)
-    span_hours = hours_between(F.lit(t0), F.lit(t1)) + 1
-    on_grid = ((F.unix_micros("valid_time") - F.unix_micros(F.lit(t0))) % F.lit(HOUR_MICROS)) == 0
+    span_hours = hours_between(instant(t0), instant(t1)) + 1
+    on_grid = ((F.unix_micros("valid_time") - F.unix_micros(instant(t0))) % F.lit(HOUR_MICROS)) == 0
     per_cell = cell_hours(obs).groupBy(*CELL).agg(
         F.sum("n").cast("long").alias("rows"),
         F.count(F.lit(1)).cast("long").alias("hours"),
@@ -76,8 +76,8 @@ def lagging_cells(obs: DataFrame) -> DataFrame:
     _, mark = time_span(obs)
     if mark is None:
         return obs.sparkSession.createDataFrame([], "latitude double, longitude double, last_time timestamp, lag_hours bigint")
-    return cell_high_water(obs).where(F.col("last_time") < F.lit(mark)).select(
-        *CELL, "last_time", hours_between(F.col("last_time"), F.lit(mark)).alias("lag_hours")
+    return cell_high_water(obs).where(F.col("last_time") < instant(mark)).select(
+        *CELL, "last_time", hours_between(F.col("last_time"), instant(mark)).alias("lag_hours")
     )
 
 

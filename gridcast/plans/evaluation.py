@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS, best_struct, snap
+from gridcast.functions.columns import MODEL_VARS, best_struct, instant, snap
 from gridcast.operators import forecast as fc
 from gridcast.operators import verify as vf
 from gridcast.operators.grid import build_grid
@@ -207,7 +207,7 @@ def model_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     # range is pushed into the forecast scan.
     mf = all_forecasts
     if test.count > 0:
-        mf = mf.where(F.col("init_time").between(F.lit(test.first_time), F.lit(test.last_time)))
+        mf = mf.where(F.col("init_time").between(instant(test.first_time), instant(test.last_time)))
     full = (
         mf.groupBy("init_time").agg(F.countDistinct("model").alias("m"))
         .where(F.col("m") == F.lit(len(models))).select("init_time")
@@ -461,9 +461,9 @@ def epoch_metrics(spark: SparkSession, base_dir: str, epochs: int = 5, seed: int
     order = shuffle_samples(sample_index(grid, splits=("train",)).select("sample_id"), seed=seed, epochs=epochs)
     last = order.groupBy("epoch").agg(F.max("batch_idx").alias("batch_idx"))
     members = order.join(F.broadcast(last), ["epoch", "batch_idx"]).select("epoch", "sample_id")
-    train_rows = fc.rollout(train_states.join(F.broadcast(members), "sample_id"), predictor).join(
-        F.broadcast(members), "sample_id"
-    )
+    # A sample may close several epochs: roll it out once, then attach each epoch.
+    closing = train_states.join(F.broadcast(members.select("sample_id").distinct()), "sample_id", "left_semi")
+    train_rows = fc.rollout(closing, predictor).join(F.broadcast(members), "sample_id")
     t_step = vf.wind_scores(vf.wind_errors(train_rows), ["epoch", "step"])
     t_loss = vf.composite_loss(train_rows.withColumn("batch_idx", F.col("epoch"))).withColumnRenamed("batch_idx", "epoch")
     train_long = t_step.select(

@@ -14,6 +14,7 @@ no shuffle and runs as wide as the archive table is partitioned.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -49,11 +50,11 @@ def _archive_lines(path: str, content: bytes) -> list[tuple]:
             if member is None:
                 return [(path, False, None, None, None)]
             text = zf.read(member).decode("latin-1")
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError, NotImplementedError):
+    except Exception:  # damaged, encrypted and oddly packed archives fail in many ways
         return [(path, False, None, None, None)]
     header = None
     out = []
-    for no, raw in enumerate(text.splitlines()):
+    for no, raw in enumerate(re.split("\r\n|\n|\r", text)):
         line = raw.split("#", 1)[0]
         if not line.strip():
             continue
@@ -68,12 +69,11 @@ def _archive_lines(path: str, content: bytes) -> list[tuple]:
 
 def _unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
         for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(_archive_lines(path, bytes(content) if content is not None else b""))
-        yield pd.DataFrame(rows, columns=["path", "readable", "line_no", "header", "line"]).astype(
-            {"line_no": "Int32"}
-        )
+            rows = _archive_lines(path, bytes(content) if content is not None else b"")
+            yield pd.DataFrame(rows, columns=["path", "readable", "line_no", "header", "line"]).astype(
+                {"line_no": "Int32"}
+            )
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A line with more fields than its header is dropped; missing trailing
     fields are null; values are trimmed, and empty or ``nan`` become null.
-    Numbers are read as doubles; ``valid_time`` stays text.
+    Of columns with the same name the first counts. Numbers are read as
+    doubles; ``valid_time`` stays text.
     """
     data = lines.where(F.col("line").isNotNull())
     names = F.transform(F.split("header", ","), lambda h: F.trim(h))
@@ -104,13 +105,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     data = data.select("path", "line_no", names.alias("_h"), fields.alias("_f")).where(
         F.size("_f") <= F.size("_h")
     )
-    by_name = F.map_from_arrays(
-        F.col("_h"),
-        F.transform(F.sequence(F.lit(1), F.size("_h")), lambda k: F.try_element_at(F.col("_f"), k)),
-    )
     cols = [F.col("path"), F.col("line_no")]
     for c in ARCHIVE_COLUMNS:
-        v = _value(F.try_element_at(by_name, F.lit(c)))
+        v = _value(F.try_element_at("_f", F.nullif(F.array_position("_h", c), F.lit(0)).cast("int")))
         cols.append(v.alias(c) if c == "valid_time" else v.try_cast("double").alias(c))
     return data.select(*cols)
 

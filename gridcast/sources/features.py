@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import STORED_COLUMNS, elevation_m, hours_between
+from gridcast.functions.columns import STORED_COLUMNS, elevation_m, hours_between, instant
 from gridcast.operators.joins import bounded
 
 FEATURE_COLUMNS = STORED_COLUMNS + ["elevation_m", "time_idx", "location_id"]
@@ -65,7 +65,7 @@ class FeatureTable:
         mark = self.mark()
         new = obs.select(*STORED_COLUMNS)
         if mark is not None:
-            new = new.where(F.col("valid_time") > F.lit(mark))
+            new = new.where(F.col("valid_time") > instant(mark))
         # One row per cell with its first new time: small (bounded by the
         # grid), so it is kept, and the hour origin is its minimum. The new
         # rows themselves are scanned again for the write, never cached.
@@ -77,7 +77,7 @@ class FeatureTable:
         origin_df = _read_or_none(spark, self.origin_path)
         if origin_df is None:
             origin = first
-            spark.createDataFrame([(origin,)], "origin timestamp").write.mode("errorifexists").parquet(self.origin_path)
+            spark.range(1).select(instant(origin).alias("origin")).write.mode("errorifexists").parquet(self.origin_path)
         else:
             origin = origin_df.first()["origin"]
         known = _read_or_none(spark, self.locations_path)
@@ -100,7 +100,7 @@ class FeatureTable:
         out = new.join(bounded(locations, n_locations), ["latitude", "longitude"], "left").select(
             *STORED_COLUMNS,
             elevation_m("z").alias("elevation_m"),
-            hours_between(F.lit(origin), F.col("valid_time")).cast("int").alias("time_idx"),
+            hours_between(instant(origin), F.col("valid_time")).cast("int").alias("time_idx"),
             "location_id",
             F.lit(tag).alias("run_id"),
         )

@@ -27,7 +27,8 @@ def read_metric_set(spark: SparkSession, path: str, schema: str, partition_by: l
     ``schema`` names the data columns; partition columns are recovered from
     the folder names and put first.
     """
-    df = spark.read.option("header", True).schema(schema).csv(path)
+    keys = [f"{name} string" for name in partition_by or []]
+    df = spark.read.option("header", True).schema(", ".join([schema, *keys])).csv(path)
     if partition_by:
         keys = [c for c in partition_by if c in df.columns]
         rest = [c for c in df.columns if c not in keys]
@@ -57,7 +58,7 @@ def latest_result_set(spark: SparkSession, results_dir: str) -> str | None:
             return None
         raise
     prefix = F.regexp_extract("path", r"^(.*?" + re.escape(root.split(":", 1)[-1]) + ")/", 1)
-    rel = F.substring(F.col("path"), F.length(prefix) + F.lit(2), F.lit(1 << 20))
+    rel = F.substring(F.col("path"), F.length(prefix) + F.lit(2), F.length("path"))
     sets = files.select(F.concat(prefix, F.lit("/"), F.split(rel, "/").getItem(0)).alias("set"), "modificationTime")
     newest = (
         sets.groupBy("set").agg(F.max("modificationTime").alias("t"))

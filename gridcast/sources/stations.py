@@ -1,23 +1,26 @@
 """Landed station API responses: decode by declared charset, flatten JSON.
 
-Everything runs as Spark expressions. The content type is compared in lower
-case; only ``text/plain`` and ``application/json`` bodies are read. The
-charset is the text after ``charset=`` (default ISO-8859-15). Spark decodes
-ISO-8859-1 and UTF-8 natively; ISO-8859-15 differs from ISO-8859-1 in eight
-code points, so it is decoded as ISO-8859-1 and those eight characters are
-translated. UTF-8 bodies with invalid bytes, other charsets, and bodies that
-are not a JSON array give no rows.
+The content type is compared in lower case; only ``text/plain`` and
+``application/json`` bodies are read. The charset is the text after
+``charset=`` (default ISO-8859-15) and may be any that Python knows. A small
+Arrow-batched helper decodes each body and checks that it is a JSON array,
+since Spark decodes few charsets and reads malformed JSON leniently. The
+rest runs as Spark expressions. Bodies that do not decode in their charset
+or are not a JSON array give no rows.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# ISO-8859-15 code points that differ from ISO-8859-1, as decoded by
-# ISO-8859-1 (first string) and their ISO-8859-15 meaning (second string).
-LATIN1_CHARS = "¤¦¨´¸¼½¾"
-LATIN9_CHARS = "€ŠšŽžŒœŸ"
+from gridcast.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 NUMERIC_FIELDS = ["lat", "lon", "alt", "temp", "hum", "wind", "dir", "pres", "rain"]
 
@@ -31,20 +34,24 @@ STATION_COLUMNS = ["path", "station", "name", "obs_time", *NUMERIC_FIELDS]
 
 def charset_of(content_type: F.Column) -> F.Column:
     ct = F.lower(F.coalesce(content_type, F.lit("")))
-    declared = F.trim(F.regexp_extract(ct, r"charset=([^;]*)", 1))
+    declared = F.trim(F.regexp_extract(ct, r"charset=[\"' ]*([^;\"']*)", 1))
     return F.when(declared != "", declared).otherwise(F.lit("iso-8859-15"))
 
 
-def decoded_text(content: F.Column, charset: F.Column) -> F.Column:
-    """The body as text, or null when it does not decode in ``charset``."""
-    latin1 = F.decode(content, "ISO-8859-1")
-    utf8 = content.cast("string")
-    return (
-        F.when(charset.isin("iso-8859-15", "latin-9", "latin9", "iso8859-15"), F.translate(latin1, LATIN1_CHARS, LATIN9_CHARS))
-        .when(charset.isin("iso-8859-1", "latin-1", "latin1", "iso8859-1"), latin1)
-        .when(charset.isin("utf-8", "utf8"), F.when(F.is_valid_utf8(utf8), utf8))
-        .when(charset.isin("us-ascii", "ascii"), F.when(~latin1.rlike("[^\\x00-\\x7F]"), latin1))
-    )
+def _decoded(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    for contents, charsets in batches:
+        rows = []
+        for content, charset in zip(contents, charsets, strict=True):
+            try:
+                text = bytes(content).decode(charset)
+            except (LookupError, TypeError, UnicodeError):
+                rows.append((False, None))
+                continue
+            try:
+                rows.append((True, text if isinstance(json.loads(text), list) else None))
+            except (ValueError, RecursionError):
+                rows.append((True, None))
+        yield pd.DataFrame(rows, columns=["decodes", "body"])
 
 
 def number(text: F.Column) -> F.Column:
@@ -53,13 +60,14 @@ def number(text: F.Column) -> F.Column:
 
 
 def payload_records(payloads: DataFrame) -> DataFrame:
-    """Per payload: ``path`` and its decoded record array (null if unusable)."""
+    """Per payload: ``path``, whether its type is read and whether it decodes,
+    and its record array (null if unusable)."""
     ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
     readable = ct.contains("text/plain") | ct.contains("application/json")
-    text = decoded_text(F.col("content"), charset_of(F.col("content_type")))
-    is_array = F.ltrim(text).startswith("[")
-    records = F.when(readable & is_array, F.from_json(text, RECORD_SCHEMA))
-    return payloads.select("path", records.alias("records"))
+    decoded_body = F.pandas_udf(_decoded, "decodes boolean, body string")
+    read = payloads.select("path", readable.alias("readable_type"), decoded_body("content", charset_of(F.col("content_type"))).alias("text"))
+    records = F.when(F.col("readable_type"), F.from_json("text.body", RECORD_SCHEMA))
+    return read.select("path", "readable_type", "text.decodes", records.alias("records"))
 
 
 def station_rows(payloads: DataFrame) -> DataFrame:
@@ -77,14 +85,7 @@ def station_rows(payloads: DataFrame) -> DataFrame:
 
 def empty_payloads(payloads: DataFrame) -> DataFrame:
     """Paths of payloads that give no station rows, with the reason."""
-    rec = payload_records(payloads)
-    ct = F.lower(F.coalesce(F.col("content_type"), F.lit("")))
-    kinds = payloads.select(
-        "path",
-        (ct.contains("text/plain") | ct.contains("application/json")).alias("readable_type"),
-        decoded_text(F.col("content"), charset_of(F.col("content_type"))).isNotNull().alias("decodes"),
-    )
-    out = rec.join(kinds, "path").where(F.coalesce(F.size("records"), F.lit(0)) <= 0)
+    out = payload_records(payloads).where(F.coalesce(F.size("records"), F.lit(0)) <= 0)
     reason = (
         F.when(~F.col("readable_type"), F.lit("unsupported content type"))
         .when(~F.col("decodes"), F.lit("does not decode in its charset"))

@@ -13,11 +13,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import STORED_COLUMNS, best_struct, snap
+from gridcast.functions.columns import STORED_COLUMNS, best_struct, instant, snap
 
 KEY = ["valid_time", "latitude", "longitude"]
 
@@ -26,6 +28,9 @@ RANK_COLUMNS = ["t2m", "u10", "v10", "msl", "d2m", "sp", "z", "lsm"]
 
 MONTH = "month"
 
+# Files that one append adds to a month at most.
+FILES_PER_MONTH = 8
+
 
 def utc_month(spark: SparkSession, ts: F.Column) -> F.Column:
     """``yyyy-MM`` of an instant in UTC, whatever the session time zone."""
@@ -84,7 +89,7 @@ class ObservationStore:
     def keys_between(self, lo, hi) -> DataFrame:
         """Distinct stored keys in a time range; the partial aggregate behind
         ``distinct`` collapses heavily repeated keys before the shuffle."""
-        rows = self.read(in_months(lo, hi)).where(F.col("valid_time").between(F.lit(lo), F.lit(hi)))
+        rows = self.read(in_months(lo, hi)).where(F.col("valid_time").between(instant(lo), instant(hi)))
         return rows.select(
             "valid_time", snap("latitude").alias("latitude"), snap("longitude").alias("longitude")
         ).distinct()
@@ -102,11 +107,15 @@ class ObservationStore:
         span = {"lo": span[0], "hi": span[1]}
         if span["lo"] is None:
             return self.spark.createDataFrame([], self.read().schema)
-        fresh = batch.join(self.keys_between(span["lo"], span["hi"]), KEY, "left_anti")
+        # Null coordinates are keys like any other, or reruns would add them again.
+        stored = self.keys_between(span["lo"], span["hi"]).toDF(*[f"stored_{c}" for c in KEY])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in KEY])
+        fresh = batch.join(stored, same, "left_anti")
         tag = F.lit(_run_tag())
         out = fresh.select(*STORED_COLUMNS, utc_month(self.spark, F.col("valid_time")).alias(MONTH), tag.alias("append_id"))
+        out = out.repartition(MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(FILES_PER_MONTH)))
         out.write.mode("append").partitionBy(MONTH, "append_id").parquet(self.path)
-        written = self.spark.read.parquet(self.path)
+        written = self.spark.read.schema(out.schema).parquet(self.path)
         return written.where(F.col("append_id") == tag).select(*STORED_COLUMNS)
 
 

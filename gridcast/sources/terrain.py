@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import snap
+from gridcast.session import work_dir
 
 
 class DeliveryError(ValueError):
@@ -41,14 +42,21 @@ def _with_lsm(df: DataFrame) -> DataFrame:
 
 
 def check_deliveries(static_arrays: DataFrame) -> None:
-    """Raise :class:`DeliveryError` naming up to ten rejected deliveries."""
+    """Raise :class:`DeliveryError` if any delivery is rejected.
+
+    The error names the first path, and the table under the session's work
+    folder that lists the paths of all.
+    """
     df = _with_lsm(static_arrays)
+    bad = invalid_deliveries(df)
+    first = bad.first()
+    if first is None:
+        return
+    listed = work_dir(df.sparkSession, "rejected-deliveries")
+    bad.write.parquet(listed)
     missing = [c for c in ("z", "lsm") if c not in df.columns]
-    if missing:
-        raise DeliveryError(f"terrain deliveries lack {', '.join(missing)}")
-    bad = [r["path"] for r in invalid_deliveries(df).limit(10).collect()]
-    if bad:
-        raise DeliveryError("rejected terrain deliveries: " + ", ".join(bad))
+    reason = f"no {' and no '.join(missing)}" if missing else "arrays missing or not fitting the axes"
+    raise DeliveryError(f"rejected terrain deliveries ({reason}): {first['path']}; all are listed in {listed}")
 
 
 def flatten_static_fields(static_arrays: DataFrame, check: bool = True) -> DataFrame:

@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import STORED_COLUMNS
+from gridcast.functions.columns import STORED_COLUMNS, instant
 from gridcast.operators.stats import static_per_cell
-from gridcast.sources.store import KEY, MONTH, in_months, utc_month
+from gridcast.sources.store import FILES_PER_MONTH, KEY, MONTH, in_months, utc_month
 from gridcast.streaming.common import read_log, run_available
 
 
@@ -53,7 +53,7 @@ class ArchiveTarget:
         if log is not None:
             current = (
                 log.where(in_months(span["lo"], span["hi"]))
-                .where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
+                .where(F.col("valid_time").between(instant(span["lo"]), instant(span["hi"])))
                 .groupBy(*KEY).agg(F.min(F.struct("path", "line_no")).alias("w"))
             )
             joined = cands.join(current, KEY, "left")
@@ -67,6 +67,7 @@ class ArchiveTarget:
             utc_month(self.spark, F.col("valid_time")).alias(MONTH),
             F.lit(int(batch_id)).alias("batch_id"),
         )
+        out = out.repartition(MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(FILES_PER_MONTH)))
         out.write.mode("append").partitionBy(MONTH).parquet(self.path)
         cands.unpersist()
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import snap
+from gridcast.functions.columns import instant, snap
 from gridcast.operators import external as ex
 from gridcast.sources.store import MONTH, in_months
 from gridcast.streaming.common import read_log, run_available
@@ -91,7 +91,7 @@ def stream_forecast_verification(forecast_stream: DataFrame, observed: DataFrame
             obs_range = observed
             if MONTH in observed.columns:
                 obs_range = obs_range.where(in_months(span["lo"], span["hi"]))
-            obs_range = obs_range.where(F.col("valid_time").between(F.lit(span["lo"]), F.lit(span["hi"])))
+            obs_range = obs_range.where(F.col("valid_time").between(instant(span["lo"]), instant(span["hi"])))
             fx = f.select(
                 "model", "init_time", "lead_hours", ex.valid_time().alias("valid_time"),
                 snap("latitude").alias("latitude"), snap("longitude").alias("longitude"), "u10", "v10",
