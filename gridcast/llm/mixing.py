@@ -211,7 +211,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     own = docs.dropDuplicates(["doc_id", "text"]) if repeated else docs
     found = own.join(copies, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_hash")))
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    cut = F.flatten(F.transform("parts", lambda x: F.slice(words, (x["begin"] + 1).cast("int"), (x["end"] - x["begin"]).cast("int"))))
+    cut = F.filter(words, lambda _, i: F.exists("parts", lambda x: (x["begin"] <= i) & (i < x["end"])))
     return found.withColumn("text", F.when(F.col("parts").isNull(), F.col("text")).otherwise(F.array_join(cut, " "))).select(*docs.columns)
 
 
