@@ -3,9 +3,9 @@
 The two halves of a vector have codebooks of their own; a vector's cell is
 its nearest entry in each. Where a vector can have neighbours is decided on
 both halves: every entry has a least distance at which its cells begin, and
-the pairs of entries are visited from the nearest on, until cells begin
-farther away than a neighbour may be. Cells visited by a vector are then
-compared with it in full.
+the pairs of entries are visited from the nearest on, up to the distance
+that reaches the target recall for neighbours that are only just near
+enough. Cells visited by a vector are then compared with it in full.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from gridcast.llm.vectors import matrix, usable_vectors
 ship_by_value(__name__)
 
 COSINE = 0.95
+RECALL = 0.9995
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 64
 MOST_ENTRIES = 1024
@@ -74,13 +75,28 @@ def visited_cells(first: np.ndarray, second: np.ndarray, reach: float) -> np.nda
     return (rows[i] * len(second) + columns[j])[order]
 
 
-def _placed(books, reach: float):
+def reach_for(unit: np.ndarray, first: np.ndarray, second: np.ndarray) -> float:
+    """How far away the cells of neighbours begin, for the share RECALL of neighbours.
+
+    Measured on neighbours in random directions at the least cosine that links.
+    """
+    aside = np.random.default_rng(23).normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    near, half, found = COSINE * unit + (1 - COSINE**2) ** 0.5 * aside, unit.shape[1] // 2, 0.0
+    for part, book in ((slice(None, half), first), (slice(half, None), second)):
+        _, begins = least_distances(unit[:, part], book)
+        found = found + begins[np.arange(len(unit)), squared_distances(near[:, part], book).argmin(axis=1)]
+    return float(min(np.quantile(found, RECALL, method="higher"), 2 - 2 * COSINE)) + 1e-9
+
+
+def _placed(books):
     def run(batches):
         for batch in batches:
             for size in batch.column("size").unique().to_pylist():
                 own = batch.filter(pc.equal(batch.column("size"), size))
                 unit, half = directions(own.column("embedding")), size // 2
-                first, second = books.value[size]
+                first, second, reach = books.value[size]
                 (i, a), (j, b) = least_distances(unit[:, :half], first), least_distances(unit[:, half:], second)
                 visits = [visited_cells(x, y, reach) for x, y in zip(a, b, strict=True)]
                 yield own.append_column("cell", pa.array(i * len(second) + j, pa.int64())).append_column("visits", pa.array(visits, pa.list_(pa.int64())))
@@ -111,8 +127,8 @@ def linked_in_block(visitors: pa.Table, members: pa.Table) -> pa.Table:
     return pa.table(columns, schema=LINKED)
 
 
-def _codebooks(texts: DataFrame, rows: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Codebooks for each vector length, from a sample of at most about SAMPLE_ROWS rows."""
+def _codebooks(texts: DataFrame, rows: int) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+    """Codebooks and reach for each vector length, from a sample of at most about SAMPLE_ROWS rows."""
     share = max(1, rows // SAMPLE_ROWS)
     sample = texts.where(F.pmod(F.xxhash64("row"), F.lit(share)) == 0).select("embedding").toArrow()["embedding"].combine_chunks()
     entries = int(min(MOST_ENTRIES, max(4, (rows / CELL_ROWS) ** 0.5)))
@@ -121,12 +137,13 @@ def _codebooks(texts: DataFrame, rows: int) -> dict[int, tuple[np.ndarray, np.nd
     for (size,) in texts.select(F.size("embedding")).distinct().collect():
         own = np.flatnonzero(lengths == size)
         unit = directions(sample.take(pa.array(own))) if len(own) else np.ones((1, size)) / size**0.5
-        books[size] = fit_codebook(unit[:, : size // 2], entries), fit_codebook(unit[:, size // 2 :], entries)
+        first, second = fit_codebook(unit[:, : size // 2], entries), fit_codebook(unit[:, size // 2 :], entries)
+        books[size] = first, second, reach_for(unit, first, second)
     return books
 
 
 def linked_vectors(vectors: DataFrame) -> DataFrame:
-    """Link all ``vectors (vec_id, embedding)`` with a cosine of 0.95 or more.
+    """Link ``vectors (vec_id, embedding)`` with a cosine of 0.95 or more, all but about one pair in 2,000.
 
     One row per vector: ``vec_id, n_links`` (others linked directly),
     ``component_id`` (smallest vec_id that links reach, its own included) and
@@ -147,7 +164,7 @@ def linked_vectors(vectors: DataFrame) -> DataFrame:
     kind = vectors.schema["embedding"].dataType.elementType.simpleString()
     own = distinct.select("row", "copies", F.size("embedding").alias("size"), "embedding")
     layout = f"row long, copies long, size int, embedding array<{kind}>, cell long, visits array<long>"
-    placed = own.mapInArrow(_placed(books, 2 - 2 * COSINE + 1e-9), layout)
+    placed = own.mapInArrow(_placed(books), layout)
     placed = saved(placed, "cells")
 
     # Large cells are dealt into blocks, and so are their visitors.
