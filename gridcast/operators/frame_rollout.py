@@ -43,6 +43,18 @@ def trend_frames(prev: dict[str, np.ndarray], now: dict[str, np.ndarray]) -> dic
     return {v: 2.0 * now[v] - prev[v] for v in now}
 
 
+def _neighbour_mean(frame: np.ndarray) -> np.ndarray:
+    def around(x: np.ndarray) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(np.pad(x, 1), (3, 3)).sum(axis=(2, 3))
+
+    return around(frame) / around(np.ones_like(frame))
+
+
+def smoothed_frames(prev: dict[str, np.ndarray], now: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Each cell becomes the mean of the latest frame over itself and its direct neighbours."""
+    return {v: _neighbour_mean(now[v]) for v in now}
+
+
 def rollout_frames(inputs: DataFrame, make_predictor: Callable[[], FramePredictor], steps: int = 12) -> DataFrame:
     """Packed forecasts ``(split, sample_id, step, <var> [H][W])`` per sample.
 
@@ -52,15 +64,15 @@ def rollout_frames(inputs: DataFrame, make_predictor: Callable[[], FramePredicto
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         predict = make_predictor()
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
+                out = []
                 prev = {v: np.array([np.asarray(r) for r in getattr(row, f"surf_{v}")[0]]) for v in MODEL_VARS}
                 now = {v: np.array([np.asarray(r) for r in getattr(row, f"surf_{v}")[1]]) for v in MODEL_VARS}
                 for s in range(1, steps + 1):
                     nxt = predict(prev, now)
                     out.append((row.split, int(row.sample_id), s, *[nxt[v].tolist() for v in MODEL_VARS]))
                     prev, now = now, nxt
-            yield pd.DataFrame(out, columns=["split", "sample_id", "step", *MODEL_VARS])
+                yield pd.DataFrame(out, columns=["split", "sample_id", "step", *MODEL_VARS])
 
     cols = ["split", "sample_id", *[f"surf_{v}" for v in MODEL_VARS]]
     return inputs.select(*cols).mapInPandas(run, OUT_SCHEMA)

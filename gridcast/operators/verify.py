@@ -59,6 +59,19 @@ def skill(model_rmse: F.Column, baseline_rmse: F.Column) -> F.Column:
     return F.try_divide(F.lit(100.0) * (baseline_rmse - model_rmse), F.nullif(baseline_rmse, F.lit(0.0)))
 
 
+def against_persistence(errors: DataFrame, model: str) -> DataFrame:
+    """Per step, scores of ``model`` next to those of the model ``persistence``."""
+    summary = lead_time_summary(batch_metrics(errors))
+
+    def pick(name: str, metric: str) -> F.Column:
+        return F.max(F.when(F.col("model") == name, F.col(metric)))
+
+    wide = summary.groupBy("step").agg(
+        pick(model, "rmse").alias("rmse"), pick(model, "mae").alias("mae"), pick("persistence", "rmse").alias("persistence_rmse")
+    )
+    return wide.select("*", skill(F.col("rmse"), F.col("persistence_rmse")).alias("skill"))
+
+
 def composite_loss(rows: DataFrame) -> DataFrame:
     """Training loss per batch: per step ``mse(u) + mse(v) + 0.1*(mse(t2m) +
     mse(msl/500))``, summed over steps."""

@@ -125,13 +125,7 @@ def tuned_rollout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                      (F.col("now.v10") - F.col("target.v10")).alias("dv")),
         )).alias("e"),
     ).select("batch_idx", "step", "e.*")
-    summary = vf.lead_time_summary(vf.batch_metrics(errors))
-    wide = summary.groupBy("step").agg(
-        F.max(F.when(F.col("model") == "tuned", F.col("rmse"))).alias("rmse"),
-        F.max(F.when(F.col("model") == "tuned", F.col("mae"))).alias("mae"),
-        F.max(F.when(F.col("model") == "persistence", F.col("rmse"))).alias("persistence_rmse"),
-    )
-    return wide.select("step", "rmse", "mae", "persistence_rmse", vf.skill(F.col("rmse"), F.col("persistence_rmse")).alias("skill"))
+    return vf.against_persistence(errors, "tuned")
 
 
 def composite_loss(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -406,7 +400,7 @@ def write_metric_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_metric_set(spark, out, BATCH_METRICS_SCHEMA, ["model"])
 
 
-def read_latest_results(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluate the models into a fresh results folder (per-batch sets, then
     the summary) and return the rows of the newest result set there."""
     from gridcast.session import work_dir
@@ -515,7 +509,7 @@ FROM co
 
 WRITE_METRIC_SETS_SQL = BATCH_METRICS_SQL
 
-READ_LATEST_RESULTS_SQL = EVALUATE_FORECAST_MODELS_SQL
+LATEST_EVALUATION_SQL = EVALUATE_FORECAST_MODELS_SQL
 
 # The fit as above, then a recursive rollout of the wind components (the
 # scores need only u10 and v10), scored per batch against persistence.

@@ -11,12 +11,15 @@ next ids, in order of their first time, then latitude, then longitude.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import STORED_COLUMNS, elevation_m, hours_between, instant
 from gridcast.operators.joins import bounded
+from gridcast.sources.store import KEY
 
 FEATURE_COLUMNS = STORED_COLUMNS + ["elevation_m", "time_idx", "location_id"]
 
@@ -55,16 +58,30 @@ class FeatureTable:
         df = self.read()
         return None if df is None else df.agg(F.max("valid_time")).first()[0]
 
-    def append_from(self, obs: DataFrame) -> DataFrame:
+    def _absent(self, obs: DataFrame) -> DataFrame:
+        """Rows of ``obs`` whose key is not in the table, however old they are."""
+        stored = self.read()
+        if stored is None:
+            return obs
+        keys = stored.select(*[F.col(c).alias(f"stored_{c}") for c in KEY]).distinct()
+        return obs.join(keys, reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in KEY]), "left_anti")
+
+    def append_from(self, obs: DataFrame, late_rows: bool = False) -> DataFrame:
         """Derive and append features for observations after the mark.
 
+        With ``late_rows``, observations behind the mark are added too if
+        their time and cell are not in the table yet. Hours before the
+        table's origin then count below zero.
+
         Returns the appended rows read back from this run's files; a run
         with no new rows writes nothing and returns no rows.
         """
         spark = self.spark
-        mark = self.mark()
         new = obs.select(*STORED_COLUMNS)
-        if mark is not None:
+        mark = None if late_rows else self.mark()
+        if late_rows:
+            new = self._absent(new)
+        elif mark is not None:
             new = new.where(F.col("valid_time") > instant(mark))
         # One row per cell with its first new time: small (bounded by the
         # grid), so it is kept, and the hour origin is its minimum. The new

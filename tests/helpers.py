@@ -19,6 +19,7 @@ TABLES = [
     "model_forecasts",
     "run_logs",
     "checkpoints",
+    "result_files",
 ]
 
 

@@ -157,7 +157,7 @@ def test_metric_sets_round_trip_and_latest(spark, sf001):
     written = evaluation.write_metric_sets(spark, sf001).toPandas()
     direct = evaluation.batch_metrics(spark, sf001).toPandas()
     frames_equal(written, direct, ["model", "batch_idx", "step"], tol=0)
-    latest = evaluation.read_latest_results(spark, sf001).toPandas()
+    latest = evaluation.latest_evaluation(spark, sf001).toPandas()
     summary = evaluation.evaluate_forecast_models(spark, sf001).toPandas()
     frames_equal(latest, summary, ["model", "step"], tol=1e-12)
 

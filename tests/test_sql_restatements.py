@@ -8,7 +8,7 @@ import os
 import pytest
 
 from conftest import table_dirs
-from gridcast.plans import evaluation, external, grid, ingest, quality, runs, streams
+from gridcast.plans import calibration, evaluation, external, grid, ingest, quality, repair, results, runs, streams
 from helpers import check_against_sql
 
 CASES = [
@@ -57,7 +57,11 @@ CASES = [
     (evaluation, "fit_forecaster", ["variable"]),
     (evaluation, "tuned_rollout_scores", ["step"]),
     (evaluation, "write_metric_sets", ["model", "batch_idx", "step"]),
-    (evaluation, "read_latest_results", ["model", "step"]),
+    (results, "read_latest_results", None),
+    (results, "evaluation_history", ["path", "step"]),
+    (repair, "interpolate_missing_hours", ["valid_time", "latitude", "longitude", "variable"]),
+    (calibration, "calibrate_forecasts", ["model", "lead_hours"]),
+    (evaluation, "latest_evaluation", ["model", "step"]),
     (ingest, "append_observations", ["valid_time", "latitude", "longitude"]),
     (ingest, "build_features", None),
     (ingest, "flatten_static_fields", ["path", "latitude", "longitude"]),
