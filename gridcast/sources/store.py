@@ -31,6 +31,9 @@ MONTH = "month"
 # Files that one append adds to a month at most.
 FILES_PER_MONTH = 8
 
+# Rows that a merged file should hold.
+ROWS_PER_FILE = 20_000_000
+
 
 def utc_month(spark: SparkSession, ts: F.Column) -> F.Column:
     """``yyyy-MM`` of an instant in UTC, whatever the session time zone."""
@@ -119,6 +122,29 @@ class ObservationStore:
         return written.where(F.col("append_id") == tag).select(*STORED_COLUMNS)
 
 
+    def months(self) -> DataFrame:
+        """Per month of the written rows: ``rows`` and the data ``files`` that hold them."""
+        files = self.spark.read.parquet(self.path).groupBy(MONTH, "_metadata.file_path").agg(F.count("*").alias("rows"))
+        return files.groupBy(F.col(MONTH).cast("string").alias(MONTH)).agg(F.sum("rows").alias("rows"), F.count("*").alias("files"))
+
+    def compacted_to(self, path: str) -> ObservationStore:
+        """The same store with its written rows merged into fewer files at ``path``.
+
+        This store is left as it is, so a compaction that fails midway costs
+        nothing: readers move to the new store once it is returned. ``path``
+        must not exist yet. Every month with several files gets fewer, as
+        large as ``ROWS_PER_FILE`` asks for where that is possible.
+        """
+        wanted = F.least(F.ceil(F.col("rows") / ROWS_PER_FILE), F.greatest(F.col("files") - 1, F.lit(1)))
+        # One row per month of the record.
+        months = F.broadcast(self.months().select(F.col(MONTH).alias("of_month"), wanted.alias("wanted")))
+        rows = self.spark.read.parquet(self.path).select(*STORED_COLUMNS, F.col(MONTH).cast("string").alias(MONTH))
+        merged = rows.join(months, F.col(MONTH) == F.col("of_month")).withColumn("part", F.pmod(F.xxhash64(*KEY), F.col("wanted")))
+        merged = merged.repartition(MONTH, "part").select(*STORED_COLUMNS, MONTH, F.lit(_run_tag()).alias("append_id"))
+        merged.write.partitionBy(MONTH, "append_id").parquet(path)
+        return ObservationStore(self.spark, path, list(self.bases))
+
+
 def _run_tag() -> str:
     import uuid
 
