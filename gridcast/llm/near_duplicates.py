@@ -28,6 +28,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
 KEPT = 4
+STRIP = 4096
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 62, SKETCHES, dtype=np.uint64)[:, None] | np.uint64(1)
 
 
@@ -100,7 +101,8 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> flo
 
     The longest common subsequence is computed a row at a time on the bits of
     whole numbers. Sequences that are alike enough differ by a bounded number
-    of shingles, so only a diagonal band that wide is looked at.
+    of shingles, so only a diagonal band that wide is looked at. A shingle's
+    places are kept in short strips, so memory grows with the length alone.
     """
     n, m = len(a), len(b)
     if min(n, m) < similarity * max(n, m):
@@ -119,9 +121,10 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> flo
         return 0.0
     if len(a) and len(b):
         band = int(n + m - 2 * need) + 1
-        places: dict[int, int] = {}
+        places: dict[int, dict[int, int]] = {}
         for j, item in enumerate(b.tolist()):
-            places[item] = places.get(item, 0) | (1 << j)
+            strips = places.setdefault(item, {})
+            strips[j // STRIP] = strips.get(j // STRIP, 0) | (1 << j % STRIP)
         full = (1 << (2 * band + 1)) - 1
         row, base = full, 0
         for i, item in enumerate(a.tolist()):
@@ -129,9 +132,13 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> flo
             if low > 0:
                 base += not row & 1
                 row = (row >> 1) | (1 << (2 * band))
-            match = places.get(item, 0)
+            match = 0
+            for strip, bits in places.get(item, {}).items():
+                at = strip * STRIP - max(low, 0)
+                if -STRIP < at <= 2 * band:
+                    match |= bits << at if at >= 0 else bits >> -at
             if match:
-                match = (match >> max(low, 0)) & full
+                match &= full
                 hit = row & match
                 row = ((row + hit) | (row & ~match)) & full
         common += base + (2 * band + 1) - row.bit_count()

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -126,6 +127,17 @@ def test_alignment_equals_longest_common_subsequence():
         assert found == pytest.approx(similarity if similarity >= 0.8 - 1e-12 else 0)
 
 
+def test_alignment_of_long_texts_needs_little_memory():
+    a = np.random.default_rng(7).integers(0, 1 << 32, 60_000).astype(np.uint64)
+    b = a.copy()
+    b[[5, 30_000, -5]] = 1, 2, 3
+    tracemalloc.start()
+    found = near_duplicates.aligned(a, b)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == pytest.approx(59_997 / 60_003) and peak < 100e6
+
+
 def test_near_duplicates_keep_one_of_each_class(docs, no_docs):
     found = near_duplicates.near_duplicate_classes(docs).toPandas()
     classes = {r.doc_id: (r.class_id, r.copies) for r in found.itertuples()}
