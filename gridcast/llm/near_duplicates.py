@@ -5,7 +5,9 @@ with L shingles matched in order, similarity is L / (n + m - L), the Jaccard
 measure with order kept. Candidates come from order min-hashing: each sketch
 takes the few shingles with the smallest hashes, repeats told apart by their
 occurrence number, and keeps them in text order, so texts meet only if they
-share shingles in the same sequence.
+share shingles in the same sequence. Most links are found by comparing the
+texts of a sketch's bucket with a few central ones; where a bucket still
+holds several classes after that, all its texts are compared in blocks.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ SIMILARITY = 0.8
 SKETCHES = 24
 KEPT = 4
 STRIP = 4096
+# A block's shingles; every text counts as some more, so that short ones don't make it wide.
+BLOCK_SIZE = 1 << 20
+TEXT_SIZE = 512
+RARE = 32
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 62, SKETCHES, dtype=np.uint64)[:, None] | np.uint64(1)
 
 
@@ -154,17 +160,21 @@ def _verified(batches):
         yield found.filter(pc.greater(scores, 0))
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Texts by the sketches they share with others; ``n`` texts have the same."""
+    held = texts.select("print", "size", F.posexplode("keys").alias("band", "key"))
+    buckets = held.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    return saved(held.join(buckets, ["band", "key"]), "buckets")
+
+
+def _candidates(held: DataFrame) -> DataFrame:
     """Pairs of texts that share a sketch: each with its bucket's centre and with a nearer neighbour.
 
     The centre is the text that most others share sketches with. Large
     buckets are also dealt into hands of about eight texts with a centre each,
-    so texts far from the centre still meet others like them. No bucket is
-    gathered in one place and none gives all its pairs.
+    so most texts far from the centre meet others like them. This joins the
+    bulk of every class; ``_meetings`` leads to the links that it leaves out.
     """
-    held = texts.select("print", "size", F.posexplode("keys").alias("band", "key"))
-    buckets = held.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    held = saved(held.join(buckets, ["band", "key"]), "buckets")
     weight = held.groupBy("print").agg(F.sum("n").alias("weight"))
     held = held.join(weight, "print").select(
         "print", "size", "band", "key", "weight", F.expr("pmod(xxhash64(print, band), greatest(1, n div 8))").alias("hand")
@@ -178,6 +188,69 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return alike.select(F.least("print", "other").alias("a"), F.greatest("print", "other").alias("b")).distinct()
 
 
+def _meetings(held: DataFrame, roots: DataFrame) -> DataFrame:
+    """Deal the buckets that hold several classes into blocks, and every two blocks of a bucket into a meeting.
+
+    Buckets of the same texts count once. One row per text and meeting:
+    ``band, key, low, high`` (the meeting), ``block``, ``print``, ``root``.
+    """
+    held = held.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
+    held = held.select("print", "size", "band", "key", "root")
+    buckets = held.groupBy("band", "key").agg(
+        F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("print")).alias("members")
+    )
+    mixed = buckets.where("first < last").groupBy("n", "total", "members").agg(F.min(F.struct("band", "key")).alias("bucket"))
+    mixed = mixed.select("bucket.*", F.expr(f"(total + n * {TEXT_SIZE}) div {BLOCK_SIZE} + 1").alias("blocks"))
+    dealt = held.join(mixed, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("print", "band"), F.col("blocks")))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return dealt.select("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "print", "root")
+
+
+def shared_shingles(texts: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two texts have in common, repeats told apart."""
+    owners = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
+    marks = np.concatenate([labelled(x) for x in texts])
+    order = np.argsort(marks, kind="stable")
+    owners, marks = owners[order], marks[order]
+    _, column, counts = np.unique(marks, return_inverse=True, return_counts=True)
+    times = counts[column]
+    shared = np.zeros((len(texts), len(texts)), np.float32)
+    # Rare shingles are paired one by one, the others as columns of a matrix.
+    few = (times > 1) & (times <= RARE)
+    rows, columns = owners[few], column[few]
+    for step in range(1, RARE):
+        same = np.flatnonzero(columns[step:] == columns[:-step])
+        if not len(same):
+            break
+        np.add.at(shared, (rows[same], rows[same + step]), 1)
+    shared += shared.T
+    many = np.flatnonzero(times > RARE)
+    _, columns = np.unique(column[many], return_inverse=True)
+    rows = owners[many]
+    for begin in range(0, int(columns.max(initial=-1)) + 1, 2048):
+        low, high = np.searchsorted(columns, (begin, begin + 2048))
+        part = np.zeros((len(texts), 2048), np.float32)
+        part[rows[low:high], columns[low:high] - begin] = 1
+        shared += part @ part.T
+    return shared
+
+
+def _linked(meeting: pa.Table) -> pa.Table:
+    """Links that join the classes of a meeting's texts; two texts of one class need none."""
+    texts = [np.frombuffer(x.as_buffer(), "<u4").astype(np.uint64) for x in meeting["items"]]
+    prints, block = meeting["print"].to_pylist(), meeting["block"].to_numpy()
+    classes = meeting["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    within = meeting["low"][0] == meeting["high"][0]
+    sizes, shared, links = np.array([len(x) for x in texts]), shared_shingles(texts), []
+    for i in range(len(texts)):
+        enough = shared[i, :i] >= SIMILARITY * (sizes[i] + sizes[:i]) / (1 + SIMILARITY) - 1e-6
+        for j in np.flatnonzero(enough & (within | (block[:i] != block[i]))):
+            if classes[i] != classes[j] and aligned(texts[i], texts[j]):
+                classes[classes == classes[j]] = classes[i]
+                links.append((prints[i], prints[j]))
+    return pa.table([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Group ``docs (doc_id, text)`` whose texts are alike.
 
@@ -195,17 +268,21 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     sketched = saved(texts_in.mapInArrow(_sketched, f"doc_id {doc_type}, text_hash long, print binary, size long, keys array<long>"), "sketches")
     same = sketched.groupBy("print").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.max("size").alias("size"), F.max("keys").alias("keys"))
     same = saved(same, "texts")
-    pairs = saved(_candidates(same), "pairs")
+    held = _buckets(same)
+    pairs = saved(_candidates(held), "pairs")
 
-    named = pairs.select(F.col("a").alias("print")).union(pairs.select("b")).distinct()
-    wanted = saved(same.join(named, "print").select("print", "first.*"), "wanted")
+    wanted = saved(same.join(held.select("print").distinct(), "print").select("print", "first.*"), "wanted")
     here = texts_in.join(sized(wanted), texts_in.doc_id.eqNullSafe(wanted.doc_id) & (texts_in.text_hash == wanted.text_hash))
     items = saved(here.select("print", "text").mapInArrow(_shingled, "print binary, items binary").dropDuplicates(["print"]), "shingles")
     side = {x: items.select(F.col("print").alias(x), F.col("items").alias(f"items_{x}")) for x in "ab"}
     links = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "items_a", "items_b")
-    links = links.mapInArrow(_verified, "a binary, b binary, similarity double")
+    links = saved(links.mapInArrow(_verified, "a binary, b binary, similarity double").select("a", "b"), "near-links")
 
-    roots = components(links.select("a", "b"))
+    roots = components(links)
+    meetings = _meetings(held, roots).join(items, "print")
+    further = saved(meetings.groupBy("band", "key", "low", "high").applyInArrow(_linked, "a binary, b binary"), "further-links")
+    if further.limit(1).count():
+        roots = components(links.union(further))
     members = sketched.select("doc_id", "text_hash", "print").join(roots, F.col("print") == F.col("node"), "left")
     members = saved(members.select("doc_id", "text_hash", F.coalesce("root", "print").alias("root"), F.monotonically_increasing_id().alias("row")), "members")
     classes = members.groupBy("root").agg(F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))

@@ -149,6 +149,27 @@ def test_near_duplicates_keep_one_of_each_class(docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_alike_pages_of_one_template_are_found(spark):
+    rng = np.random.default_rng(12)
+    template, pages = rng.choice(VOCABULARY, 348).tolist(), []
+    for i in range(1000):
+        own = [f"p{i}w{k}" for k in range(52)]
+        if i % 20 == 1:
+            own[:20] = pages[-1][348:368]
+        pages.append(template + own)
+    frame = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(pages)], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(frame).collect()}
+    assert found == {i: i - 1 if i % 20 == 1 else i for i in range(1000)}
+
+
+def test_shared_shingles_equal_plain_counts():
+    rng = np.random.default_rng(13)
+    lists = [rng.integers(0, 300, rng.integers(1, 200)).astype(np.uint64) for _ in range(90)]
+    found = near_duplicates.shared_shingles(lists)
+    counts = [Counter(x.tolist()) for x in lists]
+    assert all(found[i, j] == (counts[i] & counts[j]).total() for i in range(90) for j in range(90) if i != j)
+
+
 PATTERNS = {
     "assign": (r"""(?:(?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 8),
     "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
