@@ -21,6 +21,8 @@ from gridcast.llm.common import saved, sized, table
 ship_by_value(__name__)
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A word with the white space before it; the last one takes what follows, too.
+SPACED_WORD = rf"[\x20\x09-\x0D]*+{WORD}(?:[\x20\x09-\x0D]++\z)?"
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 BLOCK_WORDS = 64
@@ -196,23 +198,32 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``.
 
     A document taken in full keeps its text, once for each time it is taken.
-    Where the mix takes only some of its blocks, a row holds their words in
-    order. Documents that the mix leaves out have no row.
+    Where the mix takes only some of its blocks, every run of adjacent blocks
+    gets a row of its own, a passage of the text as it stands. Documents that
+    the mix leaves out have no row.
     """
     placed, drawn = mix_sources(docs)
     copy = F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy")
     parts = taken_blocks(placed, drawn).select("*", copy)
-    spans = F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("parts")
-    copies = parts.groupBy("source_no", "first_word", "doc_id", "text_hash", "copy").agg(spans, F.sum(F.col("end") - F.col("begin")).alias("words"))
+    copies = parts.groupBy("source_no", "first_word", "doc_id", "text_hash", "copy").agg(
+        F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"), F.sum(F.col("end") - F.col("begin")).alias("words")
+    )
     copies = copies.join(placed.where("size > 0").select("source_no", "first_word", "size"), ["source_no", "first_word"])
-    copies = copies.select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), F.when(F.col("words") < F.col("size"), F.col("parts")).alias("parts"))
+    # A run begins where no other block ends, and ends where none begins.
+    runs = F.arrays_zip(F.array_sort(F.array_except("begins", "ends")).alias("begin"), F.array_sort(F.array_except("ends", "begins")).alias("end"))
+    copies = copies.select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), F.when(F.col("words") < F.col("size"), runs).alias("runs"))
 
     repeated = placed.groupBy("doc_id", "text_hash").count().where("count > 1").limit(1).count()
     own = docs.dropDuplicates(["doc_id", "text"]) if repeated else docs
     found = own.join(copies, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_hash")))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    cut = F.filter(words, lambda _, i: F.exists("parts", lambda x: (x["begin"] <= i) & (i < x["end"])))
-    return found.withColumn("text", F.when(F.col("parts").isNull(), F.col("text")).otherwise(F.array_join(cut, " "))).select(*docs.columns)
+
+    def passages(words):
+        return F.transform("runs", lambda x: F.array_join(F.slice(words, (x["begin"] + 1).cast("int"), (x["end"] - x["begin"]).cast("int")), ""))
+
+    # The outer array holds one entry, so that a text is taken apart once for all its runs.
+    words = F.array(F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0)))
+    taken = F.when(F.col("runs").isNull(), F.array("text")).otherwise(F.flatten(F.transform(words, passages)))
+    return found.withColumn("passage", F.explode(taken)).select(*(F.col("passage").alias("text") if x == "text" else found[x] for x in docs.columns))
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -216,6 +216,15 @@ def test_mix_meets_its_targets(docs, no_docs):
     assert mixed.columns == docs.columns and mixed.agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == taken
 
 
+def test_mix_takes_passages_as_they_stand(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, "  " + "".join(f"w{i}x{k}" + str(rng.choice([" ", "\n\n    ", "\t"])) for k in range(300)), f"s{i % 3}") for i in range(30)]
+    given = {i: text for i, text, _ in rows}
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["text"] in given[r["doc_id"]] for r in mixed)
+    assert any(r["text"] != given[r["doc_id"]] for r in mixed) and any(r["text"] == given[r["doc_id"]] for r in mixed)
+
+
 def labelled(spark, poor, n=120):
     rng = np.random.default_rng(4)
     rows = [(i, poor(rng, i) if i % 4 == 0 else " ".join(sentence(rng, 12) for _ in range(4))) for i in range(n)]
