@@ -25,7 +25,8 @@ from gridcast.llm.common import table
 
 ship_by_value(__name__)
 
-HIDDEN = {"script", "style", "noscript", "template", "head"}
+# A head needs no entry: its end tag may be missing, and whatever would show in it ends it.
+HIDDEN = {"script", "style", "noscript", "template", "noframes"}
 BREAKS = {
     "p", "br", "div", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section", "nav", "header",
     "footer", "aside", "blockquote", "pre", "hr", "main", "form", "dd", "dt", "title", "figure",

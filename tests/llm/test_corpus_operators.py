@@ -263,6 +263,22 @@ def test_licence_phrases_and_expressions(spark, docs):
     assert licenses.scan_licenses(docs).count() == len(texts())
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<head><title>T</title><p>Hello", "Hello"),
+        ("<head><title>T</title>Hello <b>you</b>", "Hello you"),
+        ("<html><head><meta charset=utf-8><style>p {}</style><noscript><img src=x>no</noscript><div>Hello</div>", "Hello"),
+        ("<head><title>T</title><script>x</script></head><body>Hello", "Hello"),
+    ],
+)
+def test_a_head_ends_where_text_begins(html, text):
+    reader = web_archive.PageReader()
+    reader.feed(html)
+    reader.close()
+    assert reader.text() == text and "".join(reader.title) in ("T", "")
+
+
 def test_web_derivatives_name_their_source(spark):
     html = "<html><head><title>A &amp; B</title><script>x</script></head><body><p>One<br>two <a href='/c'>three</a></body>"
     pages = spark.createDataFrame([(1, "http://a.example/b", html), (2, None, None)], "page_id long, url string, html string")
