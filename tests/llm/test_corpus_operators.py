@@ -35,6 +35,7 @@ def texts() -> list[tuple]:
     words[50] = "changed"
     own = [(i, " ".join(sentence(rng, 10) for _ in range(1 + i % 9))) for i in range(40)]
     own += [(40, None), (41, ""), (42, " \n"), (43, "!!!"), (44, base), (45, " ".join(words)), (46, base), (47, long), (48, "é" * 3000), (None, "no id"), (44, base)]
+    own += [(49, "Texts end with <|endoftext|> or<|startoftext|>here.")]
     own += [(50, f'token = "{"0a1b2c3d" * 5}" and AKIA{"QWERTY123456"}'), (51, "Released under the MIT License. " + base[:40])]
     return [(i, text, "en", None if (i or 0) % 7 == 6 else f"s{(i or 0) % 3}", len(text or ""), "x", 1, "r", "k", 2) for i, text in own]
 
