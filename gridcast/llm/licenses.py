@@ -20,11 +20,22 @@ ship_by_value(__name__)
 
 # Phrases whose places are counted, and their labels.
 PLACED = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+# What stands between the licence's name and its number, in titles and in the header of source files.
+GPL_VERSION = (
+    "version", "gpl version", "as published by the free software foundation version", "as published by the free software foundation either version",
+)
+# How the names of Creative Commons licences go on, in the spellings of all their versions.
+CREATIVE_COMMONS = {
+    "noncommercial": "cc-by-nc", "non commercial": "cc-by-nc", "sharealike": "cc-by-sa", "share alike": "cc-by-sa",
+    "noderivatives": "cc-by-nd", "noderivs": "cc-by-nd", "no derivatives": "cc-by-nd", "no derivs": "cc-by-nd", "no derivative works": "cc-by-nd",
+    "1 0": "cc-by", "2 0": "cc-by", "2 5": "cc-by", "3 0": "cc-by", "4 0": "cc-by", "license": "cc-by", "cc by license": "cc-by", "cc by 4 0": "cc-by",
+}
 # Further notices; they add labels only.
 NOTICES = {
-    "gnu general public license version 3": "gpl-3",
-    "gnu general public license version 2": "gpl-2",
+    **{f"gnu general public license {words} {n}": f"gpl-{n}" for n in (2, 3) for words in GPL_VERSION},
+    **{f"gnu general public license v{n}": f"gpl-{n}" for n in (2, 3)},
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
@@ -32,6 +43,9 @@ NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
+    **{f"creative commons attribution {words}": label for words, label in CREATIVE_COMMONS.items()},
+    "creative commons zero": "cc0",
+    "cc0 1 0 universal": "cc0",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 TAG = "spdx license identifier"

@@ -264,6 +264,37 @@ def test_licence_phrases_and_expressions(spark, docs):
     assert licenses.scan_licenses(docs).count() == len(texts())
 
 
+@pytest.mark.parametrize(
+    ("notice", "labels"),
+    [
+        ("it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or", "gpl-3"),
+        ("the GNU General Public License\n * as published by the Free Software Foundation; either version 2\n * of the License, or", "gpl-2"),
+        ("the GNU General Public License as published by the Free Software Foundation; version 2 of the License.", "gpl-2"),
+        ("the GNU General Public License (GPL) version 3.", "gpl-3"),
+        ("Licensed under the GNU General Public License v3.0.", "gpl-3"),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", "gpl-3"),
+        ("the GNU Library General Public License as published by the Free Software Foundation; either version 2", "lgpl"),
+        ("the GNU Lesser General Public License as published by the Free Software Foundation, either version 3", "lgpl"),
+        ("the GNU Affero General Public License as published by the Free Software Foundation, either version 3", "agpl"),
+        ("a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+        ("a Creative Commons Attribution-Non-Commercial-ShareAlike 2.0 license", "cc-by-nc"),
+        ("the Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+        ("the Creative Commons Attribution-Share Alike 3.0 Unported license", "cc-by-sa"),
+        ("a Creative Commons Attribution-NoDerivatives 4.0 International License", "cc-by-nd"),
+        ("a Creative Commons Attribution-NoDerivs 3.0 Unported License", "cc-by-nd"),
+        ("a Creative Commons Attribution-No Derivative Works 3.0 License", "cc-by-nd"),
+        *((f"a Creative Commons Attribution {n} License", "cc-by") for n in ("1.0", "2.0", "2.5", "3.0", "4.0")),
+        ("the terms of the Creative Commons Attribution License, which permits unrestricted use", "cc-by"),
+        ("the Creative Commons Attribution (CC BY) license", "cc-by"),
+        ("Creative Commons Zero v1.0 Universal", "cc0"),
+        ("CC0 1.0 Universal", "cc0"),
+    ],
+)
+def test_licence_notices_as_they_are_written(notice, labels):
+    *_, base_labels, found, score = licenses.scan_text(licenses.build_automaton(), notice.encode())
+    assert (base_labels, found) == ("", labels) and score == licenses.freedom(labels)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
