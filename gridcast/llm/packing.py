@@ -13,7 +13,9 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import chain
 from pathlib import Path
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
 from gridcast.llm.common import saved, table, texts_for_python
+from gridcast.llm.words import parts
+from gridcast.llm.worker_memory import kept
 
 ship_by_value(__name__)
 
@@ -33,11 +37,14 @@ END = (0).to_bytes(4, "little")
 class WordTokenizer:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    The vocabulary never joins characters across white space, so words are
-    encoded one by one and remembered, up to a fixed number of them.
+    The vocabulary ignores letter case and never joins characters across
+    white space, nor a letter or digit and the marks that end its word. So
+    words are encoded once, without their closing marks, and remembered with
+    them, up to a fixed number.
     """
 
-    REMEMBERED = 300_000
+    REMEMBERED = 600_000
+    MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
@@ -46,32 +53,41 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
+    def stem(self, word: bytes) -> bytes:
+        """The word without its closing marks, if a letter or digit stands before them."""
+        stem = word.rstrip(self.MARKS)
+        if b"<|" in word or len(stem) == len(word):
+            return word
+        # U+00C0 to U+00FF but for the signs of multiplication and division are letters, too.
+        return stem if stem[-1:].isalnum() or (stem[-2:-1] == b"\xc3" and stem[-1] not in b"\x97\xb7") else word
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        # A quoted special token counts only as it is written, so such texts keep their capitals.
+        cut = [(x if b"<|" in x else x.lower()).split() for x in texts]
         known = self.known
-        missing = [w for w in set(words) if w not in known]
-        if missing:
-            if len(known) > self.REMEMBERED:
-                known.clear()
-                missing = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-            known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(missing, found, strict=True))
-        return b"".join(map(known.__getitem__, words))
+        if len(known) > self.REMEMBERED:
+            known.clear()
+        stems = {w: self.stem(w) for w in set(chain.from_iterable(cut)) if w not in known}
+        plain = {x for w, stem in stems.items() for x in (stem, w[len(stem) :]) if x and x not in known}
+        found = self.tokenizer.encode_batch_fast([x.decode() for x in plain], add_special_tokens=False)
+        known.update((x, pack(f"<{len(ids)}I", *ids)) for x, ids in zip(plain, (f.ids for f in found), strict=True))
+        known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items() if len(stem) < len(w))
+        return [b"".join(map(known.__getitem__, words)) for words in cut]
 
 
 def _pieces(definition, capacity: int, with_ids: bool, schema: pa.Schema):
     def run(batches):
-        tokenizer, seen, part = WordTokenizer(definition.value), Counter(), TaskContext.get().partitionId()
+        tokenizer = kept("words", definition.value, lambda: WordTokenizer(definition.value))
+        seen, part = Counter(), TaskContext.get().partitionId()
         rows, held = defaultdict(list), 0
 
         def flush():
             return pa.RecordBatch.from_pydict({f.name: pa.array(rows[f.name], f.type) for f in schema}, schema=schema)
 
-        for batch in batches:
-            texts = batch.column("text").cast(pa.large_binary())
-            ids = batch.column("doc_id").to_pylist()
-            for doc_id, text in zip(ids, texts, strict=True):
-                tokens = tokenizer.encode(text.as_py() or b"") + END
+        for batch in parts(batches):
+            texts = tokenizer.encode([x or b"" for x in batch.column("text").cast(pa.large_binary()).to_pylist()])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+                tokens = text + END
                 for piece, at in enumerate(range(0, len(tokens), 4 * capacity)):
                     part_ids = tokens[at : at + 4 * capacity]
                     length = len(part_ids) // 4

@@ -11,6 +11,7 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -72,6 +73,21 @@ def test_packing_equals_whole_text_tokens(docs, no_docs):
     assert packing.pack_documents(no_docs, tokenizer_file()).count() == 0
 
 
+def test_words_encode_as_in_the_whole_text():
+    """Odd marks, letters and quoted special tokens, thrown together at random."""
+    from tokenizers import Tokenizer
+
+    rng = np.random.default_rng(5)
+    odd = ["a", "B", " ", "\n", ". ", ", ", ".,", "it's", "IT'S ", "'", "'ll", "é", "É", "é", "≠", ". \u0301", "\u0338", "<|endoftext|>", "<|ENDOFTEXT|>", "<", "|>"]
+    odd += ["İ", "ſ", "K", "ß", "ẞ", "...", "5", "½", "²", "×. ", "÷, ", "À. ", "中", "\u200b", "\x85", "\xa0", "\x1c", "\u3000", "word", "ΑΣ. ", "٣", "_", "-"]
+    texts = ["".join(rng.choice(odd, rng.integers(0, 40))) for _ in range(20_000)]
+    whole = Tokenizer.from_file(tokenizer_file()).encode_batch_fast(texts, add_special_tokens=False)
+    words = packing.WordTokenizer(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    words.REMEMBERED = 30_000
+    found = [x for at in range(0, len(texts), 500) for x in words.encode([t.encode() for t in texts[at : at + 500]])]
+    assert found == [np.array(x.ids, "<u4").tobytes() for x in whole]
+
+
 def fewest_bins(lengths: list[int], capacity: int) -> int:
     best = len(lengths)
 
