@@ -15,7 +15,6 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import chain
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +39,10 @@ class WordTokenizer:
     The vocabulary ignores letter case and never joins characters across
     white space, nor a letter or digit and the marks that end its word. So
     words are encoded once, without their closing marks, and remembered with
-    them, up to a fixed number.
+    them: those of the last ``REMEMBERED`` new words and of as many before.
     """
 
-    REMEMBERED = 600_000
+    REMEMBERED = 400_000
     MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
     def __init__(self, definition: str):
@@ -51,7 +50,11 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
 
     def stem(self, word: bytes) -> bytes:
         """The word without its closing marks, if a letter or digit stands before them."""
@@ -61,16 +64,29 @@ class WordTokenizer:
         # U+00C0 to U+00FF but for the signs of multiplication and division are letters, too.
         return stem if stem[-1:].isalnum() or (stem[-2:-1] == b"\xc3" and stem[-1] not in b"\x97\xb7") else word
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Those of plain letters go through in long runs: each ends with its first closing token."""
+        letters = [x for x in words if x.isalpha() and max(x) < "\u0100"]
+        runs = self.tokenizer.encode_batch_fast([" ".join(letters[i : i + 1000]) for i in range(0, len(letters), 1000)], add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(x.ids for x in runs)), "<u4")
+        ends, data = (4 * np.flatnonzero(self.closing[ids]) + 4).tolist(), ids.tobytes()
+        found = dict(zip(letters, map(data.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+        others = [x for x in words if x not in found]
+        single = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update((x, np.array(f.ids, "<u4").tobytes()) for x, f in zip(others, single, strict=True))
+        return list(map(found.__getitem__, words))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         # A quoted special token counts only as it is written, so such texts keep their capitals.
         cut = [(x if b"<|" in x else x.lower()).split() for x in texts]
-        known = self.known
-        if len(known) > self.REMEMBERED:
-            known.clear()
-        stems = {w: self.stem(w) for w in set(chain.from_iterable(cut)) if w not in known}
-        plain = {x for w, stem in stems.items() for x in (stem, w[len(stem) :]) if x and x not in known}
-        found = self.tokenizer.encode_batch_fast([x.decode() for x in plain], add_special_tokens=False)
-        known.update((x, pack(f"<{len(ids)}I", *ids)) for x, ids in zip(plain, (f.ids for f in found), strict=True))
+        if len(self.known) > self.REMEMBERED:
+            self.earlier, self.known = self.known, {}
+        known, earlier = self.known, self.earlier
+        new = [w for w in set(chain.from_iterable(cut)) if w not in known]
+        known.update((w, earlier[w]) for w in new if w in earlier)
+        stems = {w: self.stem(w) for w in new if w not in known}
+        plain = list({x for w, stem in stems.items() for x in (stem, w[len(stem) :]) if x and x not in known})
+        known.update(zip(plain, self.encode_words([x.decode() for x in plain]), strict=True))
         known.update((w, known[stem] + known[w[len(stem) :]]) for w, stem in stems.items() if len(stem) < len(w))
         return [b"".join(map(known.__getitem__, words)) for words in cut]
 
