@@ -60,9 +60,9 @@ def inseparable_parts(pieces: list[str]) -> re.Pattern:
 
 
 class PieceEncoder:
-    """Ids of whole texts; parts met before are remembered, up to a fixed number."""
+    """Ids of whole texts; the last ``REMEMBERED`` new parts are remembered, and as many before."""
 
-    REMEMBERED = 600_000
+    REMEMBERED = 400_000
 
     def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -80,6 +80,7 @@ class PieceEncoder:
         joined = set(chain.from_iterable(self.order))
         self.wall = next(c for c in map(chr, range(1, 1 << 16)) if c not in joined)
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.corrected: set[str] = set()
 
     def join_pairs(self, part: str) -> list[int]:
@@ -133,11 +134,12 @@ class PieceEncoder:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[int]]:
         """Each text's ids, and how many of its parts the library had to correct."""
         cut = [self.cut(SPACE + x.replace(" ", SPACE)) if x else [] for x in texts]
-        wanted = set(chain.from_iterable(cut))
         if len(self.known) > self.REMEMBERED:
-            self.known.clear()
-            self.corrected.clear()
-        self.learn([x for x in wanted if x not in self.known])
+            self.earlier, self.known = self.known, {}
+            self.corrected.intersection_update(self.earlier)
+        new = [x for x in set(chain.from_iterable(cut)) if x not in self.known]
+        self.known.update((x, self.earlier[x]) for x in new if x in self.earlier)
+        self.learn([x for x in new if x not in self.known])
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, x)), "<i4") for x in cut]
         return ids, [sum(p in self.corrected for p in x) if self.corrected else 0 for x in cut]
 
