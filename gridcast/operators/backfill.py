@@ -106,6 +106,39 @@ def incomplete_blocks(obs: DataFrame, grid_cells: DataFrame, start: date, end: d
     return out.where(F.col("present") < F.col("expected"))
 
 
+def gap_requests(obs: DataFrame, grid_cells: DataFrame, start: date, end: date, max_days: int = BLOCK_DAYS) -> DataFrame:
+    """The fewest requests that fetch every missing hour of ``start..end``.
+
+    An hour is missing for a grid cell without a stored row at exactly that
+    time. A request fetches one cell for whole days, ``max_days`` at most. Per
+    cell it starts on the first day with a missing hour that no earlier
+    request covers, and ends on the last such day within reach; no plan needs
+    fewer. A cell's days travel as one array, as long as the period at most.
+    """
+    since = F.unix_micros("valid_time") - F.lit(int(midnight_start(start).timestamp()) * 1_000_000)
+    days = (end - start).days + 1
+    on_time = (since >= 0) & (since < days * 86_400_000_000) & (since % 3_600_000_000 == 0)
+    stored = snapped(obs, "valid_time").join(F.broadcast(grid_cells), CELL, "left_semi").where(on_time).distinct()
+    stored = stored.select(*CELL, F.floor(since / F.lit(86_400_000_000)).cast("int").alias("day"), F.lit(-1).alias("hours"))
+    wanted = grid_cells.select(*CELL, F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day"), F.lit(24).alias("hours"))
+    missing = wanted.union(stored).groupBy(*CELL, "day").agg(F.sum("hours").alias("hours")).where("hours > 0")
+    listed = missing.groupBy(*CELL).agg(F.array_sort(F.collect_list(F.struct("day", "hours"))).alias("days"))
+
+    def request(first: F.Column, last: F.Column, hours: F.Column) -> F.Column:
+        return F.array(F.struct(first.alias("first"), last.alias("last"), hours.alias("hours")))
+
+    def cover(requests: F.Column, d: F.Column) -> F.Column:
+        last = F.try_element_at(requests, F.lit(-1))
+        longer = F.concat(F.slice(requests, F.lit(1), F.size(requests) - 1), request(last["first"], d["day"], last["hours"] + d["hours"]))
+        return F.when(d["day"] < last["first"] + max_days, longer).otherwise(F.concat(requests, request(d["day"], d["day"], d["hours"])))
+
+    none = F.array().cast("array<struct<first:int,last:int,hours:bigint>>")
+    planned = listed.select(*CELL, F.explode(F.aggregate("days", none, cover)).alias("r"))
+    dates = planned.select(*CELL, F.date_add(F.lit(start), F.col("r.first")).alias("start_date"), F.date_add(F.lit(start), F.col("r.last")).alias("end_date"), "r.hours")
+    both = F.concat_ws("/", *[F.date_format(c, "yyyy-MM-dd") for c in ("start_date", "end_date")])
+    return dates.select(*CELL, "start_date", "end_date", both.alias("date_range"), F.col("hours").alias("missing_hours"))
+
+
 def midnight_start(d: date):
     from datetime import datetime, timezone
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS, elevation_m, nan_to_null, snap
+from gridcast.functions.columns import MODEL_VARS, elevation_m, instant, nan_to_null, snap
 from gridcast.operators.grid import SPLITS, Grid, wrap_longitude
 from gridcast.operators.joins import bounded
 
@@ -70,10 +70,10 @@ def static_grid(obs: DataFrame, grid: Grid) -> DataFrame:
     if not firsts:
         vals = None
     else:
-        rows = obs.where(F.col("valid_time").isin(list(set(firsts.values()))))
+        rows = obs.where(F.col("valid_time").isin([instant(t) for t in firsts.values()]))
         # Splits may share a first time only when some are empty; expand per split.
         rows = rows.select(
-            F.explode(F.array(*[F.when(F.col("valid_time") == F.lit(t), F.lit(n)) for n, t in firsts.items()])).alias("split"),
+            F.explode(F.array(*[F.when(F.col("valid_time") == instant(t), F.lit(n)) for n, t in firsts.items()])).alias("split"),
             snap("latitude").alias("latitude"), snap("longitude").alias("longitude"),
             nan_to_null("z").alias("z"), nan_to_null("lsm").alias("lsm"),
         ).where(F.col("split").isNotNull())

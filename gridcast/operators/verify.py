@@ -72,18 +72,63 @@ def against_persistence(errors: DataFrame, model: str) -> DataFrame:
     return wide.select("*", skill(F.col("rmse"), F.col("persistence_rmse")).alias("skill"))
 
 
+def _step_loss() -> F.Column:
+    """``mse(u) + mse(v) + 0.1*(mse(t2m) + mse(msl/500))`` of grouped forecast rows."""
+    d = {v: F.col(f"forecast.{v}") - F.col(f"target.{v}") for v in ("t2m", "u10", "v10", "msl")}
+    pressure = d["msl"] / F.lit(MSL_SCALE)
+    return F.avg(d["u10"] * d["u10"]) + F.avg(d["v10"] * d["v10"]) + F.lit(AUX_WEIGHT) * (F.avg(d["t2m"] * d["t2m"]) + F.avg(pressure * pressure))
+
+
+def step_scores(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Wind RMSE and MAE, the training loss and the number of rows by ``keys``, in one pass."""
+    du, dv = (F.col(f"forecast.{c}") - F.col(f"target.{c}") for c in ("u10", "v10"))
+    return rows.groupBy(*keys).agg(
+        F.sqrt(F.avg(du * du) + F.avg(dv * dv)).alias("rmse"), (F.avg(F.abs(du)) + F.avg(F.abs(dv))).alias("mae"),
+        _step_loss().alias("loss"), F.count("*").alias("n"),
+    )
+
+
+# Resamples behind an interval: its ends then lie within half a percent point of those of all resamples.
+RESAMPLES = 10_000
+
+
+def skill_intervals(batches: DataFrame, model: str, baselines: list[str], block: int = 2, resamples: int = RESAMPLES, seed: int = 7) -> DataFrame:
+    """Skill of ``model`` against each baseline by step, with the middle 95 % of resampled skills.
+
+    ``batches (model, batch_idx, step, rmse)`` are resampled in blocks of
+    ``block`` consecutive ones, since neighbours resemble each other. A
+    resample draws as many blocks as there are, the same for both models;
+    draws come from hashes, so reruns agree. Each resample is a row of its
+    own and sums up in its task; the blocks of one step travel as an array.
+    Returns ``baseline, step, skill, low, high``.
+    """
+    own = batches.where(F.col("model") == model).select("batch_idx", "step", F.col("rmse").alias("f"))
+    others = batches.where(F.col("model").isin(baselines)).select("batch_idx", "step", F.col("model").alias("baseline"), F.col("rmse").alias("b"))
+    blocks = others.join(own, ["batch_idx", "step"]).groupBy("baseline", "step", F.floor(F.col("batch_idx") / block).alias("block")).agg(F.sum("f").alias("f"), F.sum("b").alias("b"))
+    held = blocks.groupBy("baseline", "step").agg(F.array_sort(F.collect_list(F.struct("block", "f", "b"))).alias("blocks"))
+    draw = F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("resample")
+
+    def drawn(i: F.Column) -> F.Column:
+        # Resample 0 is the record itself.
+        random = F.pmod(F.xxhash64(F.lit(seed), "resample", i), F.size("blocks")).cast("int")
+        return F.get("blocks", F.when(F.col("resample") == 0, i).otherwise(random))
+
+    def add(total: F.Column, i: F.Column) -> F.Column:
+        return F.struct((total["f"] + drawn(i)["f"]).alias("f"), (total["b"] + drawn(i)["b"]).alias("b"))
+
+    start = F.struct(F.lit(0.0).alias("f"), F.lit(0.0).alias("b"))
+    sums = held.select("baseline", "step", "blocks", draw).select("baseline", "step", "resample", F.aggregate(F.sequence(F.lit(0), F.size("blocks") - 1), start, add).alias("s"))
+    skills = sums.select("baseline", "step", "resample", skill(F.col("s.f"), F.col("s.b")).alias("skill"))
+    found = F.when(F.col("resample") > 0, F.col("skill"))
+    return skills.groupBy("baseline", "step").agg(
+        F.max(F.when(F.col("resample") == 0, F.col("skill"))).alias("skill"), F.percentile(found, F.lit(0.025)).alias("low"), F.percentile(found, F.lit(0.975)).alias("high")
+    )
+
+
 def composite_loss(rows: DataFrame) -> DataFrame:
     """Training loss per batch: per step ``mse(u) + mse(v) + 0.1*(mse(t2m) +
     mse(msl/500))``, summed over steps."""
-    d = {v: F.col(f"forecast.{v}") - F.col(f"target.{v}") for v in ("t2m", "u10", "v10", "msl")}
-    per_step = rows.groupBy("batch_idx", "step").agg(
-        (
-            F.avg(d["u10"] * d["u10"])
-            + F.avg(d["v10"] * d["v10"])
-            + F.lit(AUX_WEIGHT)
-            * (F.avg(d["t2m"] * d["t2m"]) + F.avg((d["msl"] / F.lit(MSL_SCALE)) * (d["msl"] / F.lit(MSL_SCALE))))
-        ).alias("step_loss")
-    )
+    per_step = rows.groupBy("batch_idx", "step").agg(_step_loss().alias("step_loss"))
     return per_step.groupBy("batch_idx").agg(F.sum("step_loss").alias("loss"))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.columns import MODEL_VARS, best_struct, instant, snap
 from gridcast.operators import forecast as fc
+from gridcast.operators import neighbour_model as nm
 from gridcast.operators import verify as vf
 from gridcast.operators.grid import build_grid
 from gridcast.operators.joins import bounded
@@ -222,14 +223,9 @@ def model_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("now.u10").alias("pu"), F.col("now.v10").alias("pv"),
         F.col("u10_mean").alias("cu"), F.col("v10_mean").alias("cv"),
     )
-    baselines = base.select(
-        "batch_idx", "step",
-        F.explode(F.array(
-            F.struct(F.lit(PERSISTENCE).alias("model"), (F.col("pu") - F.col("tu")).alias("du"), (F.col("pv") - F.col("tv")).alias("dv")),
-            F.struct(F.lit(CLIMATOLOGY).alias("model"), (F.col("cu") - F.col("tu")).alias("du"), (F.col("cv") - F.col("tv")).alias("dv")),
-        )).alias("e"),
-    ).select("batch_idx", "step", "e.*")
-    errors = baselines
+    # Every target row carries the winds of all models, so the dense grid is
+    # built and joined once however many models there are.
+    winds = [(PERSISTENCE, F.col("pu"), F.col("pv")), (CLIMATOLOGY, F.col("cu"), F.col("cv"))]
     if models:
         keyed = mf.select(
             "model", "init_time", F.col("lead_hours").alias("step"),
@@ -238,24 +234,15 @@ def model_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         located = keyed.join(grid.lats_b(), "latitude").join(grid.lons_b(), "longitude")
         best = located.groupBy("model", "init_time", "step", "i", "j").agg(F.max("f").alias("f"))
-        # One row per forecast key holding every model's values (a map with
-        # one entry per model), so the large target side is shuffled once
-        # rather than once per model.
+        # One row per forecast key with a map of every model's values.
         by_key = best.groupBy("init_time", "step", "i", "j").agg(
             F.map_from_entries(F.collect_list(F.struct("model", "f"))).alias("fm")
         )
-        joined = base.select("batch_idx", "step", "i", "j", "init_time", "tu", "tv").join(
-            by_key, ["init_time", "step", "i", "j"], "left"
-        )
-        matched = joined.select(
-            "batch_idx", "step", "tu", "tv",
-            F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col("fm")[F.lit(m)].alias("f")) for m in models])).alias("e"),
-        ).select(
-            "batch_idx", "step", F.col("e.model").alias("model"),
-            (F.coalesce(F.col("e.f.u10"), F.lit(0.0)) - F.col("tu")).alias("du"),
-            (F.coalesce(F.col("e.f.v10"), F.lit(0.0)) - F.col("tv")).alias("dv"),
-        )
-        errors = errors.unionByName(matched)
+        base = base.join(by_key, ["init_time", "step", "i", "j"], "left")
+        winds += [(m, *[F.coalesce(F.col("fm")[F.lit(m)][c], F.lit(0.0)) for c in ("u10", "v10")]) for m in models]
+    errors = base.select("batch_idx", "step", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("model"), (u - F.col("tu")).alias("du"), (v - F.col("tv")).alias("dv")) for m, u, v in winds
+    ])).alias("e")).select("batch_idx", "step", "e.*")
     return vf.batch_metrics(errors).select("model", "batch_idx", "step", "rmse", "mae")
 
 
@@ -264,6 +251,25 @@ def batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_batch_metrics(spark, base_dir)
 
 
+def skill_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skill of the tuned model against each baseline by lead step, with a 95 % interval."""
+    return vf.skill_intervals(model_batch_metrics(spark, base_dir), "finetuned", [PERSISTENCE, "pretrained", CLIMATOLOGY])
+
+
+def neighbour_forecaster_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wind error of the forecaster that sees neighbouring cells, and its gain over the single-cell one."""
+    from gridcast.plans.frames import score_frame_model
+    from gridcast.session import work_dir
+
+    obs = observations(spark, base_dir)
+    path = work_dir(spark, "neighbour-coefficients")
+    nm.fit_neighbour_model(*nm.training_frames(obs, build_grid(obs))).coalesce(1).write.parquet(path)
+    predictor = nm.neighbour_predictor(spark.read.parquet(path))
+    scores = score_frame_model(obs, lambda: predictor).select("step", "rmse", "mae")
+    single = tuned_rollout_scores(spark, base_dir).select("step", F.col("rmse").alias("single_cell_rmse"))
+    return scores.join(single, "step").select("*", vf.skill(F.col("rmse"), F.col("single_cell_rmse")).alias("gain"))
+
+
 def _with_skill(summary: DataFrame) -> DataFrame:
     pers = summary.where(F.col("model") == PERSISTENCE).select("step", F.col("rmse").alias("_p"))
     return summary.join(F.broadcast(pers), "step", "left").select(
@@ -428,27 +434,10 @@ def epoch_metrics(spark: SparkSession, base_dir: str, epochs: int = 5, seed: int
     predictor = fc.linear_predictor(fc.coefficients(_fit(obs, grid)))
     train_states = split_states(obs, grid, "train")
 
-    # Validation: weighted by the number of samples in each batch.
-    val_rows = vf.with_batch(fc.rollout(split_states(obs, grid, "val"), predictor))
-    sizes = val_rows.groupBy("batch_idx").agg(F.countDistinct("sample_id").alias("n"))
-    v_step = vf.wind_scores(vf.wind_errors(val_rows), ["batch_idx", "step"])
-    v_loss = vf.composite_loss(val_rows)
-    v_step = v_step.join(sizes, "batch_idx")
-    v_loss = v_loss.join(sizes, "batch_idx")
-    val_long = v_step.groupBy("step").agg(
-        (F.sum(F.col("rmse") * F.col("n")) / F.sum("n")).alias("rmse"),
-        (F.sum(F.col("mae") * F.col("n")) / F.sum("n")).alias("mae"),
-    ).select(
-        F.explode(F.array(
-            F.struct(F.lit("rmse").alias("metric"), F.col("step").cast("int").alias("step"), F.col("rmse").alias("value")),
-            F.struct(F.lit("mae").alias("metric"), F.col("step").cast("int").alias("step"), F.col("mae").alias("value")),
-        )).alias("m")
-    ).select("m.*").unionByName(
-        v_loss.agg((F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("value")).select(
-            F.lit("loss").alias("metric"), F.lit(None).cast("int").alias("step"), "value"
-        )
-    )
-    val_per_epoch = val_long.select(
+    # Validation: batches weigh by their rows, which are as many for every sample.
+    val = vf.step_scores(vf.with_batch(fc.rollout(split_states(obs, grid, "val"), predictor)), ["batch_idx", "step"])
+    weighted = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in ("rmse", "mae", "loss")]
+    val_long = _logged(val.groupBy("step").agg(*weighted), []).select(
         F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"), F.lit("val").alias("stage"), "metric", "step", "value"
     )
     # Training: the last batch of each epoch's shuffled order.
@@ -458,21 +447,21 @@ def epoch_metrics(spark: SparkSession, base_dir: str, epochs: int = 5, seed: int
     # A sample may close several epochs: roll it out once, then attach each epoch.
     closing = train_states.join(F.broadcast(members.select("sample_id").distinct()), "sample_id", "left_semi")
     train_rows = fc.rollout(closing, predictor).join(F.broadcast(members), "sample_id")
-    t_step = vf.wind_scores(vf.wind_errors(train_rows), ["epoch", "step"])
-    t_loss = vf.composite_loss(train_rows.withColumn("batch_idx", F.col("epoch"))).withColumnRenamed("batch_idx", "epoch")
-    train_long = t_step.select(
-        "epoch",
-        F.explode(F.array(
-            F.struct(F.lit("rmse").alias("metric"), F.col("step").cast("int").alias("step"), F.col("rmse").alias("value")),
-            F.struct(F.lit("mae").alias("metric"), F.col("step").cast("int").alias("step"), F.col("mae").alias("value")),
-        )).alias("m"),
-    ).select("epoch", F.lit("train").alias("stage"), "m.*").unionByName(
-        t_loss.select("epoch", F.lit("train").alias("stage"), F.lit("loss").alias("metric"),
-                      F.lit(None).cast("int").alias("step"), F.col("loss").alias("value"))
-    )
-    return train_long.unionByName(val_per_epoch).select(
-        F.col("epoch").cast("int").alias("epoch"), "stage", "metric", "step", "value"
-    )
+    train_long = _logged(vf.step_scores(train_rows, ["epoch", "step"]), ["epoch"]).select("epoch", F.lit("train").alias("stage"), "metric", "step", "value")
+    return train_long.unionByName(val_long).withColumn("epoch", F.col("epoch").cast("int"))
+
+
+def _logged(scores: DataFrame, keys: list[str]) -> DataFrame:
+    """Scores per step as ``metric, step, value`` rows, and the loss summed over steps without one."""
+    steps = F.collect_list(F.struct("step", "rmse", "mae")).alias("steps")
+
+    def entry(metric: str, step: F.Column, value: F.Column) -> F.Column:
+        return F.struct(F.lit(metric).alias("metric"), step.cast("int").alias("step"), value.alias("value"))
+
+    rmse = F.transform("steps", lambda s: entry("rmse", s["step"], s["rmse"]))
+    mae = F.transform("steps", lambda s: entry("mae", s["step"], s["mae"]))
+    loss = F.array(entry("loss", F.lit(None), F.col("loss")))
+    return scores.groupBy(*keys).agg(steps, F.sum("loss").alias("loss")).select(*keys, F.explode(F.concat(rmse, mae, loss)).alias("m")).select(*keys, "m.*")
 
 
 # next = 2*now - prev keeps the last difference, so step s is now + s*(now - prev).

@@ -198,6 +198,11 @@ def plan_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     return bf.plan_backfill(observations(spark, base_dir), _grid_cells(spark), *PERIOD)
 
 
+def plan_gap_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest downloads that fill every gap of the configured grid and period."""
+    return bf.gap_requests(observations(spark, base_dir), _grid_cells(spark), *PERIOD)
+
+
 PLAN_BACKFILL_SQL = "WITH " + _GRID_SQL + """,
 b AS (SELECT CAST(s AS DATE) AS block_start, CAST(least(s + INTERVAL 31 DAY, DATE '2025-12-31') AS DATE) AS block_end
       FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 32 DAY)) AS s)),

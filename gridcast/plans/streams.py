@@ -15,6 +15,7 @@ from gridcast.sources.tables import read_table, static_fields, table_path
 from gridcast.streaming import ingest as si
 from gridcast.streaming import monitor as mo
 from gridcast.streaming.common import stream_source_path
+from gridcast.streaming.landing import Landing
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -35,6 +36,22 @@ def stream_ingest_archives(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stream_ingest_archives_restart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive stream stopped halfway through its files and restarted after re-downloads landed.
+
+    The result is the target as after one uninterrupted stream of all files;
+    ``run`` tells whether a row's file was taken before the stop (1) or after (2).
+    """
+    out = work_dir(spark, "archive-restart")
+    archives, static = read_table(spark, base_dir, "archives"), static_fields(spark, base_dir)
+    landing, target = Landing(spark, f"{out}/landed"), si.ArchiveTarget(spark, f"{out}/target")
+    landing.release(archives, archives.count() // 2)
+    si.stream_ingest_archives(landing.stream(), static, target, f"{out}/checkpoint")
+    landing.release(archives.unionByName(read_table(spark, base_dir, "late_archives")))
+    si.stream_ingest_archives(landing.stream(), static, target, f"{out}/checkpoint", run=2)
+    return target.read(with_run=True)
+
+
 def stream_cell_high_water(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-cell row counts and latest times kept current over an observation stream."""
     out = work_dir(spark, "high-water-stream")
@@ -53,7 +70,7 @@ def stream_forecast_verification(spark: SparkSession, base_dir: str) -> DataFram
     observed.withColumn(MONTH, utc_month(spark, F.col("valid_time"))).write.partitionBy(MONTH).parquet(f"{out}/observed")
     observed = spark.read.parquet(f"{out}/observed")
     return mo.stream_forecast_verification(
-        table_stream(spark, base_dir, "model_forecasts"), observed, f"{out}/log", f"{out}/checkpoint"
+        table_stream(spark, base_dir, "model_forecasts"), observed, f"{out}/summary", f"{out}/checkpoint"
     )
 
 

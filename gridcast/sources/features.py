@@ -6,20 +6,26 @@ observations after the mark only. The hour origin and the cell ids are
 fixed by the first run and kept in two small side tables next to the
 feature rows, so later runs continue the same numbering: new cells get the
 next ids, in order of their first time, then latitude, then longitude.
+
+A third side table remembers, per month, how many observations a full look
+has seen and a digest of their keys. A later look for late rows compares
+only the months where either differs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import STORED_COLUMNS, elevation_m, hours_between, instant
 from gridcast.operators.joins import bounded
-from gridcast.sources.store import KEY
+from gridcast.sources.store import KEY, utc_month
+from gridcast.sources.versions import VersionedTable
 
 FEATURE_COLUMNS = STORED_COLUMNS + ["elevation_m", "time_idx", "location_id"]
 
@@ -58,11 +64,34 @@ class FeatureTable:
         df = self.read()
         return None if df is None else df.agg(F.max("valid_time")).first()[0]
 
-    def _absent(self, obs: DataFrame) -> DataFrame:
-        """Rows of ``obs`` whose key is not in the table, however old they are."""
-        stored = self.read()
+    @property
+    def seen(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path.rstrip('/')}/seen")
+
+    def digests(self, obs: DataFrame) -> dict[str | None, tuple[int, str]]:
+        """Per UTC month, the number of observations and the sum of their keys' hashes: one small row a month."""
+        rows = obs.groupBy(utc_month(self.spark, F.col("valid_time")).alias("month")).agg(
+            F.count("*").alias("rows"), F.sum(F.xxhash64(*KEY).cast("decimal(38,0)")).cast("string").alias("digest")
+        )
+        return {r["month"]: (r["rows"], r["digest"]) for r in rows.collect()}
+
+    def changed_months(self, digests: dict[str | None, tuple[int, str]]) -> list[str | None]:
+        """Months that may hold rows which no full look has seen."""
+        known = self.seen.read()
+        before = {} if known is None else {r["month"]: (r["rows"], r["digest"]) for r in known.collect()}
+        return [m for m, digest in digests.items() if before.get(m) != digest]
+
+    def _remember(self, digests: dict[str | None, tuple[int, str]]) -> None:
+        rows = self.spark.createDataFrame([(m, *d) for m, d in digests.items()], "month string, rows long, digest string")
+        self.seen.write(rows.coalesce(1), self.seen.version() + 1)
+
+    def _absent(self, obs: DataFrame, months: list[str | None]) -> DataFrame:
+        """Rows of ``obs`` in ``months`` whose key is not in the table, however old they are."""
+        inside = reduce(or_, map(_in_month, months), F.lit(False))
+        obs, stored = obs.where(inside), self.read()
         if stored is None:
             return obs
+        stored = stored.where(inside)
         keys = stored.select(*[F.col(c).alias(f"stored_{c}") for c in KEY]).distinct()
         return obs.join(keys, reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in KEY]), "left_anti")
 
@@ -78,9 +107,10 @@ class FeatureTable:
         """
         spark = self.spark
         new = obs.select(*STORED_COLUMNS)
-        mark = None if late_rows else self.mark()
+        mark = self.mark()
+        digests = self.digests(obs) if late_rows or mark is None else {}
         if late_rows:
-            new = self._absent(new)
+            new = self._absent(new, self.changed_months(digests))
         elif mark is not None:
             new = new.where(F.col("valid_time") > instant(mark))
         # One row per cell with its first new time: small (bounded by the
@@ -90,6 +120,8 @@ class FeatureTable:
         first = firsts.agg(F.min("first_time").alias("t")).first()["t"]
         if first is None:
             firsts.unpersist()
+            if digests:
+                self._remember(digests)
             return spark.createDataFrame([], self._schema())
         origin_df = _read_or_none(spark, self.origin_path)
         if origin_df is None:
@@ -122,6 +154,8 @@ class FeatureTable:
             F.lit(tag).alias("run_id"),
         )
         out.write.mode("append").partitionBy("run_id").parquet(self.rows_path)
+        if digests:
+            self._remember(digests)
         return spark.read.parquet(self.rows_path).where(F.col("run_id") == tag).select(*FEATURE_COLUMNS)
 
     def _schema(self) -> str:
@@ -132,6 +166,15 @@ class FeatureTable:
         )
 
 
+def _in_month(month: str | None) -> Column:
+    """Times of a UTC month ``yyyy-MM`` as a range, which file statistics can prune; None: rows without a time."""
+    if month is None:
+        return F.col("valid_time").isNull()
+    start = datetime.strptime(month, "%Y-%m").replace(tzinfo=timezone.utc)
+    end = start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+    return (F.col("valid_time") >= instant(start)) & (F.col("valid_time") < instant(end))
+
+
 def _tag() -> str:
     import uuid
 

@@ -90,9 +90,13 @@ class ObservationStore:
         return out
 
     def keys_between(self, lo, hi) -> DataFrame:
-        """Distinct stored keys in a time range; the partial aggregate behind
-        ``distinct`` collapses heavily repeated keys before the shuffle."""
-        rows = self.read(in_months(lo, hi)).where(F.col("valid_time").between(instant(lo), instant(hi)))
+        """Distinct stored keys in a time range, and those without a time; the
+        partial aggregate behind ``distinct`` collapses heavily repeated keys
+        before the shuffle. Without a range, those without a time only."""
+        months, times = F.col(MONTH).isNull(), F.col("valid_time").isNull()
+        if lo is not None:
+            months, times = months | in_months(lo, hi), times | F.col("valid_time").between(instant(lo), instant(hi))
+        rows = self.read(months).where(times)
         return rows.select(
             "valid_time", snap("latitude").alias("latitude"), snap("longitude").alias("longitude")
         ).distinct()
@@ -107,11 +111,10 @@ class ObservationStore:
         """
         if span is None:
             span = batch.agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi")).first()
-        span = {"lo": span[0], "hi": span[1]}
-        if span["lo"] is None:
+        if span[0] is None and batch.isEmpty():
             return self.spark.createDataFrame([], self.read().schema)
-        # Null coordinates are keys like any other, or reruns would add them again.
-        stored = self.keys_between(span["lo"], span["hi"]).toDF(*[f"stored_{c}" for c in KEY])
+        # Null times and coordinates are keys like any other, or reruns would add them again.
+        stored = self.keys_between(*span).toDF(*[f"stored_{c}" for c in KEY])
         same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in KEY])
         fresh = batch.join(stored, same, "left_anti")
         tag = F.lit(_run_tag())
@@ -139,7 +142,7 @@ class ObservationStore:
         # One row per month of the record.
         months = F.broadcast(self.months().select(F.col(MONTH).alias("of_month"), wanted.alias("wanted")))
         rows = self.spark.read.parquet(self.path).select(*STORED_COLUMNS, F.col(MONTH).cast("string").alias(MONTH))
-        merged = rows.join(months, F.col(MONTH) == F.col("of_month")).withColumn("part", F.pmod(F.xxhash64(*KEY), F.col("wanted")))
+        merged = rows.join(months, F.col(MONTH).eqNullSafe(F.col("of_month"))).withColumn("part", F.pmod(F.xxhash64(*KEY), F.col("wanted")))
         merged = merged.repartition(MONTH, "part").select(*STORED_COLUMNS, MONTH, F.lit(_run_tag()).alias("append_id"))
         merged.write.partitionBy(MONTH, "append_id").parquet(path)
         return ObservationStore(self.spark, path, list(self.bases))

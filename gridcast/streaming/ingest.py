@@ -30,19 +30,21 @@ class ArchiveTarget:
     def candidates(self) -> DataFrame | None:
         return read_log(self.spark, self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, with_run: bool = False) -> DataFrame:
+        """One row per key; ``with_run`` adds the run that took in the row's file."""
+        columns = STORED_COLUMNS + ["run"] * with_run
         log = self.candidates()
         if log is None:
             schema = (
                 "valid_time timestamp, latitude double, longitude double, u10 double, v10 double, "
-                "t2m double, d2m double, msl double, sp double, z double, lsm double"
+                "t2m double, d2m double, msl double, sp double, z double, lsm double, run int"
             )
-            return self.spark.createDataFrame([], schema)
-        rank = F.struct("path", "line_no", *[c for c in STORED_COLUMNS if c not in KEY])
+            return self.spark.createDataFrame([], schema).select(*columns)
+        rank = F.struct("path", "line_no", *[c for c in STORED_COLUMNS if c not in KEY], "run")
         best = log.groupBy(*KEY).agg(F.min(rank).alias("r"))
-        return best.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in STORED_COLUMNS if c not in KEY]).select(*STORED_COLUMNS)
+        return best.select(*KEY, *[F.col(f"r.{c}").alias(c) for c in columns if c not in KEY]).select(*columns)
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+    def upsert(self, batch: DataFrame, batch_id: int, run: int = 1) -> None:
         """Append the batch's candidates that beat the stored winner of their key."""
         cands = batch.persist()
         span = cands.agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi")).first()
@@ -65,23 +67,39 @@ class ArchiveTarget:
         out = cands_new.select(
             *STORED_COLUMNS, "path", "line_no",
             utc_month(self.spark, F.col("valid_time")).alias(MONTH),
-            F.lit(int(batch_id)).alias("batch_id"),
+            F.lit(int(batch_id)).alias("batch_id"), F.lit(run).alias("run"),
         )
         out = out.repartition(MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(FILES_PER_MONTH)))
         out.write.mode("append").partitionBy(MONTH).parquet(self.path)
         cands.unpersist()
 
+    def compacted_to(self, path: str) -> ArchiveTarget:
+        """The same target at ``path``, with the winning candidate of each key only.
 
-def stream_ingest_archives(archive_stream: DataFrame, static: DataFrame, target: ArchiveTarget, checkpoint: str) -> DataFrame:
+        Every replaced row stays in the log, so a target that takes in many
+        re-downloads grows; the stream can go on with the new one. This one
+        is left as it is.
+        """
+        log = self.spark.read.parquet(self.path)
+        others = [c for c in log.columns if c not in KEY and c not in ("path", "line_no")]
+        best = log.groupBy(*KEY).agg(F.min(F.struct("path", "line_no", *others)).alias("r")).select(*KEY, "r.*")
+        best = best.withColumn(MONTH, F.col(MONTH).cast("string"))
+        best = best.repartition(MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(FILES_PER_MONTH)))
+        best.write.partitionBy(MONTH).parquet(path)
+        return ArchiveTarget(self.spark, path)
+
+
+def stream_ingest_archives(archive_stream: DataFrame, static: DataFrame, target: ArchiveTarget, checkpoint: str, run: int = 1) -> DataFrame:
     """Run the archive stream until all landed files are processed, upserting
-    every micro-batch into ``target``; returns the target's rows."""
+    every micro-batch into ``target``; returns the target's rows. ``run`` is
+    a number that the rows taken in now remember."""
     from gridcast.plans.ingest import landed_candidates
 
     dim = static_per_cell(static).persist()
     n_cells = dim.count()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(landed_candidates(batch, dim, n_cells), batch_id)
+        target.upsert(landed_candidates(batch, dim, n_cells), batch_id, run)
 
     run_available(archive_stream.writeStream.foreachBatch(handle), checkpoint)
     dim.unpersist()

@@ -3,12 +3,13 @@ of external forecasts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.columns import instant, snap
 from gridcast.operators import external as ex
 from gridcast.sources.store import MONTH, in_months
+from gridcast.sources.versions import VersionedTable
 from gridcast.streaming.common import read_log, run_available
 
 
@@ -58,10 +59,11 @@ def partial_wind_sums(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def finish_wind_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Pooled scores per key, next to the sums they come from."""
     total = sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
     n = F.col("pairs")
     return total.select(
-        *keys, n.cast("long").alias("pairs"),
+        *keys, *SUM_COLUMNS,
         F.sqrt(F.col("s_du2") / n + F.col("s_dv2") / n).alias("rmse"),
         (F.col("s_adu") / n + F.col("s_adv") / n).alias("mae"),
         (F.col("s_du") / n).alias("bias_u10"),
@@ -69,20 +71,27 @@ def finish_wind_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def stream_forecast_verification(forecast_stream: DataFrame, observed: DataFrame, log_path: str, checkpoint: str) -> DataFrame:
+def stream_forecast_verification(forecast_stream: DataFrame, observed: DataFrame, summary_path: str, checkpoint: str) -> DataFrame:
     """Running pooled wind scores per model and lead as forecasts land.
 
+    Every micro-batch replaces the summary table at ``summary_path``, which
+    ``verification_summary`` reads at any time, also while the stream runs.
+
     ``observed`` is the fixed table of one observation per cell-hour,
     optionally partitioned by ``month``. Each micro-batch is paired with the
     observations of its valid-time range only (month partitions pruned and a
     range filter pushed into the scan), reduced to additive sums per
-    model and lead, and appended with its batch id. The summary sums one
-    copy per batch id, so it equals the batch result whatever the arrival
-    order or batch sizes, and a replayed batch counts once.
+    model and lead, and added to those of the newest summary. So the summary
+    equals the batch result whatever the arrival order or batch sizes. Its
+    version is the batch id, so a replayed batch counts once.
     """
     keys = ["model", "lead_hours"]
+    spark = forecast_stream.sparkSession
+    summary = VersionedTable(spark, summary_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= summary.version():
+            return
         f = batch.persist()
         span = f.agg(
             F.min(ex.valid_time()).alias("lo"), F.max(ex.valid_time()).alias("hi")
@@ -101,15 +110,20 @@ def stream_forecast_verification(forecast_stream: DataFrame, observed: DataFrame
                 F.col("o.u10").alias("obs_u10"), F.col("o.v10").alias("obs_v10"),
             )
             sums = partial_wind_sums(ex.wind_pairs(aligned), keys)
-            sums.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append").parquet(log_path)
+            known = summary.read()
+            if known is not None:
+                sums = sums.unionByName(known.select(*keys, *SUM_COLUMNS))
+            # One row per model and lead: a single small file.
+            summary.write(finish_wind_sums(sums, keys).coalesce(1), batch_id)
         f.unpersist()
 
     run_available(forecast_stream.writeStream.foreachBatch(handle), checkpoint)
-    spark = forecast_stream.sparkSession
-    log = read_log(spark, log_path)
-    if log is None:
-        return spark.createDataFrame(
-            [], "model string, lead_hours int, pairs bigint, rmse double, mae double, bias_u10 double, bias_v10 double"
-        )
-    once = log.dropDuplicates(["batch_id", *keys])
-    return finish_wind_sums(once, keys)
+    return verification_summary(spark, summary_path)
+
+
+def verification_summary(spark: SparkSession, summary_path: str) -> DataFrame:
+    """The newest complete summary that a verification stream has written."""
+    layout = "model string, lead_hours int, pairs bigint, rmse double, mae double, bias_u10 double, bias_v10 double"
+    rows = VersionedTable(spark, summary_path).read()
+    empty = spark.createDataFrame([], layout)
+    return empty if rows is None else rows.select(*empty.columns)
