@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
-from gridcast.llm.common import table
+from gridcast.llm.common import table, texts_for_python
 
 ship_by_value(__name__)
 
@@ -39,15 +39,19 @@ LAYOUT = (
 
 
 class PageReader(HTMLParser):
-    """Visible text by lines, title, description and links of one page."""
+    """Visible text by lines, title, description, base address and links of one page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
         self.title: list[str] = []
-        self.description = ""
+        self.description = self.base = ""
         self.links: list[dict] = []
-        self.hidden = self.titled = 0
+        self.hidden = self.titled = self.drawn = 0
+
+    def parse_html_declaration(self, i):
+        # A marked section means nothing on a web page; browsers take it as a comment up to the next ">".
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
 
     def handle_starttag(self, tag, attrs):
         own = {k: v or "" for k, v in attrs}
@@ -55,16 +59,22 @@ class PageReader(HTMLParser):
             self.links.append({"path": f"{tag}@{LINKS[tag]}", "url": own[LINKS[tag]]})
         if tag == "meta" and own.get("name", "").lower() == "description":
             self.description = own.get("content", "")
+        if tag == "base":
+            self.base = self.base or own.get("href", "")
         if tag == "body":
             self.hidden = 0
-        self.hidden += tag in HIDDEN
-        self.titled += tag == "title"
+        self.drawn += tag == "svg"
+        # The title of a drawing is neither the page's nor text of the page.
+        self.hidden += tag in HIDDEN or (tag == "title" and self.drawn > 0)
+        self.titled += tag == "title" and not self.drawn
         if tag in BREAKS:
             self.parts.append("\n")
 
     def handle_endtag(self, tag):
-        if tag in HIDDEN and self.hidden:
+        if (tag in HIDDEN or (tag == "title" and self.drawn)) and self.hidden:
             self.hidden -= 1
+        if tag == "svg" and self.drawn:
+            self.drawn -= 1
         if tag == "title" and self.titled:
             self.titled -= 1
         if tag in BREAKS:
@@ -99,7 +109,7 @@ def derive(url: str, html: str, headers: str, response_id: str) -> list[tuple]:
     links = []
     for link in reader.links:
         try:
-            links.append({**link, "url": urljoin(url, link["url"])})
+            links.append({**link, "url": urljoin(urljoin(url, reader.base), link["url"])})
         except ValueError:
             links.append(link)
     envelope = {"title": " ".join("".join(reader.title).split()), "description": reader.description, "links": links, "source-headers": headers.splitlines()}
@@ -129,13 +139,14 @@ def derived_records(pages: DataFrame) -> DataFrame:
     Columns ``headers`` (the response's header lines) and ``record_id`` are
     used where the table has them; else headers are empty and the id follows
     from address and content, so that reruns agree. Null addresses and pages
-    count as empty and give records with empty blocks. Repeated rows give
+    count as empty and give records with empty blocks. Malformed marks are
+    read as browsers do and cost no more than themselves. Repeated rows give
     repeated records; other columns are left out.
     """
     given = [F.col(x) if x in pages.columns else F.lit(None).cast("string").alias(x) for x in ("headers", "record_id")]
     layout = LAYOUT.format(page_id=pages.schema["page_id"].dataType.simpleString())
     names = [part.split()[0] for part in layout.split(", ")]
-    return pages.select("page_id", "url", "html", *given).mapInPandas(_derived(names), layout)
+    return texts_for_python(pages, "page_id", "url", "html", *given).mapInPandas(_derived(names), layout)
 
 
 def record_bytes(row, date: str) -> bytes:
