@@ -60,7 +60,8 @@ EXCEPTION = 0.2
 SEPARATORS = bytes(
     ord(" ") if not (48 <= b <= 57 or 97 <= (b | 32) <= 122 and b < 128 or b >= 128) else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
-TAG_EXPRESSION = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+# An expression ends with its line or at the next tag.
+TAG_EXPRESSION = re.compile(rb"spdx-license-identifier:[ \t]*((?:(?!spdx-license-identifier:)[^\r\n])*)", re.IGNORECASE)
 EXPRESSION_TOKEN = re.compile(r"\(|\)|[A-Za-z0-9.+:-]+")
 RANKS = {"or": 1, "and": 2, "with": 3}
 
@@ -134,12 +135,10 @@ def scan_text(automaton, text: bytes) -> tuple:
     line = f" {b' '.join(words).decode('latin-1')} "
     places, placed, labels, scores = [], set(), set(), []
     at = word = 0
+    tagged = False
     for end, (phrase, label) in automaton.iter(line):
         if not label:
-            for found in TAG_EXPRESSION.finditer(text):
-                names, score = evaluate_expression(found[1].decode("utf-8", "replace"))
-                labels.update(names)
-                scores += [score] if names else []
+            tagged = True
             continue
         labels.add(label)
         scores.append(freedom(label))
@@ -149,6 +148,10 @@ def scan_text(automaton, text: bytes) -> tuple:
             at = begin
             places.append(word)
             placed.add(label)
+    for found in TAG_EXPRESSION.finditer(text) if tagged else ():
+        names, freed = evaluate_expression(found[1].decode("utf-8", "replace"))
+        labels.update(names)
+        scores += [freed] if names else []
     score = min(scores, default=0.0)
     first, last = (min(places), max(places)) if places else (None, None)
     return len(words), len(places), first, last, ",".join(sorted(placed)), ",".join(sorted(labels)), score
