@@ -24,6 +24,7 @@ ship_by_value(__name__)
 
 COSINE = 0.95
 RECALL = 0.9995
+LINKS = 20_000
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 64
 MOST_ENTRIES = 1024
@@ -78,16 +79,19 @@ def visited_cells(first: np.ndarray, second: np.ndarray, reach: float) -> np.nda
 def reach_for(unit: np.ndarray, first: np.ndarray, second: np.ndarray) -> float:
     """How far away the cells of neighbours begin, for the share RECALL of neighbours.
 
-    Measured on neighbours in random directions at the least cosine that links.
+    Measured on the true links of the sample, found by comparing all of it in
+    blocks. Where it has fewer than LINKS, the reach is the distance at
+    which links end, so that none can be lost.
     """
-    aside = np.random.default_rng(23).normal(size=unit.shape)
-    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
-    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    near, half, found = COSINE * unit + (1 - COSINE**2) ** 0.5 * aside, unit.shape[1] // 2, 0.0
-    for part, book in ((slice(None, half), first), (slice(half, None), second)):
-        _, begins = least_distances(unit[:, part], book)
-        found = found + begins[np.arange(len(unit)), squared_distances(near[:, part], book).argmin(axis=1)]
-    return float(min(np.quantile(found, RECALL, method="higher"), 2 - 2 * COSINE)) + 1e-9
+    most, half, found = 2 - 2 * COSINE, unit.shape[1] // 2, []
+    (i, a), (j, b) = least_distances(unit[:, :half], first), least_distances(unit[:, half:], second)
+    for start in range(0, len(unit), BLOCK_ROWS):
+        own, other = np.nonzero(unit[start : start + BLOCK_ROWS] @ unit.T >= COSINE)
+        own += start
+        apart = own != other
+        found.append((a[own, i[other]] + b[own, j[other]])[apart])
+    begins = np.concatenate(found) if found else np.zeros(0)
+    return float(min(np.quantile(begins, RECALL, method="higher"), most) if len(begins) >= LINKS else most) + 1e-9
 
 
 def _placed(books):
@@ -143,7 +147,10 @@ def _codebooks(texts: DataFrame, rows: int) -> dict[int, tuple[np.ndarray, np.nd
 
 
 def linked_vectors(vectors: DataFrame) -> DataFrame:
-    """Link ``vectors (vec_id, embedding)`` with a cosine of 0.95 or more, all but about one pair in 2,000.
+    """Link ``vectors (vec_id, embedding)`` with a cosine of 0.95 or more.
+
+    All links are found if the sample has too few of its own to go by;
+    otherwise as many as reach the share RECALL of the sample's.
 
     One row per vector: ``vec_id, n_links`` (others linked directly),
     ``component_id`` (smallest vec_id that links reach, its own included) and
