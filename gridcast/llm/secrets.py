@@ -34,28 +34,61 @@ ENCODINGS = (
 )
 FALSE_DISCOVERIES = 0.01
 STEPS = 10
+BLOCK = 128
+SEGMENT = 4096
+LAST = (1 << 31) - 1
 _SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, the value being worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), lambda x: use(x)), F.lit(0))
+
+
+def _running(values: Column, start: int, merge) -> Column:
+    """For each of ``values``, what ``merge`` makes of ``start`` and all values before it.
+
+    Works in blocks, since every step copies the array it adds to.
+    """
+
+    def cut(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK)))
+
+    def before(items: Column) -> Column:
+        first = F.struct(F.lit(start).alias("all"), F.array().cast("array<int>").alias("out"))
+
+        def add(done: Column, x: Column) -> Column:
+            return F.struct(merge(done["all"], x).alias("all"), F.concat(done["out"], F.array(done["all"])).alias("out"))
+
+        return F.aggregate(items, first, add, lambda done: done["out"])
+
+    def joined(blocks: Column) -> Column:
+        earlier = before(F.transform(blocks, lambda block: F.aggregate(block, F.lit(start), lambda x, y: merge(x, y))))
+        return F.flatten(F.zip_with(blocks, earlier, lambda block, so_far: F.transform(before(block), lambda x: merge(so_far, x))))
+
+    return _once(values, lambda items: F.when(F.size(items) > 0, _once(cut(items), joined)))
+
+
 def _matches(text: Column, pattern: str, kind: int) -> Column:
     """All matches with their places, counted in code points.
 
     The pieces between matches give the places: each match starts where the
     pieces and matches before it end.
     """
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.lit(None).cast(_SPANS)
-    pieces = F.zip_with(hits, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+    def span(x: Column, at: Column) -> Column:
+        begin = at + F.length(x["gap"])
+        return F.struct(begin.alias("start"), F.lit(kind).alias("kind"), (begin + F.length(x["hit"])).alias("end"), x["hit"].alias("value"))
+
+    def placed(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda x: F.length(x["gap"]) + F.length(x["hit"]))
+        return F.zip_with(pieces, _running(lengths, 0, lambda x, y: x + y), span)
+
+    def found(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        return F.when(F.size(hits) > 0, _once(F.zip_with(hits, gaps, lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap"))), placed))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("out"))
-    found = F.when(F.size(hits) > 0, F.aggregate(pieces, first, add, lambda done: done["out"])).otherwise(none)
-    return F.coalesce(found, F.array().cast(_SPANS))
+    return F.coalesce(_once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), found), F.array().cast(_SPANS))
 
 
 def _evidence(token: Column, alphabet: str, equal: float) -> Column:
@@ -133,10 +166,17 @@ def secret_spans(text: Column, limits: dict[int, float]) -> Column:
     def generated(x: Column) -> Column:
         return token_evidence(x["value"]) <= F.coalesce(F.try_element_at(table_of_limits, _length_class(x["value"])), F.lit(0.0))
 
-    def apart(x: Column) -> Column:
-        return ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
+    return _once(F.array_sort(F.concat(base, F.filter(_matches(text, TOKEN, 3), generated))), _apart)
 
-    return F.array_sort(F.concat(base, F.filter(F.filter(_matches(text, TOKEN, 3), generated), apart)))
+
+def _apart(spans: Column) -> Column:
+    """Sorted spans without those of the randomness tests that overlap one of the patterns'."""
+    ends = F.transform(spans, lambda x: F.when(x["kind"] < 3, x["end"]).otherwise(0))
+    starts = F.transform(F.reverse(spans), lambda x: F.when(x["kind"] < 3, x["start"]).otherwise(LAST))
+    before, after = _running(ends, 0, F.greatest), F.reverse(_running(starts, LAST, F.least))
+    room = F.zip_with(before, after, lambda x, y: F.struct(x.alias("from"), y.alias("to")))
+    kept = F.zip_with(spans, room, lambda x, free: F.when((x["kind"] < 3) | ((free["from"] <= x["start"]) & (free["to"] >= x["end"])), x))
+    return F.when(F.exists(spans, lambda x: x["kind"] == 3), F.filter(kept, lambda x: x.isNotNull())).otherwise(spans)
 
 
 def spans_text(spans: Column) -> Column:
@@ -146,16 +186,33 @@ def spans_text(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with every secret replaced by MASK."""
+    """The text with every secret replaced by MASK; overlapping secrets share one.
+
+    The text is cut into segments, each with the spans that reach into it, so
+    that no step works on more than a segment.
+    """
+
+    def marked(found: Column) -> Column:
+        before = _running(F.transform(found, lambda x: x["end"]), 0, F.greatest)
+        return F.zip_with(found, before, lambda x, reach: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.when(x["start"] >= reach, MASK).otherwise("").alias("mark")))
+
+    def without(segment: Column, begin: Column, marks: Column) -> Column:
+        def add(done: Column, x: Column) -> Column:
+            plain = F.substring(segment, done["at"] - begin + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
+            mark = F.when(x["start"] >= begin, x["mark"]).otherwise("")
+            return F.struct(F.greatest(done["at"], x["end"]).alias("at"), F.concat(done["out"], plain, mark).alias("out"))
+
+        own = F.filter(marks, lambda x: (x["end"] > begin) & (x["start"] < begin + SEGMENT))
+        first = F.struct(begin.alias("at"), F.lit("").alias("out"))
+        return F.aggregate(own, first, add, lambda done: F.concat(done["out"], F.substring(segment, done["at"] - begin + 1, F.lit(SEGMENT))))
+
+    segments = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{SEGMENT}}}"), F.lit(0))
 
-    def add(done: Column, x: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        out = F.when(x["start"] >= done["at"], F.concat(done["out"], before, F.lit(MASK))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], x["end"]).alias("at"), out.alias("out"))
+    def joined(found: Column) -> Column:
+        cut = _once(marked(found), lambda marks: F.transform(segments, lambda segment, i: without(segment, i * SEGMENT, marks)))
+        return F.when(F.size(found) > 0, F.array_join(cut, "")).otherwise(text)
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate(spans, first, add, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return _once(spans, joined)
 
 
 def without_secrets(docs: DataFrame) -> DataFrame:
