@@ -242,6 +242,24 @@ def test_mix_takes_passages_as_they_stand(spark):
     assert any(r["text"] != given[r["doc_id"]] for r in mixed) and any(r["text"] == given[r["doc_id"]] for r in mixed)
 
 
+def test_secrets_of_a_long_text_equal_a_plain_scan(spark):
+    rng = np.random.default_rng(14)
+    digits = list("0123456789abcdef")
+    lines = ["".join(rng.choice(digits, 40)) + f"  é{i}" + (" token=longenough" if i % 7 == 0 else "") for i in range(2500)]
+    text = "\n".join(lines) + " token=" + "0a" * 4000 + " end"
+    frame = spark.createDataFrame([(1, text), (2, "none")], "doc_id long, text string")
+    spans = sorted((m.start(), k, m.end(), kind) for k, (kind, (p, ok)) in enumerate(PATTERNS.items()) for m in re.finditer(p, text) if ok(m))
+    found = {r["doc_id"]: r for r in secrets.find_secrets(frame).collect()}
+    listed = ",".join(f"{kind}:{a}:{b}" for a, _, b, kind in spans)
+    assert found[1]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest() and found[2]["spans"] == ""
+    expected, at = [], 0
+    for a, _, b, _ in spans:
+        expected += [text[at:a], "[secret]"] if a >= at else []
+        at = max(at, b)
+    masked = {r["doc_id"]: r["text"] for r in secrets.without_secrets(frame).collect()}
+    assert masked == {1: "".join(expected) + text[at:], 2: "none"}
+
+
 def labelled(spark, poor, n=120):
     rng = np.random.default_rng(4)
     rows = [(i, poor(rng, i) if i % 4 == 0 else " ".join(sentence(rng, 12) for _ in range(4))) for i in range(n)]
@@ -277,6 +295,8 @@ def test_licence_phrases_and_expressions(spark, docs):
     assert row["labels"] == "apache-2.0,cc-by-nc,gpl-2.0-only,mit"
     assert licenses.evaluate_expression("GPL-2.0 WITH Classpath-exception-2.0") == (["gpl-2.0"], 0.5)
     assert licenses.evaluate_expression("((") == ([], 0.0)
+    tags = "/* SPDX-License-Identifier: MIT */ a(); /* SPDX-License-Identifier: ISC */ " * 20_000
+    assert licenses.scan_text(licenses.build_automaton(), tags.encode())[-2:] == ("isc,mit", 1.0)
     assert licenses.scan_licenses(docs).count() == len(texts())
 
 
@@ -341,6 +361,42 @@ def test_web_derivatives_name_their_source(spark):
     assert f"WARC-Refers-To: {text['refers_to']}".encode() in head and body == b"One\ntwo three\r\n\r\n"
 
 
+@pytest.mark.parametrize("mark", ["<![x[", "<![>", "<![if IE]>", "<![endif]", "<![CDATA[x]]>", "<!", "<![", "</", "<!-", "<!x>", "<?", "&#xffffffff;", "&#"])
+def test_malformed_marks_keep_their_page(mark):
+    meta, text = (row[-1] for row in web_archive.derive("http://a.example/", f"<title>T</title><p>before {mark}> <p>after", "", "<urn:x>"))
+    assert "before" in text and '"title": "T"' in meta
+    if mark not in ("<!-", "</", "<?"):
+        assert "after" in text
+    web_archive.derive("http://a.example/", f"<p>{mark}", "", "<urn:x>")
+
+
+def test_titles_of_drawings_and_base_addresses():
+    html = "<title>Page</title><base href='/b/'><svg><title>Menu</title><text>t</text></svg><a href='c'>link</a>"
+    meta, text = (row[-1] for row in web_archive.derive("http://a.example/x/y", html, "", "<urn:x>"))
+    assert '"title": "Page"' in meta and "http://a.example/b/c" in meta and text == "tlink"
+
+
+@pytest.mark.parametrize("spread", ["even", "three directions", "four coordinates"])
+def test_links_are_found_however_neighbours_spread(spread):
+    rng = np.random.default_rng(15)
+    centres, aside = rng.normal(size=(1500, 64)), np.zeros((6000, 64))
+    if spread == "even":
+        aside = rng.normal(size=(6000, 64))
+    elif spread == "three directions":
+        aside = rng.normal(size=(6000, 3)) @ rng.normal(size=(3, 64))
+    else:
+        aside[:, :4] = rng.normal(size=(6000, 4))
+    unit = centres[np.arange(6000) % 1500]
+    unit = unit + aside * 0.2 * np.linalg.norm(unit, axis=1, keepdims=True) / np.linalg.norm(aside, axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    first, second = vector_duplicates.fit_codebook(unit[:, :32], 9), vector_duplicates.fit_codebook(unit[:, 32:], 9)
+    reach = vector_duplicates.reach_for(unit, first, second)
+    (i, a), (j, b) = vector_duplicates.least_distances(unit[:, :32], first), vector_duplicates.least_distances(unit[:, 32:], second)
+    own, other = np.nonzero(np.triu(unit @ unit.T >= vector_duplicates.COSINE, 1))
+    begins = np.minimum(a[own, i[other]] + b[own, j[other]], a[other, i[own]] + b[other, j[own]])
+    assert len(own) > 1000 and (begins <= reach).mean() >= 0.999
+
+
 def vector_rows() -> list[tuple]:
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(30, 16))
