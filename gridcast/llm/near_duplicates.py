@@ -1,8 +1,8 @@
 """Near-duplicate documents by order min-hashing and banded alignment.
 
-Two texts are alike when their sequences of five-word shingles align well:
-with L shingles matched in order, similarity is L / (n + m - L), the Jaccard
-measure with order kept. Candidates come from order min-hashing: each sketch
+Two texts are alike when their words align well: with L words matched in
+order, similarity is L / (n + m - L), the Jaccard measure with order kept.
+Candidates come from order min-hashing of five-word shingles: each sketch
 takes the few shingles with the smallest hashes, repeats told apart by their
 occurrence number, and keeps them in text order, so texts meet only if they
 share shingles in the same sequence. Most links are found by comparing the
@@ -29,9 +29,9 @@ ship_by_value(__name__)
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 24
-KEPT = 4
+KEPT = 3
 STRIP = 4096
-# A block's shingles; every text counts as some more, so that short ones don't make it wide.
+# A block's words; every text counts as some more, so that short ones don't make it wide.
 BLOCK_SIZE = 1 << 20
 TEXT_SIZE = 512
 RARE = 32
@@ -86,28 +86,27 @@ def _sketched(batches):
         for i in range(len(batch)):
             own = words[bounds[i] : bounds[i + 1]]
             prints.append(_word_print(own, column[i]))
-            items = shingles(own)
-            sizes.append(len(items))
-            keys.append(order_sketches(items) if len(own) else [])
+            sizes.append(len(own))
+            keys.append(order_sketches(shingles(own)) if len(own) else [])
         columns = [pa.array(prints, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
         yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc_id", "text_hash")), *columns], ["doc_id", "text_hash", "print", "size", "keys"])
 
 
-def _shingled(batches):
-    """Shingle sequences of the texts asked for, as unsigned 32-bit bytes."""
+def _worded(batches):
+    """Word sequences of the texts asked for, as unsigned 32-bit bytes."""
     for batch in parts(batches):
         column = batch.column("text")
         words, bounds = words_of(column)
-        items = [shingles(words[bounds[i] : bounds[i + 1]]).astype("<u4").tobytes() for i in range(len(batch))]
+        items = [words[bounds[i] : bounds[i + 1]].astype("<u4").tobytes() for i in range(len(batch))]
         yield pa.RecordBatch.from_arrays([batch.column("print"), pa.array(items, pa.binary())], ["print", "items"])
 
 
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> float:
-    """Similarity of two shingle sequences if it reaches ``similarity``, else 0.
+    """Similarity of two word sequences if it reaches ``similarity``, else 0.
 
     The longest common subsequence is computed a row at a time on the bits of
     whole numbers. Sequences that are alike enough differ by a bounded number
-    of shingles, so only a diagonal band that wide is looked at. A shingle's
+    of words, so only a diagonal band that wide is looked at. A word's
     places are kept in short strips, so memory grows with the length alone.
     """
     n, m = len(a), len(b)
@@ -139,9 +138,12 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> flo
                 base += not row & 1
                 row = (row >> 1) | (1 << (2 * band))
             match = 0
-            for strip, bits in places.get(item, {}).items():
-                at = strip * STRIP - max(low, 0)
-                if -STRIP < at <= 2 * band:
+            strips = places.get(item)
+            if strips:
+                low = max(low, 0)
+                for strip in range(low // STRIP, (low + 2 * band) // STRIP + 1):
+                    at = strip * STRIP - low
+                    bits = strips.get(strip, 0)
                     match |= bits << at if at >= 0 else bits >> -at
             if match:
                 match &= full
@@ -206,8 +208,8 @@ def _meetings(held: DataFrame, roots: DataFrame) -> DataFrame:
     return dealt.select("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "print", "root")
 
 
-def shared_shingles(texts: list[np.ndarray]) -> np.ndarray:
-    """How many shingles every two texts have in common, repeats told apart."""
+def shared_words(texts: list[np.ndarray]) -> np.ndarray:
+    """How many words every two texts have in common, repeats told apart."""
     owners = np.repeat(np.arange(len(texts)), [len(x) for x in texts])
     marks = np.concatenate([labelled(x) for x in texts])
     order = np.argsort(marks, kind="stable")
@@ -215,7 +217,7 @@ def shared_shingles(texts: list[np.ndarray]) -> np.ndarray:
     _, column, counts = np.unique(marks, return_inverse=True, return_counts=True)
     times = counts[column]
     shared = np.zeros((len(texts), len(texts)), np.float32)
-    # Rare shingles are paired one by one, the others as columns of a matrix.
+    # Rare words are paired one by one, the others as columns of a matrix.
     few = (times > 1) & (times <= RARE)
     rows, columns = owners[few], column[few]
     for step in range(1, RARE):
@@ -241,7 +243,7 @@ def _linked(meeting: pa.Table) -> pa.Table:
     prints, block = meeting["print"].to_pylist(), meeting["block"].to_numpy()
     classes = meeting["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
     within = meeting["low"][0] == meeting["high"][0]
-    sizes, shared, links = np.array([len(x) for x in texts]), shared_shingles(texts), []
+    sizes, shared, links = np.array([len(x) for x in texts]), shared_words(texts), []
     for i in range(len(texts)):
         enough = shared[i, :i] >= SIMILARITY * (sizes[i] + sizes[:i]) / (1 + SIMILARITY) - 1e-6
         for j in np.flatnonzero(enough & (within | (block[:i] != block[i]))):
@@ -258,8 +260,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     class), ``copies`` (documents in the class), ``kept`` (true for one
     document of each class) and ``text_hash`` (of the text as it stands). Texts
     with the same words are copies; so are equal texts without words, null
-    counting as empty. Documents link at a similarity of 0.8 or more, and a
-    class is all that links connect. Repeated rows get a row each, and one of
+    counting as empty. Documents link where their words align at a similarity
+    of 0.8 or more, and a class is all that links connect. Repeated rows get a row each, and one of
     them is kept; rows whose doc_id is null keep their class but never name it
     unless all are null. Other columns are left out.
     """
@@ -273,7 +275,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     wanted = saved(same.join(held.select("print").distinct(), "print").select("print", "first.*"), "wanted")
     here = texts_in.join(sized(wanted), texts_in.doc_id.eqNullSafe(wanted.doc_id) & (texts_in.text_hash == wanted.text_hash))
-    items = saved(here.select("print", "text").mapInArrow(_shingled, "print binary, items binary").dropDuplicates(["print"]), "shingles")
+    items = saved(here.select("print", "text").mapInArrow(_worded, "print binary, items binary").dropDuplicates(["print"]), "words")
     side = {x: items.select(F.col("print").alias(x), F.col("items").alias(f"items_{x}")) for x in "ab"}
     links = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "items_a", "items_b")
     links = saved(links.mapInArrow(_verified, "a binary, b binary, similarity double").select("a", "b"), "near-links")

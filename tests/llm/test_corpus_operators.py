@@ -179,14 +179,30 @@ def test_alike_pages_of_one_template_are_found(spark):
     assert found == {i: i - 1 if i % 20 == 1 else i for i in range(1000)}
 
 
-def test_shared_shingles_equal_plain_counts():
+def test_shared_words_equal_plain_counts():
     rng = np.random.default_rng(13)
     lists = [rng.integers(0, 300, rng.integers(1, 200)).astype(np.uint64) for _ in range(90)]
-    found = near_duplicates.shared_shingles(lists)
+    found = near_duplicates.shared_words(lists)
     counts = [Counter(x.tolist()) for x in lists]
     assert all(found[i, j] == (counts[i] & counts[j]).total() for i in range(90) for j in range(90) if i != j)
 
 
+def test_copies_with_changed_words_are_found(spark):
+    rng = np.random.default_rng(14)
+    pages, expected = [], {}
+    for i in range(0, 600, 2):
+        own = rng.choice(VOCABULARY, rng.integers(100, 500)).tolist()
+        copy = list(own)
+        for k in rng.choice(len(own), len(own) // 20, replace=False):
+            copy[k] = f"changed{k}"
+        pages += [(i, " ".join(own)), (i + 1, " ".join(copy))]
+        expected |= {i: i, i + 1: i}
+    frame = spark.createDataFrame(pages, "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicate_classes(frame).collect()}
+    missed = sum(found[i] != expected[i] for i in expected)
+    assert missed <= 6 and all(found[i] in (i, expected[i]) for i in expected)
+
+
 PATTERNS = {
     "assign": (r"""(?:(?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 8),
     "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
