@@ -52,16 +52,21 @@ def _seeded(*parts: int) -> np.random.Generator:
     return np.random.default_rng([SEED, *parts])
 
 
-def _draw(slots: np.ndarray, taken: int, *parts: int) -> np.ndarray:
-    """How many of ``taken`` slots, drawn from all ``slots``, fall to each source."""
+def draw(slots: np.ndarray, taken: int, rng: np.random.Generator) -> np.ndarray:
+    """How many of ``taken`` slots, drawn from all ``slots``, fall to each source.
+
+    The generator draws from fewer than a billion slots at once. Of more, each
+    is taken by a chance of its own, and what that takes too many or leaves
+    open, about the root of the number, is drawn from the taken or the others.
+    """
     total = int(slots.sum())
     if total < 1_000_000_000:
-        return _seeded(*parts).multivariate_hypergeometric(slots, taken, method="marginals")
-    # Beyond a billion slots the draw's noise is under its rounding to shares.
-    share = slots * (taken / total)
-    out = np.floor(share).astype(np.int64)
-    out[np.argsort(out - share, kind="stable")[: taken - int(out.sum())]] += 1
-    return out
+        return rng.multivariate_hypergeometric(slots, taken, method="marginals")
+    out = rng.binomial(slots, taken / total)
+    excess = int(out.sum()) - taken
+    if excess > 0:
+        return out - draw(out, excess, rng)
+    return out + draw(slots - out, -excess, rng) if excess else out
 
 
 def shard_counts(slots: np.ndarray, shard: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +79,7 @@ def shard_counts(slots: np.ndarray, shard: int) -> tuple[np.ndarray, np.ndarray]
     before = np.zeros_like(slots)
     while high - low > 1:
         middle = (low + high) // 2
-        left = _draw(slots, (middle - low) * SHARD_SLOTS, low, high)
+        left = draw(slots, (middle - low) * SHARD_SLOTS, _seeded(low, high))
         if shard < middle:
             slots, high = left, middle
         else:
@@ -176,7 +181,8 @@ def taken_blocks(placed: DataFrame, drawn: DataFrame) -> DataFrame:
     parts = placed.where("size > 0").select("doc_id", "text_hash", "source_no", "first_word", "size", block.alias("block"))
     times = drawn.groupBy("source_no", "block").agg(F.count("*").alias("times"))
     start = F.col("block") * BLOCK_WORDS - F.col("first_word")
-    return parts.join(times, ["source_no", "block"]).select(
+    # Drawn blocks grow with the input, so they are never broadcast.
+    return parts.join(times.hint("merge"), ["source_no", "block"]).select(
         "doc_id", "text_hash", "source_no", "first_word", F.greatest(start, F.lit(0)).alias("begin"),
         F.least(start + BLOCK_WORDS, F.col("size")).alias("end"), "times",
     )
