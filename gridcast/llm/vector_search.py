@@ -35,10 +35,11 @@ def rotation(size: int) -> np.ndarray:
 
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs, lengths, and the inner product of each direction with its signs'."""
-    turned = vectors @ rotation(vectors.shape[1])
+    largest = np.abs(vectors).max(axis=1)
+    turned = vectors / largest[:, None] @ rotation(vectors.shape[1])
     length = np.linalg.norm(turned, axis=1)
     fit = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1]) / length
-    return np.packbits(turned > 0, axis=1), length, np.minimum(fit, 1.0)
+    return np.packbits(turned > 0, axis=1), length * largest, np.minimum(fit, 1.0)
 
 
 def _coded(batches):
@@ -62,10 +63,12 @@ def nearest_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     size = vectors.shape[1]
     packed = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
     signs = np.unpackbits(packed, axis=1, count=size).astype(np.float32) * 2 - 1
+    # Bounds are in single precision, so they are relative to the longest row and to each query.
     length, fit = rows["length"].to_numpy(), rows["fit"].to_numpy()
+    length = length / length.max()
     scale = (length / fit / np.sqrt(size)).astype(np.float32)
     error = (ERRORS * length * np.sqrt(1 - fit**2) / fit / np.sqrt(max(size - 1, 1))).astype(np.float32)
-    turned = (wanted @ rotation(size)).astype(np.float32)
+    turned = (wanted / np.abs(wanted).max(axis=1, keepdims=True) @ rotation(size)).astype(np.float32)
     norms = np.linalg.norm(turned, axis=1)
     ids, row_ids = rows["vec_id"].to_numpy(), rows["row"].to_numpy()
     query_rows, query_ids = queries["row"].to_numpy(), queries["vec_id"].to_numpy()

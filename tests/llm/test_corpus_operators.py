@@ -14,6 +14,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -249,6 +250,18 @@ def test_mix_meets_its_targets(docs, no_docs):
     assert mixed.columns == docs.columns and mixed.agg(F.sum(F.regexp_count("text", F.lit(mixing.WORD)))).first()[0] == taken
 
 
+@pytest.mark.parametrize("size", [10**6, 10**10])
+def test_shards_draw_at_random_from_any_number_of_slots(size):
+    slots, rng = np.array([6 * size, 3 * size, 10, 0, size]), np.random.default_rng(8)
+    taken = int(slots.sum()) // 4
+    drawn = np.array([mixing.draw(slots, taken, rng) for _ in range(2000)])
+    assert (drawn.sum(axis=1) == taken).all() and (drawn >= 0).all() and (drawn <= slots).all()
+    share = slots / slots.sum()
+    spread = np.sqrt(taken * share * (1 - share) * (1 - taken / slots.sum()))
+    assert (np.abs(drawn.mean(axis=0) - taken * share) <= 5 * spread / np.sqrt(2000)).all()
+    assert drawn.std(axis=0) == pytest.approx(spread, rel=0.1)
+
+
 def test_mix_takes_passages_as_they_stand(spark):
     rng = np.random.default_rng(9)
     rows = [(i, "  " + "".join(f"w{i}x{k}" + str(rng.choice([" ", "\n\n    ", "\t"])) for k in range(300)), f"s{i % 3}") for i in range(30)]
@@ -444,6 +457,19 @@ def test_vector_search_and_links_equal_brute_force(spark):
     assert vector_search.nearest_vectors(frame.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+@pytest.mark.parametrize("unit", [1e-30, 1.0, 1e20, 1e100])
+def test_nearest_vectors_of_any_magnitude(unit):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(900, 24)) * rng.choice([unit, unit / 50], (900, 1))
+    bits, length, fit = vector_search.encode(vectors)
+    rows = pa.table({"row": range(900), "vec_id": range(900), "embedding": pa.array(list(vectors)), "code": [x.tobytes() for x in bits], "length": length, "fit": fit})
+    found = vector_search.nearest_in_block(rows.slice(0, 50), rows, 5).to_pandas()
+    right = vectors[:50] @ vectors.T
+    right[np.arange(50), np.arange(50)] = -np.inf
+    best = np.argsort(-right, axis=1)[:, :5]
+    assert (found.vec_id.to_numpy().reshape(50, 5) == best).mean() > 0.98
+
+
 def test_pipeline_stages_hand_on_the_columns(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
