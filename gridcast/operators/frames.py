@@ -126,13 +126,15 @@ def model_inputs(obs: DataFrame, grid: Grid, dense: DataFrame, index: DataFrame,
         per_split, F.transform("a", lambda e: e["lon360"]).alias("lon")
     )
     meta = lat_axis.join(lon_axis, "split").join(static_packed, "split", "left")
+    # Three rows whose arrays grow with the grid: their values are counted, not the rows.
+    meta = bounded(meta, len(SPLITS) * H * W)
     prev = frames.select(F.col("valid_time").alias("prev_time"), *[F.col(v).alias(f"p_{v}") for v in MODEL_VARS])
     now = frames.select(F.col("valid_time").alias("init_time"), *[F.col(v).alias(f"n_{v}") for v in MODEL_VARS])
     out = (
         index.select("split", "sample_id", "batch_idx", "prev_time", "init_time")
         .join(prev, "prev_time")
         .join(now, "init_time")
-        .join(F.broadcast(meta), "split", "left")
+        .join(meta, "split", "left")
     )
     cols = [
         "split", "sample_id", "batch_idx",

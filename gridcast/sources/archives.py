@@ -91,6 +91,17 @@ def _value(field: F.Column) -> F.Column:
     return F.when((v == "") | (F.lower(v) == "nan"), F.lit(None)).otherwise(v)
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with header names ``_h``, fields ``_f``, and whether the line is a data row (``_row``)."""
+    names = F.transform(F.split("header", ","), lambda h: F.trim(h))
+    split = lines.withColumns({"_h": names, "_f": F.split("line", ",")})
+    return split.withColumn("_row", F.col("line").isNotNull() & (F.size("_f") <= F.size("_h")))
+
+
+def _field(name: str) -> F.Column:
+    return _value(F.try_element_at("_f", F.nullif(F.array_position("_h", name), F.lit(0)).cast("int")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed rows from archive lines, fields matched to header names.
 
@@ -99,17 +110,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Of columns with the same name the first counts. Numbers are read as
     doubles; ``valid_time`` stays text.
     """
-    data = lines.where(F.col("line").isNotNull())
-    names = F.transform(F.split("header", ","), lambda h: F.trim(h))
-    fields = F.split("line", ",")
-    data = data.select("path", "line_no", names.alias("_h"), fields.alias("_f")).where(
-        F.size("_f") <= F.size("_h")
-    )
     cols = [F.col("path"), F.col("line_no")]
     for c in ARCHIVE_COLUMNS:
-        v = _value(F.try_element_at("_f", F.nullif(F.array_position("_h", c), F.lit(0)).cast("int")))
-        cols.append(v.alias(c) if c == "valid_time" else v.try_cast("double").alias(c))
-    return data.select(*cols)
+        cols.append(_field(c).alias(c) if c == "valid_time" else _field(c).try_cast("double").alias(c))
+    return _split_lines(lines).where("_row").select(*cols)
 
 
 def read_zipped_csv(archives: DataFrame) -> DataFrame:
@@ -127,22 +131,16 @@ def parse_time(text: F.Column) -> F.Column:
 
 def archive_time_audit(archives: DataFrame) -> DataFrame:
     """Per archive: readable flag, data rows, rows with a bad time, and the
-    first and last valid times."""
-    lines = archive_lines(archives)
-    status = lines.groupBy("path").agg(F.bool_or("readable").alias("readable"))
-    rows = parse_lines(lines).select("path", parse_time(F.col("valid_time")).alias("t"))
-    counts = rows.groupBy("path").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(F.col("t").isNull()).cast("long").alias("bad_time"),
+    first and last valid times. Archives are unzipped once."""
+    lines = _split_lines(archive_lines(archives))
+    lines = lines.select("path", "readable", "_row", F.when(F.col("_row"), parse_time(_field("valid_time"))).alias("t"))
+    return lines.groupBy("path").agg(
+        F.bool_or("readable").alias("readable"),
+        F.count_if("_row").alias("rows"),
+        F.count_if(F.col("_row") & F.col("t").isNull()).alias("bad_time"),
         F.min("t").alias("first_time"),
         F.max("t").alias("last_time"),
     )
-    return status.join(counts, "path", "left").select(
-        "path", "readable",
-        F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
-        F.coalesce("bad_time", F.lit(0).cast("long")).alias("bad_time"),
-        "first_time", "last_time",
-    )
 
 
 def archive_observations(archives: DataFrame) -> DataFrame:
