@@ -9,10 +9,10 @@ only the forecast side is shuffled for the pairing join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.columns import MODEL_VARS, best_struct, instant, snap
+from gridcast.functions.columns import MODEL_VARS, best_struct, instant, nan_to_null, snap
 
 
 def observed_cell_hours(obs: DataFrame) -> DataFrame:
@@ -88,6 +88,45 @@ def error_quantiles(pairs: DataFrame, keys: list[str], quantiles: list[float], a
     return agg.select(*keys, "n", *[F.col("q")[k].alias(nm) for k, nm in enumerate(names)])
 
 
+def strong_wind_limits(obs: DataFrame) -> DataFrame:
+    """Per cell, the wind speed that 95 % of its observed hours don't exceed: ``latitude, longitude, limit``.
+
+    With n hours, that is the exact speed at rank ``ceil(19 * n / 20)``. A
+    window holds one row per hour of a cell's record, however often an hour
+    was delivered.
+    """
+    speeds = observed_cell_hours(obs).select("latitude", "longitude", _speed("o.u10", "o.v10").alias("limit")).where("limit is not null")
+    cell = Window.partitionBy("latitude", "longitude")
+    ranked = speeds.withColumn("n", F.count("*").over(cell)).withColumn("rank", F.row_number().over(cell.orderBy("limit")))
+    return ranked.where("rank = (19 * n + 19) div 20").select("latitude", "longitude", "limit")
+
+
+def _speed(u: str, v: str) -> F.Column:
+    return F.sqrt(F.col(u) * F.col(u) + F.col(v) * F.col(v))
+
+
+def strong_wind_warnings(forecasts: DataFrame, obs: DataFrame) -> DataFrame:
+    """Hits, misses and false alarms of strong wind per model and lead.
+
+    Wind is strong where it exceeds the cell's own limit (``strong_wind_limits``
+    over all of ``obs``), in the forecast as in the observation. Rates whose
+    divisor is zero are null.
+    """
+    forecasts = forecasts.withColumns({c: nan_to_null(c) for c in ("u10", "v10")})
+    pairs = wind_pairs(align_model_forecasts(forecasts, obs)).join(strong_wind_limits(obs), ["latitude", "longitude"])
+    warned, came = _speed("u10", "v10") > F.col("limit"), _speed("obs_u10", "obs_v10") > F.col("limit")
+    counts = pairs.groupBy("model", "lead_hours").agg(
+        F.count("*").alias("pairs"), F.count_if(warned & came).alias("hits"),
+        F.count_if(~warned & came).alias("misses"), F.count_if(warned & ~came).alias("false_alarms"),
+    )
+    return counts.select(
+        "*",
+        F.try_divide("hits", F.col("hits") + F.col("misses")).alias("hit_rate"),
+        F.try_divide("false_alarms", F.col("hits") + F.col("false_alarms")).alias("false_alarm_ratio"),
+        F.try_divide("hits", F.col("hits") + F.col("misses") + F.col("false_alarms")).alias("threat_score"),
+    )
+
+
 def forecast_issue_coverage(forecasts: DataFrame) -> DataFrame:
     """Per model and issue time: rows, cells, leads, repeated keys and rows
     with a null measure. A first aggregation per key collapses repeats."""

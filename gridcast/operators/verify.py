@@ -61,7 +61,12 @@ def skill(model_rmse: F.Column, baseline_rmse: F.Column) -> F.Column:
 
 def against_persistence(errors: DataFrame, model: str) -> DataFrame:
     """Per step, scores of ``model`` next to those of the model ``persistence``."""
-    summary = lead_time_summary(batch_metrics(errors))
+    return batches_against_persistence(batch_metrics(errors), model)
+
+
+def batches_against_persistence(batches: DataFrame, model: str) -> DataFrame:
+    """``against_persistence`` from scores per batch."""
+    summary = lead_time_summary(batches)
 
     def pick(name: str, metric: str) -> F.Column:
         return F.max(F.when(F.col("model") == name, F.col(metric)))

@@ -102,20 +102,19 @@ def _scores(rows: DataFrame, model: str) -> DataFrame:
     return vf.batch_metrics(vf.wind_errors(vf.with_batch(rows), model))
 
 
-def tuned_rollout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fitted linear predictor rolled out on the test split, scored by
-    lead step against persistence.
+def tuned_errors(obs: DataFrame) -> DataFrame:
+    """Wind errors on the test split of ``obs`` of the linear predictor fitted
+    on its training split (``tuned``), and of persistence.
 
     Both forecasts come from one pass over the test samples: the rollout
     rows keep the ``now`` state, which is the persistence forecast, so each
     row yields the errors of both models.
     """
-    obs = observations(spark, base_dir)
     grid = build_grid(obs)
     coefs = fc.coefficients(_fit(obs, grid))
     states = split_states(obs, grid, "test")
     rows = vf.with_batch(fc.rollout(states, fc.linear_predictor(coefs)))
-    errors = rows.select(
+    return rows.select(
         "batch_idx", "step",
         F.explode(F.array(
             F.struct(F.lit("tuned").alias("model"),
@@ -126,7 +125,12 @@ def tuned_rollout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                      (F.col("now.v10") - F.col("target.v10")).alias("dv")),
         )).alias("e"),
     ).select("batch_idx", "step", "e.*")
-    return vf.against_persistence(errors, "tuned")
+
+
+def tuned_rollout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted linear predictor rolled out on the test split, scored by
+    lead step against persistence."""
+    return vf.against_persistence(tuned_errors(observations(spark, base_dir)), "tuned")
 
 
 def composite_loss(spark: SparkSession, base_dir: str) -> DataFrame:

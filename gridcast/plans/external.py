@@ -122,3 +122,20 @@ SELECT model, CAST(hour(valid_time) AS INTEGER) AS hour_utc, count(*) AS pairs,
        avg(du) AS bias_u10, avg(dv) AS bias_v10
 FROM p GROUP BY model, hour(valid_time)
 """
+
+
+def strong_wind_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the external models warn of wind that is strong for its cell."""
+    return ex.strong_wind_warnings(model_forecasts(spark, base_dir), observations(spark, base_dir))
+
+
+STRONG_WIND_VERIFICATION_SQL = _PAIRS_SQL + """,
+speeds AS (SELECT lat, lon, sqrt(u10 * u10 + v10 * v10) AS speed FROM o WHERE u10 IS NOT NULL AND v10 IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY lat, lon ORDER BY speed) AS r, count(*) OVER (PARTITION BY lat, lon) AS n FROM speeds),
+limits AS (SELECT lat, lon, speed AS lim FROM ranked WHERE r = (19 * n + 19) // 20),
+c AS (SELECT model, lead_hours, sqrt(u10 * u10 + v10 * v10) > lim AS f, sqrt(obs_u10 * obs_u10 + obs_v10 * obs_v10) > lim AS s
+      FROM p JOIN limits ON lat = latitude AND lon = longitude WHERE NOT isnan(u10) AND NOT isnan(v10)),
+k AS (SELECT model, lead_hours, count(*) AS pairs, count(*) FILTER (f AND s) AS hits,
+             count(*) FILTER (NOT f AND s) AS misses, count(*) FILTER (f AND NOT s) AS false_alarms FROM c GROUP BY model, lead_hours)
+SELECT *, hits / nullif(hits + misses, 0), false_alarms / nullif(hits + false_alarms, 0), hits / nullif(hits + misses + false_alarms, 0) FROM k
+"""

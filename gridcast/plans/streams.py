@@ -52,6 +52,27 @@ def stream_ingest_archives_restart(spark: SparkSession, base_dir: str) -> DataFr
     return target.read(with_run=True)
 
 
+def compact_stream_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The archive stream's target compacted after its first files, and again after re-downloads landed.
+
+    Per compaction: the archives taken so far, what readers of the target
+    then see, and the data files they open before and after it.
+    """
+    out = work_dir(spark, "compacted-stream")
+    static = static_fields(spark, base_dir)
+    landing, target = Landing(spark, f"{out}/landed"), si.ArchiveTarget(spark, f"{out}/target")
+    reports = []
+    for run, name in enumerate(["archives", "late_archives"], 1):
+        # Landed as several files, so that a run has several micro-batches.
+        landing.release(read_table(spark, base_dir, name), files_written=4)
+        si.stream_ingest_archives(landing.stream(), static, target, f"{out}/checkpoint", run)
+        before = target.log.files()
+        target.compact()
+        seen = target.read().agg(F.count("*"), F.avg("t2m")).first()
+        reports.append((run, spark.read.parquet(landing.path).count(), *seen, before, target.log.files()))
+    return spark.createDataFrame(reports, "run int, files_taken long, rows long, t2m_mean double, files_before long, files_after long")
+
+
 def stream_cell_high_water(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-cell row counts and latest times kept current over an observation stream."""
     out = work_dir(spark, "high-water-stream")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from gridcast.functions.columns import STORED_COLUMNS, instant
 from gridcast.operators.stats import static_per_cell
 from gridcast.sources.store import FILES_PER_MONTH, KEY, MONTH, in_months, utc_month
-from gridcast.streaming.common import read_log, run_available
+from gridcast.streaming.common import run_available
+from gridcast.streaming.log import CompactableLog
 
 
 class ArchiveTarget:
@@ -25,10 +26,10 @@ class ArchiveTarget:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.log = CompactableLog(spark, path)
 
     def candidates(self) -> DataFrame | None:
-        return read_log(self.spark, self.path)
+        return self.log.read()
 
     def read(self, with_run: bool = False) -> DataFrame:
         """One row per key; ``with_run`` adds the run that took in the row's file."""
@@ -70,20 +71,29 @@ class ArchiveTarget:
             F.lit(int(batch_id)).alias("batch_id"), F.lit(run).alias("run"),
         )
         out = out.repartition(MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(FILES_PER_MONTH)))
-        out.write.mode("append").partitionBy(MONTH).parquet(self.path)
+        self.log.append(out, [MONTH])
         cands.unpersist()
 
-    def compacted_to(self, path: str) -> ArchiveTarget:
-        """The same target at ``path``, with the winning candidate of each key only.
-
-        Every replaced row stays in the log, so a target that takes in many
-        re-downloads grows; the stream can go on with the new one. This one
-        is left as it is.
-        """
-        log = self.spark.read.parquet(self.path)
+    def winners(self) -> DataFrame:
+        """The log's rows without the candidates that others have replaced."""
+        log = self.candidates()
         others = [c for c in log.columns if c not in KEY and c not in ("path", "line_no")]
         best = log.groupBy(*KEY).agg(F.min(F.struct("path", "line_no", *others)).alias("r")).select(*KEY, "r.*")
-        best = best.withColumn(MONTH, F.col(MONTH).cast("string"))
+        return best.withColumn(MONTH, F.col(MONTH).cast("string"))
+
+    def compact(self) -> None:
+        """Merge the target's files and leave replaced candidates behind; its rows stay the same.
+
+        Run it between two runs of the stream, which then goes on from its
+        checkpoint. A compaction that fails midway changes nothing.
+        """
+        if self.candidates() is not None:
+            self.log.rewrite(self.winners(), F.xxhash64(*KEY), [MONTH])
+
+    def compacted_to(self, path: str) -> ArchiveTarget:
+        """A copy of the target at ``path`` with the winning candidate of each key
+        only. This one is left as it is."""
+        best = self.winners()
         best = best.repartition(MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(FILES_PER_MONTH)))
         best.write.partitionBy(MONTH).parquet(path)
         return ArchiveTarget(self.spark, path)

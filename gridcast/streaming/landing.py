@@ -14,8 +14,12 @@ class Landing:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def release(self, files: DataFrame, count: int | None = None) -> None:
-        """Land the first ``count`` (default: all) of ``files`` that have not landed before."""
+    def release(self, files: DataFrame, count: int | None = None, files_written: int | None = None) -> None:
+        """Land the first ``count`` (default: all) of ``files`` that have not landed before.
+
+        ``files_written`` spreads them over that many files of the landing
+        folder, of which a stream takes some per micro-batch.
+        """
         files = files.select("path", "content")
         landed = read_log(self.spark, self.path)
         if landed is not None:
@@ -24,6 +28,8 @@ class Landing:
             held_back = files.select("path").orderBy("path").offset(count).first()
             if held_back is not None:
                 files = files.where(F.col("path") < held_back["path"])
+        if files_written is not None:
+            files = files.repartition(files_written)
         files.write.mode("append").parquet(self.path)
 
     def stream(self, files_per_trigger: int = 1) -> DataFrame:

@@ -10,7 +10,8 @@ from gridcast.functions.columns import instant, snap
 from gridcast.operators import external as ex
 from gridcast.sources.store import MONTH, in_months
 from gridcast.sources.versions import VersionedTable
-from gridcast.streaming.common import read_log, run_available
+from gridcast.streaming.common import run_available
+from gridcast.streaming.log import CompactableLog
 
 
 def _latest_per_key(log: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -25,6 +26,7 @@ def stream_cell_high_water(obs_stream: DataFrame, log_path: str, checkpoint: str
     emits updated cells each micro-batch; they are appended to a log tagged
     with the batch id, and the result is each cell's latest entry.
     """
+    log = CompactableLog(obs_stream.sparkSession, log_path)
     agg = obs_stream.select(
         snap("latitude").alias("latitude"), snap("longitude").alias("longitude"), "valid_time"
     ).groupBy("latitude", "longitude").agg(
@@ -32,14 +34,25 @@ def stream_cell_high_water(obs_stream: DataFrame, log_path: str, checkpoint: str
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append").parquet(log_path)
+        log.append(batch.withColumn("batch_id", F.lit(int(batch_id))))
 
     run_available(agg.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
-    spark = obs_stream.sparkSession
-    log = read_log(spark, log_path)
-    if log is None:
-        return spark.createDataFrame([], "latitude double, longitude double, rows bigint, last_time timestamp")
-    return _latest_per_key(log, ["latitude", "longitude"], ["rows", "last_time"])
+    rows = log.read()
+    if rows is None:
+        return log.spark.createDataFrame([], "latitude double, longitude double, rows bigint, last_time timestamp")
+    return _latest_per_key(rows, ["latitude", "longitude"], ["rows", "last_time"])
+
+
+def compact_cell_high_water(spark: SparkSession, log_path: str) -> None:
+    """Keep only each cell's latest entry in the log of ``stream_cell_high_water``.
+
+    Run it between two runs of the stream. What the log says about a cell
+    stays the same, and its size is bounded by the number of cells again.
+    """
+    log = CompactableLog(spark, log_path)
+    rows = log.read()
+    if rows is not None:
+        log.rewrite(_latest_per_key(rows, ["latitude", "longitude"], ["rows", "last_time", "batch_id"]))
 
 
 SUM_COLUMNS = ["pairs", "s_du2", "s_dv2", "s_adu", "s_adv", "s_du", "s_dv"]

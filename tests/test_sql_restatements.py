@@ -35,6 +35,7 @@ CASES = [
     (external, "model_skill_by_lead", ["model", "lead_hours"]),
     (external, "forecast_error_map", ["model", "latitude", "longitude"]),
     (external, "forecast_issue_coverage", ["model", "init_time"]),
+    (external, "strong_wind_verification", ["model", "lead_hours"]),
     (external, "forecast_bias_by_hour", ["model", "hour_utc"]),
     (quality, "cell_coverage", ["latitude", "longitude"]),
     (quality, "measure_null_report", ["variable"]),
