@@ -23,7 +23,7 @@ ship_by_value(__name__)
 NEAREST = 20
 QUERY_STEP = 20
 BLOCK_ROWS = 16384
-QUERY_ROWS = 4096
+QUERY_ROWS = 16384
 ERRORS = 3.5
 FOUND = pa.schema([("query_row", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
