@@ -19,7 +19,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
@@ -28,6 +28,7 @@ from gridcast.llm.common import saved, sized, table, texts_for_python
 ship_by_value(__name__)
 
 SAMPLE_ROWS = 3000  # of each label
+SAMPLE_CHARACTERS = 50_000_000  # of all texts learned from
 LANDMARKS = 64
 LETTERS = 3
 GAP = 0.5
@@ -224,13 +225,24 @@ def _scored(model):
     return run
 
 
+def shortest_texts(texts: DataFrame, characters: int) -> DataFrame:
+    """Rows of a small table ``texts (doc_id, text, size)``, the shortest first, as many as have ``characters`` in all.
+
+    Only ids and sizes are put in order, and rows with one id stay together.
+    """
+    ids = texts.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    total = F.sum("size").over(Window.orderBy("size", "doc_id"))
+    return texts.join(ids.select("doc_id", total.alias("total")).where(F.col("total") <= characters), "doc_id", "left_semi")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score ``docs (doc_id, text)`` after learning from ``labels (doc_id, toxic)``.
 
     One row per document: ``doc_id, held_out, score`` (0 to 1) and
     ``predicted`` (1 from a score of 0.5). Documents whose ``held_out`` is
     true, a fifth by the checksum of their id, are never learned from; the
-    others give at most about SAMPLE_ROWS texts of each label. Null and empty
+    others give at most about SAMPLE_ROWS texts of each label, and of these the
+    longest are left out if all have more than SAMPLE_CHARACTERS. Null and empty
     texts get the score of a text without suspicious words; without labels of
     both kinds all texts do. Other columns play no part.
     """
@@ -242,6 +254,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     share = F.when(F.col("toxic") == 1, SAMPLE_ROWS / max(1, counts.get(1, 0))).otherwise(SAMPLE_ROWS / max(1, counts.get(0, 0)))
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sized(marks.where(chance < share)), "doc_id")
+    sample = shortest_texts(saved(sample.withColumn("size", F.length("text").cast("long")), "labelled-texts"), SAMPLE_CHARACTERS)
     fitted = sample.withColumn("part", F.lit(0)).groupBy("part").applyInPandas(_fitted, "model binary").first()
     model = pickle.loads(fitted["model"]) if fitted else {"landmarks": [], "weights": np.zeros(0), "bias": -2.0}
 

@@ -426,6 +426,24 @@ def test_links_are_found_however_neighbours_spread(spread):
     assert len(own) > 1000 and (begins <= reach).mean() >= 0.999
 
 
+def test_texts_to_learn_from_are_bounded_by_their_size(spark):
+    rows = [(i, "x" * n, n) for i, n in ((1, 900), (2, 10), (3, 0), (4, 40), (5, 30), (5, 30), (6, 40))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, size long")
+    for characters, expected in ((10_000, [1, 2, 3, 4, 5, 5, 6]), (100, [2, 3, 4, 6]), (5, [3])):
+        assert sorted(r["doc_id"] for r in toxicity.shortest_texts(texts, characters).collect()) == expected
+    assert toxicity.shortest_texts(texts.limit(0), 5).count() == 0
+
+
+def test_queries_in_several_hands_meet_all_rows(spark, monkeypatch):
+    frame = spark.createDataFrame([r for r in vector_rows() if r[0] < 400], "vec_id long, embedding array<float>")
+    whole = vector_search.nearest_vectors(frame, "vec_id % 4 = 0", 5).toPandas()
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 30)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 90)
+    dealt = vector_search.nearest_vectors(frame, "vec_id % 4 = 0", 5).toPandas()
+    both = whole.merge(dealt, on=["query_id", "vec_id"])
+    assert len(whole) == len(dealt) == 500 and len(both) >= 490
+
+
 def vector_rows() -> list[tuple]:
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(30, 16))
