@@ -68,6 +68,10 @@ def near_words(words: DataFrame) -> DataFrame:
     Words of ``LONG`` letters and more are not reduced: an edit leaves their
     first or their last ``LONG / 2`` letters as they are, so they meet by
     those and by their length.
+
+    Both joins merge sorted rows: a small file of words grows a hundredfold
+    when its edits are written out, so it must not be taken for a small side
+    and sent to every executor.
     """
     reduced = F.translate("word", LETTERS, (SYMBOLS * len(LETTERS))[: len(LETTERS)])
     length, half = F.length("word"), LONG // 2
@@ -78,11 +82,11 @@ def near_words(words: DataFrame) -> DataFrame:
     short = words.where(length <= LONG)
     asked = short.select("word", F.explode(one_edit_away(reduced)).alias("key")).select("word", F.xxhash64("key").alias("key"))
     given = short.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.xxhash64(reduced).alias("key"))
-    pairs = asked.join(given, "key").where(F.levenshtein("word", "other", 1) == 1)
+    pairs = asked.hint("merge").join(given, "key").where(F.levenshtein("word", "other", 1) == 1)
 
     long = words.where(length >= LONG).select("word", "n", length.alias("length"), F.explode(ends).alias("e")).select("word", "n", "length", "e.*")
     around = long.select("word", "end", "part", F.explode(F.array(*(F.col("length") + d for d in (-1, 0, 1)))).alias("length"))
-    met = around.join(long.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "end", "part", "length"), ["end", "part", "length"])
+    met = around.hint("merge").join(long.select(F.col("word").alias("other"), F.col("n").alias("other_n"), "end", "part", "length"), ["end", "part", "length"])
     met = met.where((F.col("end") == 1) | (F.substring("word", 1, half) != F.substring("other", 1, half)))
     met = met.where(((F.length("word") > LONG) | (F.length("other") > LONG)) & (F.levenshtein("word", "other", 1) == 1))
     return pairs.select("word", "other", "other_n").union(met.select("word", "other", "other_n"))
@@ -97,11 +101,11 @@ def with_roots(forms: DataFrame) -> DataFrame:
     steps = saved(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        longer = steps.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved"))
+        longer = steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"), F.col("further").isNotNull().alias("moved"))
         longer = saved(longer, "spelling-roots")
         steps = longer.drop("moved")
         if not longer.where("moved").limit(1).count():
-            return forms.join(steps, "word")
+            return forms.join(steps.hint("merge"), "word")
 
 
 def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int = 5, ratio: int = 5) -> DataFrame:
@@ -121,10 +125,10 @@ def spelling_variants(docs: DataFrame, least_length: int = 6, least_count: int =
     best = F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form")))
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     near = saved(near.select("word", "n_near", "best.form", (-F.col("best.less")).alias("form_n")), "spelling-neighbours")
-    rated = words.join(near, "word", "left")
+    rated = words.join(near.hint("merge"), "word", "left")
     variant = F.col("form_n") >= ratio * F.col("n")
     forms = with_roots(rated.where(variant).select("word", "form"))
-    return rated.drop("form").join(forms, "word", "left").select(
+    return rated.drop("form").join(forms.hint("merge"), "word", "left").select(
         "word",
         "form",
         F.coalesce("root", "word").alias("root"),

@@ -142,5 +142,13 @@ def test_spellings_equal_a_comparison_of_all_words(spark):
     assert any(r["root"] != (r["form"] or r["word"]) for r in found)
 
 
+def test_written_out_edits_are_never_broadcast(spark, scratch):
+    words = [(f"letter{a}{b}", 5) for a in "abcdefgh" for b in "stuvwxyz"] + [("n" * 45, 5), ("n" * 46, 5)]
+    spark.createDataFrame(words, "word string, n long").write.parquet(f"{scratch}/words")
+    near = spelling.near_words(spark.read.parquet(f"{scratch}/words"))
+    assert near.count() == 64 * 14 + 2
+    assert "BroadcastExchange" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_texts_hold_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
