@@ -426,6 +426,20 @@ def test_links_are_found_however_neighbours_spread(spread):
     assert len(own) > 1000 and (begins <= reach).mean() >= 0.999
 
 
+def test_reach_is_measured_where_a_sample_misses_most_neighbours(spark, scratch, monkeypatch):
+    rng = np.random.default_rng(12)
+    centres = np.repeat(rng.normal(size=(600, 16)), 5, axis=0)
+    vectors = centres + rng.normal(size=centres.shape) * 0.02
+    spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "row long, embedding array<double>").write.parquet(f"{scratch}/vectors")
+    monkeypatch.setattr(vector_duplicates, "SAMPLE_ROWS", 1000)
+    first, second, reach = vector_duplicates._codebooks(spark.read.parquet(f"{scratch}/vectors"), len(vectors))[16]
+    unit = vector_duplicates.directions(pa.array(list(vectors)))
+    (i, a), (j, b) = vector_duplicates.least_distances(unit[:, :8], first), vector_duplicates.least_distances(unit[:, 8:], second)
+    own, other = np.nonzero(np.triu(unit @ unit.T >= vector_duplicates.COSINE, 1))
+    assert reach < vector_duplicates.MOST_REACH / 2
+    assert (a[own, i[other]] + b[own, j[other]] <= reach).mean() > 0.99
+
+
 def test_texts_to_learn_from_are_bounded_by_their_size(spark):
     rows = [(i, "x" * n, n) for i, n in ((1, 900), (2, 10), (3, 0), (4, 40), (5, 30), (5, 30), (6, 40))]
     texts = spark.createDataFrame(rows, "doc_id long, text string, size long")
