@@ -14,17 +14,14 @@ from gridcast.sources.store import MONTH, utc_month
 from gridcast.sources.tables import read_table, static_fields, table_path
 from gridcast.streaming import ingest as si
 from gridcast.streaming import monitor as mo
-from gridcast.streaming.common import stream_source_path
+from gridcast.streaming.common import file_stream, stream_source_path
 from gridcast.streaming.landing import Landing
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Stored table ``name`` read as a stream of its files."""
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(
-        stream_source_path(path)
-    )
+    return file_stream(spark, spark.read.parquet(path).schema, stream_source_path(path))
 
 
 def stream_ingest_archives(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Bytes of files that a micro-batch takes. Each one costs some seconds whatever
+# it holds, so a backlog of many small files is not taken one by one.
+BATCH_BYTES = 512 << 20
+
+
+def file_stream(spark: SparkSession, schema, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files at ``path`` as a stream: ``BATCH_BYTES`` of them per
+    micro-batch (one file at least), or a given number of files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is None:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+
 
 def stream_source_path(path: str) -> str:
     """A glob matching ``path`` itself, so a single-file table or a folder of

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from gridcast.functions.columns import STORED_COLUMNS
 from gridcast.operators import external as ex
 from gridcast.plans import external, ingest
+from gridcast.plans.streams import table_stream
 from gridcast.sources.features import FeatureTable
 from gridcast.sources.store import ObservationStore, one_per_key
 from gridcast.sources.tables import read_table, static_fields, table_path
 from gridcast.streaming import ingest as si
 from gridcast.streaming import monitor as mo
-from gridcast.streaming.common import stream_source_path
+from gridcast.streaming.common import run_available, stream_source_path
 from helpers import frames_equal
 
 
@@ -103,3 +104,11 @@ def test_stream_cell_high_water(spark, sf001, scratch):
         F.count(F.lit(1)).alias("rows"), F.max("valid_time").alias("last_time")
     ).toPandas()
     frames_equal(got, want, ["latitude", "longitude"])
+
+
+def test_many_small_files_share_a_micro_batch(spark, sf001, scratch):
+    read_table(spark, sf001, "observations").repartition(6).write.parquet(f"{scratch}/observations.parquet")
+    batches = []
+    stream = table_stream(spark, scratch, "observations").writeStream.foreachBatch(lambda rows, _: batches.append(rows.count()))
+    run_available(stream, f"{scratch}/checkpoint")
+    assert batches == [read_table(spark, sf001, "observations").count()]
