@@ -43,9 +43,9 @@ def stream_ingest_archives_restart(spark: SparkSession, base_dir: str) -> DataFr
     archives, static = read_table(spark, base_dir, "archives"), static_fields(spark, base_dir)
     landing, target = Landing(spark, f"{out}/landed"), si.ArchiveTarget(spark, f"{out}/target")
     landing.release(archives, archives.count() // 2)
-    si.stream_ingest_archives(landing.stream(), static, target, f"{out}/checkpoint")
+    si.stream_ingest_archives(landing.stream(None), static, target, f"{out}/checkpoint")
     landing.release(archives.unionByName(read_table(spark, base_dir, "late_archives")))
-    si.stream_ingest_archives(landing.stream(), static, target, f"{out}/checkpoint", run=2)
+    si.stream_ingest_archives(landing.stream(None), static, target, f"{out}/checkpoint", run=2)
     return target.read(with_run=True)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.streaming.common import read_log
+from gridcast.streaming.common import file_stream, read_log
 
 
 class Landing:
@@ -32,7 +32,8 @@ class Landing:
             files = files.repartition(files_written)
         files.write.mode("append").parquet(self.path)
 
-    def stream(self, files_per_trigger: int = 1) -> DataFrame:
-        """What has landed, as a stream; a restart from its checkpoint goes on with what is new."""
-        schema = "path string, content binary"
-        return self.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(self.path)
+    def stream(self, files_per_trigger: int | None = 1) -> DataFrame:
+        """What has landed, as a stream; a restart from its checkpoint goes on with what is new.
+
+        Without ``files_per_trigger`` micro-batches are bounded by their bytes."""
+        return file_stream(self.spark, "path string, content binary", self.path, files_per_trigger)
