@@ -28,11 +28,12 @@ RANK_COLUMNS = ["t2m", "u10", "v10", "msl", "d2m", "sp", "z", "lsm"]
 
 MONTH = "month"
 
-# Files that one append adds to a month at most.
+# Files that one append adds to a month at most, unless it has many rows.
 FILES_PER_MONTH = 8
 
-# Rows that a merged file should hold.
-ROWS_PER_FILE = 20_000_000
+# Rows that a file should hold. The task that writes them sorts them, so this
+# also bounds its memory; now and then a task gets the rows of several files.
+ROWS_PER_FILE = 1_000_000
 
 
 def utc_month(spark: SparkSession, ts: F.Column) -> F.Column:
@@ -109,8 +110,10 @@ class ObservationStore:
         reduced from), which saves evaluating the batch twice. Returns the
         rows written, read back from this append's files.
         """
+        files = FILES_PER_MONTH
         if span is None:
-            span = batch.agg(F.min("valid_time").alias("lo"), F.max("valid_time").alias("hi")).first()
+            *span, rows = batch.agg(F.min("valid_time"), F.max("valid_time"), F.count("*")).first()
+            files *= max(1, -(-rows // (FILES_PER_MONTH * ROWS_PER_FILE)))
         if span[0] is None and batch.isEmpty():
             return self.spark.createDataFrame([], self.read().schema)
         # Null times and coordinates are keys like any other, or reruns would add them again.
@@ -119,7 +122,8 @@ class ObservationStore:
         fresh = batch.join(stored, same, "left_anti")
         tag = F.lit(_run_tag())
         out = fresh.select(*STORED_COLUMNS, utc_month(self.spark, F.col("valid_time")).alias(MONTH), tag.alias("append_id"))
-        out = out.repartition(MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(FILES_PER_MONTH)))
+        parts = (MONTH, F.pmod(F.hash("latitude", "longitude"), F.lit(files)))
+        out = out.repartition(2 * files, *parts) if files > FILES_PER_MONTH else out.repartition(*parts)
         out.write.mode("append").partitionBy(MONTH, "append_id").parquet(self.path)
         written = self.spark.read.schema(out.schema).parquet(self.path)
         return written.where(F.col("append_id") == tag).select(*STORED_COLUMNS)
@@ -140,10 +144,13 @@ class ObservationStore:
         """
         wanted = F.least(F.ceil(F.col("rows") / ROWS_PER_FILE), F.greatest(F.col("files") - 1, F.lit(1)))
         # One row per month of the record.
-        months = F.broadcast(self.months().select(F.col(MONTH).alias("of_month"), wanted.alias("wanted")))
+        months = self.months().select(F.col(MONTH).alias("of_month"), wanted.alias("wanted")).collect()
+        files = sum(m["wanted"] for m in months)
+        months = F.broadcast(self.spark.createDataFrame(months, "of_month string, wanted long"))
         rows = self.spark.read.parquet(self.path).select(*STORED_COLUMNS, F.col(MONTH).cast("string").alias(MONTH))
         merged = rows.join(months, F.col(MONTH).eqNullSafe(F.col("of_month"))).withColumn("part", F.pmod(F.xxhash64(*KEY), F.col("wanted")))
-        merged = merged.repartition(MONTH, "part").select(*STORED_COLUMNS, MONTH, F.lit(_run_tag()).alias("append_id"))
+        # Twice as many tasks as files, so that few tasks write several.
+        merged = merged.repartition(max(1, 2 * files), MONTH, "part").select(*STORED_COLUMNS, MONTH, F.lit(_run_tag()).alias("append_id"))
         merged.write.partitionBy(MONTH, "append_id").parquet(path)
         return ObservationStore(self.spark, path, list(self.bases))
 
