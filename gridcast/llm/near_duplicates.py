@@ -5,9 +5,9 @@ order, similarity is L / (n + m - L), the Jaccard measure with order kept.
 Candidates come from order min-hashing of five-word shingles: each sketch
 takes the few shingles with the smallest hashes, repeats told apart by their
 occurrence number, and keeps them in text order, so texts meet only if they
-share shingles in the same sequence. Most links are found by comparing the
-texts of a sketch's bucket with a few central ones; where a bucket still
-holds several classes after that, all its texts are compared in blocks.
+share shingles in the same sequence. Each text is first compared with one
+central text, then, where a bucket still holds several classes, with a few
+more of other classes; what is left after that is compared in blocks.
 """
 
 from __future__ import annotations
@@ -163,47 +163,67 @@ def _verified(batches):
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """Texts by the sketches they share with others; ``n`` texts have the same."""
+    """Texts by the sketches they share with others: ``n`` texts have the same, ``weight`` sums that for a text."""
     held = texts.select("print", "size", F.posexplode("keys").alias("band", "key"))
     buckets = held.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    return saved(held.join(buckets, ["band", "key"]), "buckets")
+    held = saved(held.join(buckets, ["band", "key"]), "buckets")
+    return saved(held.join(held.groupBy("print").agg(F.sum("n").alias("weight")), "print"), "weights")
 
 
-def _candidates(held: DataFrame) -> DataFrame:
-    """Pairs of texts that share a sketch: each with its bucket's centre and with a nearer neighbour.
+def _met(held: DataFrame, *group: str) -> DataFrame:
+    """Texts with the centre of their group, the text that most others share sketches with.
 
-    The centre is the text that most others share sketches with. Large
-    buckets are also dealt into hands of about eight texts with a centre each,
-    so most texts far from the centre meet others like them. This joins the
-    bulk of every class; ``_meetings`` leads to the links that it leaves out.
+    Left out are texts of the centre's own class (``root``) and those whose
+    length alone keeps them from being like it.
     """
-    weight = held.groupBy("print").agg(F.sum("n").alias("weight"))
-    held = held.join(weight, "print").select(
-        "print", "size", "band", "key", "weight", F.expr("pmod(xxhash64(print, band), greatest(1, n div 8))").alias("hand")
-    )
-    pairs = None
-    for group in (["band", "key"], ["band", "key", "hand"]):
-        centre = held.groupBy(*group).agg(F.max(F.struct("weight", "print", "size")).alias("centre"))
-        met = held.join(centre, group).select("print", "size", F.col("centre.print").alias("other"), F.col("centre.size").alias("other_size"))
-        pairs = met if pairs is None else pairs.union(met)
-    alike = pairs.where(f"print <> other and least(size, other_size) >= {SIMILARITY} * greatest(size, other_size)")
-    return alike.select(F.least("print", "other").alias("a"), F.greatest("print", "other").alias("b")).distinct()
-
-
-def _meetings(held: DataFrame, roots: DataFrame) -> DataFrame:
+    centre = held.groupBy(*group).agg(F.max(F.struct("weight", "print", "size", "root")).alias("centre"))
+    alike = f"least(size, centre.size) >= {SIMILARITY} * greatest(size, centre.size)"
+    return held.join(centre, list(group)).where(f"root <> centre.root and {alike}").select("print", F.col("centre.print").alias("other"), "centre.weight")
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("print", "other").alias("a"), F.greatest("print", "other").alias("b")).distinct()
+
+
+def _first_candidates(held: DataFrame) -> DataFrame:
+    """One pair per text: with the centre that it shares most sketches with.
+
+    Most copies of a large class join it by this one link each.
+    """
+    met = _met(held.withColumn("root", F.col("print")), "band", "key")
+    shared = met.groupBy("print", "other").agg(F.count("*").alias("shared"), F.max("weight").alias("weight"))
+    return _pairs(shared.groupBy("print").agg(F.max(F.struct("shared", "weight", "other")).alias("best")).select("print", "best.other"))
+
+
+def _mixed(held: DataFrame, roots: DataFrame) -> DataFrame:
+    """``held`` with each text's class, ``root``: only the buckets that hold several classes."""
+    held = held.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print")).drop("node")
+    buckets = held.groupBy("band", "key").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first < last")
+    return held.join(buckets.select("band", "key"), ["band", "key"])
+
+
+def _further_candidates(mixed: DataFrame) -> DataFrame:
+    """Pairs of texts that share a sketch but no class yet: each with its bucket's centre and with a nearer neighbour.
+
+    Large buckets are dealt into hands of about eight texts with a centre each,
+    so most texts far from the bucket's centre meet others like them. This joins
+    the bulk of every class; ``_meetings`` leads to the links that it leaves out.
+    """
+    dealt = mixed.withColumn("hand", F.expr("pmod(xxhash64(print, band), greatest(1, n div 8))"))
+    return _pairs(_met(dealt, "band", "key").union(_met(dealt, "band", "key", "hand")))
+
+
+def _meetings(mixed: DataFrame) -> DataFrame:
     """Deal the buckets that hold several classes into blocks, and every two blocks of a bucket into a meeting.
 
     Buckets of the same texts count once. One row per text and meeting:
     ``band, key, low, high`` (the meeting), ``block``, ``print``, ``root``.
     """
-    held = held.join(roots, F.col("print") == F.col("node"), "left").withColumn("root", F.coalesce("root", "print"))
-    held = held.select("print", "size", "band", "key", "root")
-    buckets = held.groupBy("band", "key").agg(
-        F.min("root").alias("first"), F.max("root").alias("last"), F.count("*").alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("print")).alias("members")
-    )
-    mixed = buckets.where("first < last").groupBy("n", "total", "members").agg(F.min(F.struct("band", "key")).alias("bucket"))
-    mixed = mixed.select("bucket.*", F.expr(f"(total + n * {TEXT_SIZE}) div {BLOCK_SIZE} + 1").alias("blocks"))
-    dealt = held.join(mixed, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("print", "band"), F.col("blocks")))
+    mixed = mixed.select("print", "size", "band", "key", "root")
+    buckets = mixed.groupBy("band", "key").agg(F.count("*").alias("n"), F.sum("size").alias("total"), F.bit_xor(F.xxhash64("print")).alias("members"))
+    buckets = buckets.groupBy("n", "total", "members").agg(F.min(F.struct("band", "key")).alias("bucket"))
+    buckets = buckets.select("bucket.*", F.expr(f"(total + n * {TEXT_SIZE}) div {BLOCK_SIZE} + 1").alias("blocks"))
+    dealt = mixed.join(buckets, ["band", "key"]).withColumn("block", F.pmod(F.xxhash64("print", "band"), F.col("blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     return dealt.select("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "print", "root")
 
@@ -253,6 +273,18 @@ def _linked(meeting: pa.Table) -> pa.Table:
     return pa.table([pa.array([x[k] for x in links], pa.binary()) for k in (0, 1)], ["a", "b"])
 
 
+def _alike(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``pairs`` of texts whose words align."""
+    side = {x: items.select(F.col("print").alias(x), F.col("items").alias(f"items_{x}")) for x in "ab"}
+    both = saved(pairs, "pairs").join(side["a"], "a").join(side["b"], "b").select("a", "b", "items_a", "items_b")
+    return saved(both.mapInArrow(_verified, "a binary, b binary, similarity double").select("a", "b"), "near-links")
+
+
+def _joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Classes after more ``links``: a class so far takes part by one link per text, not by all that made it."""
+    return components(links.union(roots.select("node", "root"))) if links.limit(1).count() else roots
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Group ``docs (doc_id, text)`` whose texts are alike.
 
@@ -271,20 +303,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     same = sketched.groupBy("print").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.max("size").alias("size"), F.max("keys").alias("keys"))
     same = saved(same, "texts")
     held = _buckets(same)
-    pairs = saved(_candidates(held), "pairs")
 
     wanted = saved(same.join(held.select("print").distinct(), "print").select("print", "first.*"), "wanted")
     here = texts_in.join(sized(wanted), texts_in.doc_id.eqNullSafe(wanted.doc_id) & (texts_in.text_hash == wanted.text_hash))
     items = saved(here.select("print", "text").mapInArrow(_worded, "print binary, items binary").dropDuplicates(["print"]), "words")
-    side = {x: items.select(F.col("print").alias(x), F.col("items").alias(f"items_{x}")) for x in "ab"}
-    links = pairs.join(side["a"], "a").join(side["b"], "b").select("a", "b", "items_a", "items_b")
-    links = saved(links.mapInArrow(_verified, "a binary, b binary, similarity double").select("a", "b"), "near-links")
-
-    roots = components(links)
-    meetings = _meetings(held, roots).join(items, "print")
-    further = saved(meetings.groupBy("band", "key", "low", "high").applyInArrow(_linked, "a binary, b binary"), "further-links")
-    if further.limit(1).count():
-        roots = components(links.union(further))
+
+    roots = components(_alike(_first_candidates(held), items))
+    mixed = saved(_mixed(held, roots), "mixed")
+    roots = _joined(roots, _alike(_further_candidates(mixed), items))
+    meetings = _meetings(_mixed(mixed.drop("root"), roots)).join(items, "print")
+    roots = _joined(roots, saved(meetings.groupBy("band", "key", "low", "high").applyInArrow(_linked, "a binary, b binary"), "further-links"))
     members = sketched.select("doc_id", "text_hash", "print").join(roots, F.col("print") == F.col("node"), "left")
     members = saved(members.select("doc_id", "text_hash", F.coalesce("root", "print").alias("root"), F.monotonically_increasing_id().alias("row")), "members")
     classes = members.groupBy("root").agg(F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))

@@ -180,6 +180,20 @@ def test_alike_pages_of_one_template_are_found(spark):
     assert found == {i: i - 1 if i % 20 == 1 else i for i in range(1000)}
 
 
+def test_a_large_class_is_joined_by_few_links(spark, monkeypatch):
+    rng, pages = np.random.default_rng(15), []
+    page = rng.choice(VOCABULARY, 300).tolist()
+    for i in range(400):
+        copy = list(page)
+        copy[rng.integers(300)] = f"changed{i}"
+        pages.append((i, " ".join(copy)))
+    joined, components = [], near_duplicates.components
+    monkeypatch.setattr(near_duplicates, "components", lambda links: joined.append(links.count()) or components(links))
+    frame = spark.createDataFrame(pages, "doc_id long, text string")
+    assert {r["class_id"] for r in near_duplicates.near_duplicate_classes(frame).collect()} == {0}
+    assert sum(joined) <= 2 * len(pages)
+
+
 def test_shared_words_equal_plain_counts():
     rng = np.random.default_rng(13)
     lists = [rng.integers(0, 300, rng.integers(1, 200)).astype(np.uint64) for _ in range(90)]
