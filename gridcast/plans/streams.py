@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.functions.columns import instant
 from gridcast.operators import external as ex
 from gridcast.session import work_dir
 from gridcast.sources.store import MONTH, utc_month
@@ -79,12 +80,17 @@ def stream_cell_high_water(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_forecast_verification(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running wind-error summary by model and lead as forecasts stream in.
 
-    The observations are reduced to one row per cell-hour once and written
-    next to the stream's checkpoint, so micro-batches read that table rather
-    than re-aggregating the observations; it is partitioned by month so each
+    The observations that landed forecasts can meet, those within their valid
+    times, are reduced to one row per cell-hour once and written next to the
+    stream's checkpoint, so micro-batches read that table rather than
+    re-aggregating the observations; it is partitioned by month so each
     micro-batch reads only the months its valid times fall in."""
     out = work_dir(spark, "verification-stream")
-    observed = ex.observed_cell_hours(read_table(spark, base_dir, "observations"))
+    observations = read_table(spark, base_dir, "observations")
+    span = read_table(spark, base_dir, "model_forecasts").agg(F.min(ex.valid_time()).alias("lo"), F.max(ex.valid_time()).alias("hi")).first()
+    if span["lo"] is not None:
+        observations = observations.where(F.col("valid_time").between(instant(span["lo"]), instant(span["hi"])))
+    observed = ex.observed_cell_hours(observations)
     observed.withColumn(MONTH, utc_month(spark, F.col("valid_time"))).write.partitionBy(MONTH).parquet(f"{out}/observed")
     observed = spark.read.parquet(f"{out}/observed")
     return mo.stream_forecast_verification(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridcast.functions.columns import STORED_COLUMNS
 from gridcast.operators import external as ex
 from gridcast.plans import external, ingest
+from gridcast.plans import streams
 from gridcast.plans.streams import table_stream
 from gridcast.sources.features import FeatureTable
 from gridcast.sources.store import ObservationStore, one_per_key
@@ -112,3 +113,16 @@ def test_many_small_files_share_a_micro_batch(spark, sf001, scratch):
     stream = table_stream(spark, scratch, "observations").writeStream.foreachBatch(lambda rows, _: batches.append(rows.count()))
     run_available(stream, f"{scratch}/checkpoint")
     assert batches == [read_table(spark, sf001, "observations").count()]
+
+
+def test_verification_reduces_only_hours_that_forecasts_meet(spark, scratch, monkeypatch):
+    hours = [datetime(2024, 2, day, 6, tzinfo=timezone.utc) for day in (1, 20, 28)]
+    obs = [(t, 40.0, -3.5, 1.0, 2.0, 280.0, 1e5) for t in hours]
+    spark.createDataFrame(obs, "valid_time timestamp, latitude double, longitude double, u10 double, v10 double, t2m double, msl double").write.parquet(f"{scratch}/observations.parquet")
+    forecast = [("m", datetime(2024, 2, 20, tzinfo=timezone.utc), 6, 40.0, -3.5, 2.0, 2.0, 280.0, 1e5)]
+    layout = "model string, init_time timestamp, lead_hours int, latitude double, longitude double, u10 double, v10 double, t2m double, msl double"
+    spark.createDataFrame(forecast, layout).write.parquet(f"{scratch}/model_forecasts.parquet")
+    reduced, verify = [], mo.stream_forecast_verification
+    monkeypatch.setattr(mo, "stream_forecast_verification", lambda stream, observed, *where: reduced.append(observed.count()) or verify(stream, observed, *where))
+    found = streams.stream_forecast_verification(spark, scratch).collect()
+    assert [tuple(r) for r in found] == [("m", 6, 1, 1.0, 1.0, 1.0, 0.0)] and reduced == [1]
