@@ -7,8 +7,8 @@ case), decodes it as Latin-1 and emits its lines, with text from ``#`` to
 line end removed and blank lines skipped. Everything else -- pairing a
 line with its archive's header, splitting fields, dropping over-long rows,
 padding short ones, trimming, null handling and typing -- is done with Spark
-expressions on those lines. Archives are independent, so the helper needs
-no shuffle and runs as wide as the archive table is partitioned.
+expressions on those lines. Archives are small and thousands of them may lie
+in one file, so they are dealt over all tasks before they are unzipped.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     ``readable = false`` and null line; a CSV with no data line gives one
     row with ``readable = true`` and null line.
     """
-    return archives.select("path", "content").mapInPandas(_unzip_batches, LINES_SCHEMA)
+    return archives.select("path", "content").repartition("path").mapInPandas(_unzip_batches, LINES_SCHEMA)
 
 
 def _value(field: F.Column) -> F.Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import random
 import zipfile
 
 import pytest
@@ -124,3 +125,13 @@ def test_bad_delivery_is_rejected(spark):
     no_lsm = arrays.drop("lsm")
     with pytest.raises(tr.DeliveryError):
         tr.flatten_static_fields(no_lsm)
+
+
+def test_archives_of_one_file_are_unzipped_by_several_tasks(spark):
+    # Made-up bytes that are no ZIP: only where they are read matters here.
+    rng = random.Random(4)
+    rows = [(f"a{i}.zip", rng.randbytes(200_000)) for i in range(40)]
+    archives = spark.createDataFrame(rows, "path string, content binary").coalesce(1)
+    lines = ar.archive_lines(archives).select("path", F.spark_partition_id().alias("task")).collect()
+    assert {r["path"] for r in lines} == {path for path, _ in rows}
+    assert len({r["task"] for r in lines}) > 1
