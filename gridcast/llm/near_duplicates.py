@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
-from gridcast.llm.common import components, saved, sized, table, texts_for_python
+from gridcast.llm.common import SMALL_BATCH_BYTES, components, saved, sized, table, texts_for_python
 from gridcast.llm.words import mix, parts, words_of
 
 ship_by_value(__name__)
@@ -298,7 +298,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     unless all are null. Other columns are left out.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    texts_in = texts_for_python(docs, "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts_in = texts_for_python(docs, "doc_id", "text", F.xxhash64("text").alias("text_hash"), batch_bytes=SMALL_BATCH_BYTES)
     sketched = saved(texts_in.mapInArrow(_sketched, f"doc_id {doc_type}, text_hash long, print binary, size long, keys array<long>"), "sketches")
     same = sketched.groupBy("print").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.max("size").alias("size"), F.max("keys").alias("keys"))
     same = saved(same, "texts")

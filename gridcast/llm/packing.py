@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.shipping import ship_by_value
-from gridcast.llm.common import saved, table, texts_for_python
+from gridcast.llm.common import SMALL_BATCH_BYTES, saved, table, texts_for_python
 from gridcast.llm.words import parts
 from gridcast.llm.worker_memory import kept
 
@@ -31,6 +31,10 @@ ship_by_value(__name__)
 
 CAPACITY = 2048
 END = (0).to_bytes(4, "little")
+PART_BYTES = 1 << 20
+# A task holds rows of this many tokens before it sends them on; each row counts as some more.
+HELD_TOKENS = 4_000_000
+ROW_TOKENS = 64
 
 
 class WordTokenizer:
@@ -42,7 +46,8 @@ class WordTokenizer:
     them: those of the last ``REMEMBERED`` new words and of as many before.
     """
 
-    REMEMBERED = 400_000
+    # A dictionary doubles its table beyond 349,525 entries.
+    REMEMBERED = 300_000
     MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
     def __init__(self, definition: str):
@@ -100,7 +105,7 @@ def _pieces(definition, capacity: int, with_ids: bool, schema: pa.Schema):
         def flush():
             return pa.RecordBatch.from_pydict({f.name: pa.array(rows[f.name], f.type) for f in schema}, schema=schema)
 
-        for batch in parts(batches):
+        for batch in parts(batches, PART_BYTES):
             texts = tokenizer.encode([x or b"" for x in batch.column("text").cast(pa.large_binary()).to_pylist()])
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 tokens = text + END
@@ -111,8 +116,8 @@ def _pieces(definition, capacity: int, with_ids: bool, schema: pa.Schema):
                     for name, value in zip(schema.names, row + ((np.frombuffer(part_ids, "<u4"),) if with_ids else ()), strict=True):
                         rows[name].append(value)
                     seen[length] += 1
-                    held += length
-                if held > 4_000_000:
+                    held += length + ROW_TOKENS
+                if held > HELD_TOKENS:
                     yield flush()
                     rows.clear()
                     held = 0
@@ -276,7 +281,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     ids = ", ids array<long>" if with_ids else ""
     layout = f"doc_id {doc_type}, piece int, start long, length long, ids_crc32 long, part int, nth long{ids}"
     arrow = spark.createDataFrame([], layout).toArrow().schema
-    pieces = texts_for_python(docs, "doc_id", "text").mapInArrow(_pieces(definition, capacity, with_ids, arrow), layout)
+    pieces = texts_for_python(docs, "doc_id", "text", batch_bytes=SMALL_BATCH_BYTES).mapInArrow(_pieces(definition, capacity, with_ids, arrow), layout)
     pieces = saved(pieces, "pieces")
 
     dealt = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))

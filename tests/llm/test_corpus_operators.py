@@ -8,10 +8,12 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import sys
 import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +91,27 @@ def test_words_encode_as_in_the_whole_text():
     assert found == [np.array(x.ids, "<u4").tobytes() for x in whole]
 
 
+def test_remembered_words_take_bounded_memory():
+    """Made-up words, none of which comes twice."""
+    words = packing.WordTokenizer(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    letters = np.frombuffer(b"bcdfghjklmnpqrst", np.uint8)
+    most = 0
+    for at in range(0, 800_000, 20_000):
+        digits = np.arange(at, at + 20_000)[:, None] >> np.arange(0, 20, 4) & 15
+        words.encode([b" ".join(x.tobytes() for x in letters[digits])])
+        most = max(most, sys.getsizeof(words.known) + sys.getsizeof(words.earlier))
+    assert most < 30_000_000
+
+
+def test_rows_of_short_texts_leave_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    schema = pa.schema([(x, pa.int64()) for x in ("doc_id", "piece", "start", "length", "ids_crc32", "part", "nth")])
+    texts = pa.RecordBatch.from_pydict({"doc_id": range(200_000), "text": [""] * 200_000})
+    pieces = packing._pieces(SimpleNamespace(value=Path(tokenizer_file()).read_text(encoding="utf-8")), 2048, False, schema)
+    sizes = [len(x) for x in pieces(iter([texts]))]
+    assert sum(sizes) == 200_000 and max(sizes) < 100_000
+
+
 def fewest_bins(lengths: list[int], capacity: int) -> int:
     best = len(lengths)
 
